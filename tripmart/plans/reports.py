@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import analytics, gold, quality, questions
+from tripmart.operators import analytics, gold, graph, models, quality, questions, sketches
 from tripmart.operators import audit as audit_reports
 from tripmart.plans.inputs import TripInputs
 from tripmart.schemas import RAW_TRIP_COLUMNS
@@ -268,3 +268,59 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target table, the latest attempt, latest success and failure count."""
     return audit_reports.audit_latest_status(TripInputs(spark, data_dir).audit)
+
+
+# --- sketches, samples, graphs and models --------------------------------------------------------
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct destinations per pickup zone and distinct routes overall."""
+    return sketches.approx_distinct_routes(TripInputs(spark, data_dir).clean)
+
+
+def approx_duration_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile duration per pickup zone."""
+    return sketches.approx_duration_quantiles_by_zone(TripInputs(spark, data_dir).clean)
+
+
+def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed routes carrying at least one percent of valid trips."""
+    return sketches.heavy_routes(TripInputs(spark, data_dir).clean)
+
+
+def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent Bernoulli sample of valid trips (stratified by zone in expectation)."""
+    return sketches.stratified_trip_sample(TripInputs(spark, data_dir).clean)
+
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zones in the trip-flow graph."""
+    src = TripInputs(spark, data_dir)
+    return graph.zone_flow_pagerank(src.clean, src.zones)
+
+
+def route_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of zones linked by valid trips."""
+    src = TripInputs(spark, data_dir)
+    return graph.route_graph_components(src.clean, src.zones)
+
+
+def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of fare on distance and duration."""
+    return models.fare_linear_model(TripInputs(spark, data_dir).clean)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the back-off duration predictor against a global mean."""
+    return models.trip_duration_model(TripInputs(spark, data_dir).clean)
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, trips forecast for the seven days after the history ends."""
+    src = TripInputs(spark, data_dir)
+    end = models.history_end(src.daily)
+    return models.daily_demand_forecast(src.clean, src.zones, end)
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones clustered by the shape of their hourly pickup profile."""
+    return models.zone_demand_clusters(TripInputs(spark, data_dir).clean)

@@ -44,6 +44,11 @@ def sf_small() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf_mid() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def sf_odd() -> str:
     return os.path.join(data_root(), "odd")

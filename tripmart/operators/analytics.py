@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dims import bounded_broadcast
+from tripmart.functions.stats import outside_k_sigma
 from tripmart.operators.questions import PERIOD_END, PERIOD_START
 
 
@@ -278,16 +279,20 @@ def zone_revenue_change(daily_zone: DataFrame) -> DataFrame:
         prev.alias("previous_revenue"), (F.col("total_revenue") - prev).alias("change"))
 
 
-def zone_anomalous_days(daily_zone: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """Zone days whose trips lie strictly outside the zone's mean +- k sample deviations."""
+def zone_anomalous_days(daily_zone: DataFrame, deviations: int = 2) -> DataFrame:
+    """Zone days whose trips lie strictly outside the zone's mean +- k sample deviations.
+
+    Per-zone count, sum and sum of squares come from windows over the zone's day rows (one row
+    per zone and active day), and the test is exact integer arithmetic.
+    """
     w = Window.partitionBy("pickup_location_id")
-    m = F.avg("total_trip").over(w)
-    s = F.stddev_samp("total_trip").over(w)
-    stats = daily_zone.select("pickup_location_id", "pickup_date", "total_trip",
-                              m.alias("zone_mean"), s.alias("_sd"))
-    n, mean, sd = F.col("total_trip"), F.col("zone_mean"), F.col("_sd")
-    return (stats.where((n > mean + deviations * sd) | (n < mean - deviations * sd))
-            .select("pickup_location_id", "pickup_date", "total_trip", "zone_mean"))
+    t = F.col("total_trip")
+    stats = daily_zone.select(
+        "pickup_location_id", "pickup_date", "total_trip",
+        F.avg(t).over(w).alias("zone_mean"), F.count(F.lit(1)).over(w).alias("_n"),
+        F.sum(t).over(w).alias("_s"), F.sum(t * t).over(w).alias("_q"))
+    outside = outside_k_sigma(t, F.col("_n"), F.col("_s"), F.col("_q"), deviations)
+    return stats.where(outside).select("pickup_location_id", "pickup_date", "total_trip", "zone_mean")
 
 
 def idle_zones(clean: DataFrame, zones: DataFrame) -> DataFrame:

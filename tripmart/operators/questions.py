@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import round_mean
+from tripmart.functions.stats import outside_k_sigma
 
 PERIOD_START = dt.date(2026, 1, 1)
 PERIOD_END = dt.date(2026, 2, 1)
@@ -49,17 +50,20 @@ def issue_counts(issues: DataFrame) -> DataFrame:
             .orderBy(F.desc("issue_count"), F.asc("error_type")))
 
 
-def anomalous_days(daily: DataFrame, deviations: float = 2.0) -> DataFrame:
+def anomalous_days(daily: DataFrame, deviations: int = 2) -> DataFrame:
     """Dates whose trip count is strictly outside mean +- k sample standard deviations.
 
-    Mean and deviation are scalar subqueries over the mart (one row per date), evaluated once;
-    with fewer than two dates the deviation is NULL and no row qualifies.
+    Count, sum and sum of squares are scalar subqueries over the mart (one row per date); the
+    comparison is exact integer arithmetic, and with fewer than two dates no row qualifies.
+    The mean is shown rounded half away from zero to a whole number.
     """
-    n = F.col("total_trip")
-    mean = daily.select(F.avg("total_trip")).scalar()
-    sd = daily.select(F.stddev_samp("total_trip")).scalar()
-    return (daily.where((n > mean + deviations * sd) | (n < mean - deviations * sd))
-            .select("pickup_date", "total_trip", F.round(mean, 0).alias("average_trip")))
+    t = F.col("total_trip")
+    n = daily.select(F.count(F.lit(1))).scalar()
+    total = daily.select(F.sum("total_trip")).scalar()
+    squares = daily.select(F.sum(t * t)).scalar()
+    mean = F.round(total.cast("decimal(38,0)") / n, 0).cast("double")
+    return (daily.where(outside_k_sigma(t, n, total, squares, deviations))
+            .select("pickup_date", "total_trip", mean.alias("average_trip")))
 
 
 def top_revenue_zones(zone_perf: DataFrame, k: int = 10) -> DataFrame:

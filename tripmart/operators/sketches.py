@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_routes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_routes(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct dropoff zones per pickup zone, plus a NULL-keyed total row.
 
-    Per zone the estimate is a HyperLogLog++ count (relative standard deviation ``rsd``).
-    Directed (pickup, dropoff) pairs are partitioned by pickup, so the distinct-pair total is
-    the sum of the per-zone distinct counts: one aggregation serves both row kinds.
+    Per zone the estimate comes from a mergeable HLL sketch (Apache DataSketches, 2^lgK
+    buckets: about 0.8 percent standard error at lgK 14, exact while a sketch is still a short
+    list). Directed (pickup, dropoff) pairs are partitioned by pickup, so the distinct-pair
+    total is the sum of the per-zone distinct counts: one aggregation serves both row kinds.
     """
+    sketch = F.hll_sketch_agg("dropoff_location_id", lg_config_k)
     per_zone = clean.groupBy("pickup_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("dropoff_location_id", rsd).alias("distinct_dropoffs"))
+        F.hll_sketch_estimate(sketch).alias("distinct_dropoffs"))
     total = per_zone.agg(F.lit(None).cast("int").alias("pickup_location_id"),
                          F.sum("trips").cast("long").alias("trips"),
                          F.sum("distinct_dropoffs").cast("long").alias("distinct_dropoffs"))

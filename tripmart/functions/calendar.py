@@ -1,40 +1,35 @@
-"""Calendar attributes of a wall-clock (time-zone free) pickup timestamp."""
+"""Calendar attributes of a wall-clock (time-zone free) pickup timestamp, as SQL text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tripmart.schemas import TIME_PERIOD_FALLBACK, TIME_PERIODS
 
 
-def pickup_date(ts: Column) -> Column:
-    return F.to_date(ts)
+def pickup_date(ts: str) -> str:
+    return f"to_date({ts})"
 
 
-def pickup_hour(ts: Column) -> Column:
-    return F.hour(ts)
+def pickup_hour(ts: str) -> str:
+    return f"hour({ts})"
 
 
-def day_name(ts: Column) -> Column:
+def day_name(ts: str) -> str:
     """English day name, unpadded: Monday ... Sunday."""
-    return F.date_format(ts, "EEEE")
+    return f"date_format({ts}, 'EEEE')"
 
 
-def is_weekend(ts: Column) -> Column:
+def is_weekend(ts: str) -> str:
     """Saturday or Sunday (Spark's dayofweek numbers Sunday 1 and Saturday 7)."""
-    return F.dayofweek(ts).isin(1, 7)
+    return f"dayofweek({ts}) IN (1, 7)"
 
 
-def time_period(hour: Column) -> Column:
+def time_period(hour: str) -> str:
     """Morning, Afternoon, Evening by hour ranges, otherwise Night."""
-    expr = None
-    for start, end, label in TIME_PERIODS:
-        cond = (hour >= start) & (hour < end)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(TIME_PERIOD_FALLBACK)
+    arms = " ".join(f"WHEN {hour} >= {start} AND {hour} < {end} THEN '{label}'"
+                    for start, end, label in TIME_PERIODS)
+    return f"CASE {arms} ELSE '{TIME_PERIOD_FALLBACK}' END"
 
 
-def duration_minutes(start: Column, end: Column) -> Column:
+def duration_minutes(start: str, end: str) -> str:
     """Wall-clock difference in minutes, with microsecond precision and no time-zone shift."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    return f"CAST(timestampdiff(MICROSECOND, {start}, {end}) AS DOUBLE) / 60000000D"

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # A zone-style lookup above this many rows is joined with a shuffle instead of a broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Outcome of the size check per (application, analysed plan): the same plan over the same
+# files is checked once per application. Table versions are written to new folders, so a
+# changed table is a different plan.
+_checked: dict[tuple[str, int, int], bool] = {}
+
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(dim)`` when it provably has at most ``max_rows`` rows, else ``dim`` unchanged.
@@ -18,5 +23,9 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     if dim.isStreaming:
         return dim
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(dim) if small else dim

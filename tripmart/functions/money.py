@@ -1,4 +1,4 @@
-"""Exact decimal aggregation for the money marts.
+"""Exact decimal aggregation for the money marts, as SQL text.
 
 Each input is fixed at six decimal places, sums are exact decimals, and means are rounded to two
 places half away from zero from the exact quotient. Results therefore do not depend on row order
@@ -10,35 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICRO = "decimal(18,6)"
-_INT = "decimal(38,0)"
+MICRO = "DECIMAL(18,6)"
+_INT = "DECIMAL(38,0)"
 
 
-def micros(c: Column) -> Column:
+def micros(c: str) -> str:
     """The value taken at six decimal places (half-up)."""
-    return c.cast(MICRO)
+    return f"CAST({c} AS {MICRO})"
 
 
-def round_sum(total: Column, precision: int = 12) -> Column:
+def round_sum(total: str, precision: int = 12) -> str:
     """An exact decimal sum rounded half away from zero to two places."""
-    return total.cast(f"decimal({precision},2)")
+    return f"CAST({total} AS DECIMAL({precision},2))"
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """Integer floor division of two non-negative integral decimals, exact at any size."""
-    return ((a - F.pmod(a, b)) / b).cast(_INT)
-
-
-def round_mean(total: Column, count: Column, precision: int = 10) -> Column:
+def round_mean(total: str, count: str, precision: int = 10) -> str:
     """Exact ``total / count`` rounded half away from zero to two places; NULL when count is 0.
 
     ``total`` has scale 6, so ``S = total * 10^6`` is an integer and the mean in cents is
-    ``S / (count * 10^4)``. Half-up rounding of that fraction is
-    ``floor((2|S| + D) / 2D)`` with ``D = count * 10^4``, done in integer arithmetic so no
-    intermediate decimal division can round across a half-cent boundary.
+    ``S / (count * 10^4)``. Half-up rounding of that fraction is ``floor((2|S| + D) / 2D)``
+    with ``D = count * 10^4``, done with integer arithmetic (``a - pmod(a, b)`` is an exact
+    multiple of ``b``), so no intermediate division can round across a half-cent boundary.
     """
-    units = (total * F.lit(1_000_000)).cast(_INT)
-    denom = (count.cast(_INT) * F.lit(10_000)).cast(_INT)
-    cents = _floor_div((F.abs(units) * 2 + denom).cast(_INT), (denom * 2).cast(_INT))
-    signed = F.when(units < 0, -cents).otherwise(cents)
-    return F.when(count > 0, (signed / F.lit(100)).cast(f"decimal({precision},2)"))
+    s = f"CAST({total} * 1000000 AS {_INT})"
+    d = f"CAST(CAST({count} AS {_INT}) * 10000 AS {_INT})"
+    a = f"CAST(abs({s}) * 2 + {d} AS {_INT})"
+    b = f"CAST({d} * 2 AS {_INT})"
+    cents = f"CAST(({a} - pmod({a}, {b})) / {b} AS {_INT})"
+    signed = f"CASE WHEN {s} < 0 THEN -{cents} ELSE {cents} END"
+    return f"CASE WHEN {count} > 0 THEN CAST({signed} / 100 AS DECIMAL({precision},2)) END"
+
+
+def round_mean_col(total: str, count: str, precision: int = 10) -> Column:
+    return F.expr(round_mean(total, count, precision))

@@ -6,23 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions.sqltext import ident, literal
 from tripmart.schemas import MISSING_TOKENS
 
 
-def nan_to_null(c: Column) -> Column:
+def nan_to_null_sql(c: str) -> str:
     """NULL where the double is NaN, else the value (Spark orders NaN above every number)."""
-    return F.when(~F.isnan(c), c)
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
 
+def token_to_null_sql(c: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """NULL where the text equals one of the missing-value tokens exactly, else the text."""
+    return f"CASE WHEN {c} IN ({', '.join(literal(t) for t in tokens)}) THEN NULL ELSE {c} END"
 
-def token_to_null(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """NULL where the text equals one of the missing-value tokens exactly, else the text unchanged."""
-    return F.when(~c.isin(*tokens), c)
+
+def nan_to_null(c: Column) -> Column:
+    return F.when(~F.isnan(c), c)
 
 
 def nans_to_nulls(df: DataFrame) -> DataFrame:
-    """Turn NaN into NULL in every floating-point column, keeping column order."""
-    return df.select(*[
-        nan_to_null(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    """Turn NaN into NULL in every floating-point column, keeping column order and names."""
+    exprs = []
+    for f in df.schema.fields:
+        q = ident(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            exprs.append(f"{nan_to_null_sql(q)} AS {q}")
+        else:
+            exprs.append(q)
+    return df.selectExpr(*exprs)

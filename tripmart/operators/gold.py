@@ -44,7 +44,7 @@ def pickup_stats(clean: DataFrame, exact_tip: bool = False) -> DataFrame:
     With ``exact_tip`` it also carries ``tip_sum_exact``, the exact decimal tip sum, so a report
     can round the mean tip without the summation error of a double average.
     """
-    extra = [F.sum(micros(F.col("tip_amount"))).alias("tip_sum_exact")] if exact_tip else []
+    extra = [F.expr(f"sum({micros('tip_amount')})").alias("tip_sum_exact")] if exact_tip else []
     return clean.groupBy(F.col("pickup_location_id").alias("location_id")).agg(
         F.count(F.lit(1)).alias("total_pickup_trip"),
         F.sum("total_amount").alias("total_revenue"),
@@ -93,23 +93,22 @@ def daily_sums(clean: DataFrame) -> DataFrame:
     return (clean.where(F.col("pickup_date").isNotNull())
             .groupBy("pickup_date").agg(
                 F.count(F.lit(1)).alias("total_trip"),
-                F.sum(micros(F.col("total_amount"))).alias("sum_revenue"),
-                F.sum(micros(F.col("fare_amount"))).alias("sum_fare"),
-                F.sum(micros(F.col("trip_distance"))).alias("sum_distance"),
-                F.sum(micros(F.col("trip_duration_minutes"))).alias("sum_duration"),
+                F.expr(f"sum({micros('total_amount')})").alias("sum_revenue"),
+                F.expr(f"sum({micros('fare_amount')})").alias("sum_fare"),
+                F.expr(f"sum({micros('trip_distance')})").alias("sum_distance"),
+                F.expr(f"sum({micros('trip_duration_minutes')})").alias("sum_duration"),
             ))
 
 
 def round_daily(sums: DataFrame) -> DataFrame:
     """Daily mart rows from exact sums: revenue and means rounded half-up to two places."""
-    n = F.col("total_trip")
-    return sums.select(
+    return sums.selectExpr(
         "pickup_date",
-        n.cast("long").alias("total_trip"),
-        round_sum(F.col("sum_revenue"), 12).alias("total_revenue"),
-        round_mean(F.col("sum_fare"), n).alias("average_fare"),
-        round_mean(F.col("sum_distance"), n).alias("average_distance"),
-        round_mean(F.col("sum_duration"), n).alias("average_duration"),
+        "CAST(total_trip AS BIGINT) AS total_trip",
+        f"{round_sum('sum_revenue', 12)} AS total_revenue",
+        f"{round_mean('sum_fare', 'total_trip')} AS average_fare",
+        f"{round_mean('sum_distance', 'total_trip')} AS average_distance",
+        f"{round_mean('sum_duration', 'total_trip')} AS average_duration",
     )
 
 

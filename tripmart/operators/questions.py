@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.money import round_mean
+from tripmart.functions.money import round_mean_col
 from tripmart.functions.stats import outside_k_sigma
 
 PERIOD_START = dt.date(2026, 1, 1)
@@ -82,7 +82,7 @@ def busy_low_tip_zones(zone_perf: DataFrame) -> DataFrame:
     mp = zone_perf.select(F.avg("total_pickup_trip")).scalar()
     mt = zone_perf.select(F.avg("average_tip")).scalar()
     if "tip_sum_exact" in zone_perf.columns:
-        shown = round_mean(F.col("tip_sum_exact"), F.col("total_pickup_trip"), 20)
+        shown = round_mean_col("tip_sum_exact", "total_pickup_trip", 20)
         shown = F.coalesce(shown, F.lit(0).cast("decimal(20,2)")).cast("double")
     else:
         shown = F.round("average_tip", 2)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import calendar as cal
 from tripmart.functions.dims import bounded_broadcast
 from tripmart.functions.labels import payment_label, round_half_even_int
+from tripmart.functions.sqltext import ident, literal
 from tripmart.schemas import (
     INVALID_DATETIME_ORDER, INVALID_PASSENGERS, NEGATIVE_DISTANCE, NEGATIVE_FARE, NEGATIVE_TIP,
     NEGATIVE_TOTAL, NULL_DATETIME, NULL_LOCATION, NULL_METRIC, ORPHAN_LOCATION, QUARANTINE_SOURCE,
@@ -43,26 +42,26 @@ def _flag_known(trips: DataFrame, ids: DataFrame, col: str, flag: str) -> DataFr
             .drop(f"{flag}_id"))
 
 
-def error_type(pu_known: Column, do_known: Column) -> Column:
+def error_type_sql(pu_known: str = _PU_KNOWN, do_known: str = _DO_KNOWN) -> str:
     """The first rule a bronze trip breaks, in precedence order; NULL for a valid trip.
 
-    Bronze rows already carry NULL for NaN, so "NULL" checks also catch NaN values.
+    Bronze rows already carry NULL for NaN, so the "NULL" checks also catch NaN values.
     """
-    c = F.col
-    pickup, dropoff = c("tpep_pickup_datetime"), c("tpep_dropoff_datetime")
-    metrics = ["fare_amount", "trip_distance", "passenger_count", "total_amount", "tip_amount"]
-    return (
-        F.when(pickup.isNull() | dropoff.isNull(), NULL_DATETIME)
-        .when(dropoff < pickup, INVALID_DATETIME_ORDER)
-        .when(c("PULocationID").isNull() | c("DOLocationID").isNull(), NULL_LOCATION)
-        .when(pu_known.isNull() | do_known.isNull(), ORPHAN_LOCATION)
-        .when(reduce(lambda a, b: a | b, [c(m).isNull() for m in metrics]), NULL_METRIC)
-        .when(c("passenger_count") <= 0, INVALID_PASSENGERS)
-        .when(c("fare_amount") < 0, NEGATIVE_FARE)
-        .when(c("trip_distance") < 0, NEGATIVE_DISTANCE)
-        .when(c("total_amount") < 0, NEGATIVE_TOTAL)
-        .when(c("tip_amount") < 0, NEGATIVE_TIP)
-    )
+    metrics = " OR ".join(f"{m} IS NULL" for m in
+                          ["fare_amount", "trip_distance", "passenger_count", "total_amount", "tip_amount"])
+    rules = [
+        ("tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL", NULL_DATETIME),
+        ("tpep_dropoff_datetime < tpep_pickup_datetime", INVALID_DATETIME_ORDER),
+        ("PULocationID IS NULL OR DOLocationID IS NULL", NULL_LOCATION),
+        (f"{pu_known} IS NULL OR {do_known} IS NULL", ORPHAN_LOCATION),
+        (metrics, NULL_METRIC),
+        ("passenger_count <= 0", INVALID_PASSENGERS),
+        ("fare_amount < 0", NEGATIVE_FARE),
+        ("trip_distance < 0", NEGATIVE_DISTANCE),
+        ("total_amount < 0", NEGATIVE_TOTAL),
+        ("tip_amount < 0", NEGATIVE_TIP),
+    ]
+    return "CASE " + " ".join(f"WHEN {cond} THEN {literal(label)}" for cond, label in rules) + " END"
 
 
 def classify_issues(bronze_trips: DataFrame, raw_zones: DataFrame) -> DataFrame:
@@ -74,33 +73,32 @@ def classify_issues(bronze_trips: DataFrame, raw_zones: DataFrame) -> DataFrame:
     ids = bounded_broadcast(known_zone_ids(raw_zones))
     flagged = _flag_known(_flag_known(bronze_trips, ids, "PULocationID", _PU_KNOWN),
                           ids, "DOLocationID", _DO_KNOWN)
-    return flagged.select(*RAW_TRIP_COLUMNS,
-                          error_type(F.col(_PU_KNOWN), F.col(_DO_KNOWN)).alias("error_type"))
+    return flagged.selectExpr(*[ident(c) for c in RAW_TRIP_COLUMNS],
+                              f"{error_type_sql()} AS error_type")
 
 
 def clean_columns(valid: DataFrame) -> DataFrame:
     """Typed, labelled and calendar columns of valid bronze trips (no trip_id)."""
-    c = F.col
-    pickup = c("tpep_pickup_datetime")
+    pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"
     hour = cal.pickup_hour(pickup)
-    return valid.select(
-        round_half_even_int(c("VendorID")).alias("vendor_id"),
-        pickup.alias("pickup_datetime"),
-        c("tpep_dropoff_datetime").alias("dropoff_datetime"),
-        c("PULocationID").alias("pickup_location_id"),
-        c("DOLocationID").alias("dropoff_location_id"),
-        round_half_even_int(c("passenger_count")).alias("passenger_count"),
-        c("trip_distance"),
-        c("fare_amount"),
-        c("tip_amount"),
-        c("total_amount"),
-        payment_label(c("payment_type")).alias("payment_type_label"),
-        cal.pickup_date(pickup).alias("pickup_date"),
-        hour.alias("pickup_hour"),
-        cal.day_name(pickup).alias("pickup_day_name"),
-        cal.is_weekend(pickup).alias("is_weekend"),
-        cal.time_period(hour).alias("time_period"),
-        cal.duration_minutes(pickup, c("tpep_dropoff_datetime")).alias("trip_duration_minutes"),
+    return valid.selectExpr(
+        f"{round_half_even_int('VendorID')} AS vendor_id",
+        f"{pickup} AS pickup_datetime",
+        f"{dropoff} AS dropoff_datetime",
+        "PULocationID AS pickup_location_id",
+        "DOLocationID AS dropoff_location_id",
+        f"{round_half_even_int('passenger_count')} AS passenger_count",
+        "trip_distance",
+        "fare_amount",
+        "tip_amount",
+        "total_amount",
+        f"{payment_label('payment_type')} AS payment_type_label",
+        f"{cal.pickup_date(pickup)} AS pickup_date",
+        f"{hour} AS pickup_hour",
+        f"{cal.day_name(pickup)} AS pickup_day_name",
+        f"{cal.is_weekend(pickup)} AS is_weekend",
+        f"{cal.time_period(hour)} AS time_period",
+        f"{cal.duration_minutes(pickup, dropoff)} AS trip_duration_minutes",
     )
 
 
@@ -114,12 +112,12 @@ def clean_trips(classified: DataFrame) -> DataFrame:
     return typed.select((F.monotonically_increasing_id() + 1).alias("trip_id"), *typed.columns)
 
 
-def raw_record_json(cols: list[str] = RAW_TRIP_COLUMNS) -> Column:
+def raw_record_json(cols: list[str] = RAW_TRIP_COLUMNS) -> str:
     """The raw record as a JSON object: original names, explicit nulls, microsecond times."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {
-        "ignoreNullFields": "false",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    })
+    fields = ", ".join(ident(c) for c in cols)
+    options = (f"map('ignoreNullFields', 'false', "
+               f"'timestampNTZFormat', {literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")})")
+    return f"to_json(struct({fields}), {options})"
 
 
 def quarantine_rows(classified: DataFrame, created_at: Column | None = None) -> DataFrame:
@@ -130,6 +128,6 @@ def quarantine_rows(classified: DataFrame, created_at: Column | None = None) ->
         (F.monotonically_increasing_id() + 1).alias("issue_id"),
         F.lit(QUARANTINE_SOURCE).alias("source_table"),
         F.col("error_type"),
-        raw_record_json().alias("invalid_record_data"),
+        F.expr(raw_record_json()).alias("invalid_record_data"),
         loaded.cast("timestamp_ntz").alias("created_at"),
     )

@@ -6,9 +6,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions.sqltext import ident
+
 log = logging.getLogger(__name__)
 
 
@@ -50,10 +51,9 @@ def conform(df: DataFrame, fields: list[tuple[str, T.DataType]], source: str) ->
     if d.extra:
         log.warning("%s: dropping unexpected column(s): %s", source, ", ".join(d.extra))
     by_name = {f.name: f for f in df.schema.fields}
-    cols = []
+    exprs = []
     for name, dtype in fields:
-        c = F.col(f"`{name}`")
-        if by_name[name].dataType != dtype:
-            c = c.cast(dtype)
-        cols.append(c.alias(name))
-    return df.select(*cols)
+        q = ident(name)
+        exprs.append(q if by_name[name].dataType == dtype
+                     else f"CAST({q} AS {dtype.simpleString()}) AS {q}")
+    return df.selectExpr(*exprs)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.nulls import token_to_null
+from tripmart.functions.nulls import token_to_null_sql
+from tripmart.functions.sqltext import ident
 from tripmart.schemas import BRONZE_TEXT_MAX, RAW_ZONE_FIELDS
 from tripmart.sources.conform import conform
 
@@ -35,9 +36,8 @@ def normalize_zones(raw: DataFrame, source: str = "zone file") -> DataFrame:
     than failing the integer cast.
     """
     text = conform(raw, [(n, T.StringType()) for n, _ in RAW_ZONE_FIELDS], source)
-    return text.select(*[
-        token_to_null(F.col(n)).cast(t).alias(n) if not isinstance(t, T.StringType)
-        else token_to_null(F.col(n)).alias(n)
+    return text.selectExpr(*[
+        f"CAST({token_to_null_sql(ident(n))} AS {t.simpleString()}) AS {ident(n)}"
         for n, t in RAW_ZONE_FIELDS
     ])
 

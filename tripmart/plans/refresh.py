@@ -145,8 +145,7 @@ def silver_transform(wh: Warehouse, log: RunLog | None = None,
             read(z_loc), read(t_loc), read(i_loc),
             spark.createDataFrame([], "pickup_date date"))
         constraints.raise_on_violations(checks)
-        for name, loc in ((SILVER_ZONES, z_loc), (SILVER_TRIPS, t_loc), (SILVER_ISSUES, i_loc)):
-            wh.publish_version(name, loc)
+        wh.publish_versions({SILVER_ZONES: z_loc, SILVER_TRIPS: t_loc, SILVER_ISSUES: i_loc})
         return counts[SILVER_TRIPS]
 
     _audited(wh, log, SILVER_TRIPS, step)

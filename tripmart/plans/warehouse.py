@@ -32,12 +32,15 @@ class Warehouse:
         self.manifest_path = os.path.join(self.root, "_manifest")
         self.audit_path = os.path.join(self.root, "audit", "load_audit")
         self._audit_bound = False
+        self._next_audit_id: int | None = None
 
     # --- namespaces and registration ----------------------------------------------------------
 
     def ensure_namespaces(self) -> None:
+        existing = {d.name for d in self.spark.catalog.listDatabases()}
         for ns in NAMESPACES:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+            if ns not in existing:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name)
@@ -54,9 +57,10 @@ class Warehouse:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return os.path.join(self.root, ns, table, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
 
-    def _record(self, name: str, location: str) -> None:
-        row = [(name, location, dt.datetime.now())]
-        (self.spark.createDataFrame(row, "relation string, location string, committed_at timestamp_ntz")
+    def _record(self, versions: dict[str, str]) -> None:
+        now = dt.datetime.now()
+        rows = [(name, location, now) for name, location in versions.items()]
+        (self.spark.createDataFrame(rows, "relation string, location string, committed_at timestamp_ntz")
          .coalesce(1).write.mode("append").parquet(self.manifest_path))
 
     # --- writes -------------------------------------------------------------------------------
@@ -74,9 +78,14 @@ class Warehouse:
 
     def publish_version(self, name: str, location: str) -> None:
         """Point the catalog entry at a completed version and record it in the manifest."""
+        self.publish_versions({name: location})
+
+    def publish_versions(self, versions: dict[str, str]) -> None:
+        """Point several catalog entries at completed versions; one manifest append for all."""
         self.ensure_namespaces()
-        self._register(name, location)
-        self._record(name, location)
+        for name, location in versions.items():
+            self._register(name, location)
+        self._record(versions)
 
     def replace_table(self, name: str, df: DataFrame,
                       validate: Callable[[DataFrame], None] | None = None) -> int:
@@ -122,12 +131,14 @@ class Warehouse:
     def log_audit(self, target_table: str, status: str, rows_processed: int) -> int:
         """Append one audit row; ``audit_id`` is one more than the largest so far."""
         self._ensure_audit()
-        last = self.spark.read.parquet(self.audit_path).select(F.max("audit_id")).first()[0]
-        audit_id = (last or 0) + 1
+        if self._next_audit_id is None:
+            last = self.spark.read.parquet(self.audit_path).select(F.max("audit_id")).first()[0]
+            self._next_audit_id = (last or 0) + 1
+        audit_id = self._next_audit_id
+        self._next_audit_id += 1
         row = [(audit_id, target_table, status, int(rows_processed), dt.datetime.now())]
         (self.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.audit_path))
-        self.spark.catalog.refreshTable(AUDIT_TABLE)
         return audit_id
 
     def audit_rows(self, audit_ids: list[int]) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Exact decimal aggregation for the money marts, as SQL text.
+"""Exact money aggregation for the marts, as SQL text.
 
-Each input is fixed at six decimal places, sums are exact decimals, and means are rounded to two
-places half away from zero from the exact quotient. Results therefore do not depend on row order
-or on how Spark splits the aggregation across tasks.
+Each input is taken at six decimal places as a whole number of micro-units (a BIGINT), sums
+are exact integer sums, and totals and means are rounded half away from zero to two places
+from the exact integer quotient. Results therefore do not depend on row order or on how Spark
+splits the aggregation across tasks, and the per-row work stays on primitive longs inside
+whole-stage codegen. A sum beyond the BIGINT range raises (ANSI mode) rather than wrapping.
 """
 
 from __future__ import annotations
@@ -10,36 +12,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICRO = "DECIMAL(18,6)"
 _INT = "DECIMAL(38,0)"
 
 
 def micros(c: str) -> str:
-    """The value taken at six decimal places (half-up)."""
-    return f"CAST({c} AS {MICRO})"
+    """The value in micro-units, rounded to the nearest whole micro-unit."""
+    return f"CAST(rint({c} * 1000000D) AS BIGINT)"
 
 
-def round_sum(total: str, precision: int = 12) -> str:
-    """An exact decimal sum rounded half away from zero to two places."""
-    return f"CAST({total} AS DECIMAL({precision},2))"
+def _half_up_div(a: str, b: str) -> str:
+    """``round(a / b)`` half away from zero for integer ``a`` and positive integer ``b``.
 
+    ``floor((2|a| + b) / 2b)`` in DECIMAL(38,0); ``x - pmod(x, y)`` is an exact multiple of
+    ``y``, so the final division is exact and nothing rounds across a half-unit boundary.
+    """
+    x = f"CAST(abs(CAST({a} AS {_INT})) * 2 + CAST({b} AS {_INT}) AS {_INT})"
+    y = f"CAST(CAST({b} AS {_INT}) * 2 AS {_INT})"
+    q = f"CAST(({x} - pmod({x}, {y})) / {y} AS {_INT})"
+    return f"(CASE WHEN {a} < 0 THEN -{q} ELSE {q} END)"
 
-def round_mean(total: str, count: str, precision: int = 10) -> str:
-    """Exact ``total / count`` rounded half away from zero to two places; NULL when count is 0.
 
-    ``total`` has scale 6, so ``S = total * 10^6`` is an integer and the mean in cents is
-    ``S / (count * 10^4)``. Half-up rounding of that fraction is ``floor((2|S| + D) / 2D)``
-    with ``D = count * 10^4``, done with integer arithmetic (``a - pmod(a, b)`` is an exact
-    multiple of ``b``), so no intermediate division can round across a half-cent boundary.
-    """
-    s = f"CAST({total} * 1000000 AS {_INT})"
-    d = f"CAST(CAST({count} AS {_INT}) * 10000 AS {_INT})"
-    a = f"CAST(abs({s}) * 2 + {d} AS {_INT})"
-    b = f"CAST({d} * 2 AS {_INT})"
-    cents = f"CAST(({a} - pmod({a}, {b})) / {b} AS {_INT})"
-    signed = f"CASE WHEN {s} < 0 THEN -{cents} ELSE {cents} END"
-    return f"CASE WHEN {count} > 0 THEN CAST({signed} / 100 AS DECIMAL({precision},2)) END"
+def round_sum(total_micros: str, precision: int = 12) -> str:
+    """A micro-unit sum as a two-place decimal, rounded half away from zero."""
+    cents = _half_up_div(total_micros, "10000")
+    return f"CAST({cents} / 100 AS DECIMAL({precision},2))"
+
+
+def round_mean(total_micros: str, count: str, precision: int = 10) -> str:
+    """Exact ``total / count`` (total in micro-units) rounded half away from zero to two
+    places; NULL when count is 0."""
+    cents = _half_up_div(total_micros, f"CAST({count} AS {_INT}) * 10000")
+    return f"CASE WHEN {count} > 0 THEN CAST({cents} / 100 AS DECIMAL({precision},2)) END"
 
 
-def round_mean_col(total: str, count: str, precision: int = 10) -> Column:
-    return F.expr(round_mean(total, count, precision))
+def round_mean_col(total_micros: str, count: str, precision: int = 10) -> Column:
+    return F.expr(round_mean(total_micros, count, precision))

@@ -41,8 +41,8 @@ def trip_enriched(clean: DataFrame, zones: DataFrame) -> DataFrame:
 def pickup_stats(clean: DataFrame, exact_tip: bool = False) -> DataFrame:
     """Per pickup zone: trips, revenue (sum of total_amount), mean fare and mean tip.
 
-    With ``exact_tip`` it also carries ``tip_sum_exact``, the exact decimal tip sum, so a report
-    can round the mean tip without the summation error of a double average.
+    With ``exact_tip`` it also carries ``tip_sum_exact``, the exact tip sum in micro-units, so a
+    report can round the mean tip without the summation error of a double average.
     """
     extra = [F.expr(f"sum({micros('tip_amount')})").alias("tip_sum_exact")] if exact_tip else []
     return clean.groupBy(F.col("pickup_location_id").alias("location_id")).agg(
@@ -68,7 +68,7 @@ def zone_performance(clean: DataFrame, zones: DataFrame, exact_tip: bool = False
     """
     p = pickup_stats(clean, exact_tip)
     d = dropoff_stats(clean)
-    extra = ([F.coalesce("tip_sum_exact", F.lit(0).cast("decimal(28,6)")).alias("tip_sum_exact")]
+    extra = ([F.coalesce("tip_sum_exact", F.lit(0).cast("long")).alias("tip_sum_exact")]
              if exact_tip else [])
     zero = F.lit(0)
     return (zones.select("location_id", "borough", "zone")
@@ -86,7 +86,7 @@ def zone_performance(clean: DataFrame, zones: DataFrame, exact_tip: bool = False
 
 
 def daily_sums(clean: DataFrame) -> DataFrame:
-    """Exact per-date partial sums (six-decimal inputs) that the daily mart is rounded from.
+    """Exact per-date sums in micro-units that the daily mart is rounded from.
 
     Kept separate so incremental loads and streams can add partial sums before rounding.
     """

@@ -76,7 +76,7 @@ def busy_low_tip_zones(zone_perf: DataFrame) -> DataFrame:
     """Zones above the all-zone mean of pickups and below the all-zone mean of average tip.
 
     Both baselines are unweighted means over every zone, idle zones counted as 0, and the tip is
-    compared unrounded. The shown tip is rounded half-up to two places from the exact decimal
+    compared unrounded. The shown tip is rounded half-up to two places from the exact
     mean when ``tip_sum_exact`` is present (see ``gold.zone_performance(exact_tip=True)``).
     """
     mp = zone_perf.select(F.avg("total_pickup_trip")).scalar()

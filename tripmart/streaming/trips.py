@@ -157,8 +157,8 @@ def _clean_stream(spark: SparkSession, source: str, raw_zones: DataFrame,
     return silver.clean_columns(classified.where(F.col("error_type").isNull()))
 
 
-DAILY_SUMS_SCHEMA = ("pickup_date date, total_trip bigint, sum_revenue decimal(28,6), "
-                     "sum_fare decimal(28,6), sum_distance decimal(28,6), sum_duration decimal(28,6)")
+DAILY_SUMS_SCHEMA = ("pickup_date date, total_trip bigint, sum_revenue bigint, "
+                     "sum_fare bigint, sum_distance bigint, sum_duration bigint")
 
 
 def daily_summary(spark: SparkSession, source: str, raw_zones: DataFrame, sink: str,

@@ -38,3 +38,17 @@ def test_stream_hourly_windows_count_every_trip(spark, sf_small):
     assert got.groupBy().sum("trips").first()[0] == reports.clean_trips(spark, sf_small).count()
     hourly = reports.hourly_zone_demand(spark, sf_small)
     assert got.count() == hourly.count()
+
+
+def test_stream_refuses_file_without_declared_column(spark, sf_small, tmp_path):
+    import os
+
+    import pytest
+
+    from tripmart.streaming import trips as streams
+
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(os.path.join(sf_small, "legacy_trips.parquet")).write.parquet(landing)
+    query = streams.bronze_ingest(spark, landing, str(tmp_path / "bronze"), str(tmp_path / "cp"))
+    with pytest.raises(Exception, match="Airport_fee"):
+        query.awaitTermination()

@@ -50,3 +50,22 @@ JOIN (SELECT * FROM (
                                               execution_time DESC, audit_id DESC) AS r
         FROM load_audit) WHERE r = 1) l
   ON a.target_table IS NOT DISTINCT FROM l.target_table"""
+
+_DOUBLE_COLUMNS = ["VendorID", "passenger_count", "trip_distance", "RatecodeID", "payment_type",
+                   "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                   "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+                   "cbd_congestion_fee"]
+
+
+def _profile_arm(c: str) -> str:
+    nan = (f"count(*) FILTER (WHERE lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan'))"
+           if c in _DOUBLE_COLUMNS else "0")
+    return (f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_count, "
+            f"{nan} AS nan_count, count(DISTINCT {c}) AS distinct_values FROM taxi_trips")
+
+
+RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_arm(c) for c in RAW_COLUMNS_SQL.split(", "))
+
+LOAD_BRONZE_TRIPS_SQL = with_layers("SELECT * FROM bronze")
+
+LOAD_BRONZE_ZONES_SQL = with_layers("SELECT LocationID, Borough, Zone, service_zone FROM bronze_zones")

@@ -29,14 +29,16 @@ def hourly_zone_demand(clean: DataFrame) -> DataFrame:
 
 def weekday_period_demand(clean: DataFrame) -> DataFrame:
     """Trips, share of all trips, mean fare and duration per (day name, time period)."""
-    total = clean.select(F.count(F.lit(1))).scalar()
-    return (clean.groupBy("pickup_day_name", "time_period").agg(
+    cells = clean.groupBy("pickup_day_name", "time_period").agg(
         F.bool_or("is_weekend").alias("is_weekend"),
         F.count(F.lit(1)).alias("trips"),
         F.avg("fare_amount").alias("average_fare"),
         F.avg("trip_duration_minutes").alias("average_duration"),
-    ).select("pickup_day_name", "time_period", "is_weekend", "trips",
-             (F.col("trips") / total).alias("share"), "average_fare", "average_duration"))
+    )
+    # At most 7 x 4 cells, so the all-cells window is tiny; the trips are scanned once.
+    total = F.sum("trips").over(Window.partitionBy())
+    return cells.select("pickup_day_name", "time_period", "is_weekend", "trips",
+                        (F.col("trips") / total).alias("share"), "average_fare", "average_duration")
 
 
 def payment_mix_daily(clean: DataFrame) -> DataFrame:
@@ -244,7 +246,9 @@ def revenue_by_service_zone(clean: DataFrame, zones: DataFrame) -> DataFrame:
     dim = bounded_broadcast(zones.select("location_id", "service_zone"))
     per = (per_zone.join(dim, "location_id")
            .groupBy("service_zone").agg(F.sum("n").alias("trips"), F.sum("rev").alias("revenue")))
-    total = clean.select(F.sum("total_amount")).scalar()
+    # Every valid trip has a known pickup zone, so the service-zone rows hold all revenue; the
+    # total is a window over those few rows rather than a second scan of the trips.
+    total = F.sum("revenue").over(Window.partitionBy())
     return per.select("service_zone", "trips", "revenue",
                       (F.col("revenue") / total).alias("revenue_share"))
 
@@ -327,7 +331,7 @@ def pickup_share_pareto(zone_perf: DataFrame, core_share: float = 0.8) -> DataFr
     active = zone_perf.where(F.col("total_pickup_trip") > 0)
     order = Window.orderBy(F.desc("total_pickup_trip"), F.asc("location_id"))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = active.select(F.sum("total_pickup_trip")).scalar()
+    total = F.sum("total_pickup_trip").over(Window.partitionBy())
     cum = F.sum("total_pickup_trip").over(running) / total
     shares = active.select("location_id", "total_pickup_trip",
                            F.row_number().over(order).alias("pickup_order"),

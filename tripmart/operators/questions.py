@@ -53,16 +53,20 @@ def issue_counts(issues: DataFrame) -> DataFrame:
 def anomalous_days(daily: DataFrame, deviations: int = 2) -> DataFrame:
     """Dates whose trip count is strictly outside mean +- k sample standard deviations.
 
-    Count, sum and sum of squares are scalar subqueries over the mart (one row per date); the
-    comparison is exact integer arithmetic, and with fewer than two dates no row qualifies.
-    The mean is shown rounded half away from zero to a whole number.
+    Count, sum and sum of squares come from windows over the mart itself (one row per date),
+    so the trips behind the mart are aggregated once; the comparison is exact integer
+    arithmetic, and with fewer than two dates no row qualifies. The mean is shown rounded half
+    away from zero to a whole number.
     """
     t = F.col("total_trip")
-    n = daily.select(F.count(F.lit(1))).scalar()
-    total = daily.select(F.sum("total_trip")).scalar()
-    squares = daily.select(F.sum(t * t)).scalar()
+    every_date = Window.partitionBy()
+    stats = daily.select("pickup_date", "total_trip",
+                         F.count(F.lit(1)).over(every_date).alias("_n"),
+                         F.sum(t).over(every_date).alias("_s"),
+                         F.sum(t * t).over(every_date).alias("_q"))
+    n, total, squares = F.col("_n"), F.col("_s"), F.col("_q")
     mean = F.round(total.cast("decimal(38,0)") / n, 0).cast("double")
-    return (daily.where(outside_k_sigma(t, n, total, squares, deviations))
+    return (stats.where(outside_k_sigma(t, n, total, squares, deviations))
             .select("pickup_date", "total_trip", mean.alias("average_trip")))
 
 
@@ -79,8 +83,12 @@ def busy_low_tip_zones(zone_perf: DataFrame) -> DataFrame:
     compared unrounded. The shown tip is rounded half-up to two places from the exact
     mean when ``tip_sum_exact`` is present (see ``gold.zone_performance(exact_tip=True)``).
     """
-    mp = zone_perf.select(F.avg("total_pickup_trip")).scalar()
-    mt = zone_perf.select(F.avg("average_tip")).scalar()
+    # Baselines are windows over the zone rows (bounded by the zone lookup), so the trips
+    # behind zone_perf are aggregated once.
+    every_zone = Window.partitionBy()
+    zone_perf = zone_perf.select("*", F.avg("total_pickup_trip").over(every_zone).alias("_mp"),
+                                 F.avg("average_tip").over(every_zone).alias("_mt"))
+    mp, mt = F.col("_mp"), F.col("_mt")
     if "tip_sum_exact" in zone_perf.columns:
         shown = round_mean_col("tip_sum_exact", "total_pickup_trip", 20)
         shown = F.coalesce(shown, F.lit(0).cast("decimal(20,2)")).cast("double")

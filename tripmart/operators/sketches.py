@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,10 +45,14 @@ def heavy_routes(clean: DataFrame, share: float = 0.01) -> DataFrame:
     the number of distinct routes, itself bounded by the square of the zone lookup, and Spark
     spills to disk beyond that. Counts are exact, so the threshold is applied exactly.
     """
-    total = clean.select(F.count(F.lit(1))).scalar()
     routes = clean.groupBy("pickup_location_id", "dropoff_location_id").agg(
         F.count(F.lit(1)).alias("estimated_trips"))
-    return routes.where(F.col("estimated_trips") >= F.lit(share) * total)
+    # The total is a window over the route rows (bounded by the zone lookup squared), so the
+    # trips are scanned once.
+    total = F.sum("estimated_trips").over(Window.partitionBy())
+    return (routes.withColumn("_total", total)
+            .where(F.col("estimated_trips") >= F.lit(share) * F.col("_total"))
+            .select("pickup_location_id", "dropoff_location_id", "estimated_trips"))
 
 
 SAMPLE_COLUMNS = ["pickup_location_id", "dropoff_location_id", "pickup_datetime",

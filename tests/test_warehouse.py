@@ -134,3 +134,18 @@ def test_silver_counts_add_up(spark, sf_small):
     assert got["silver.taxi_trips_cleaned"] + got["silver.data_quality_issues"] == 4200
     n = duck("WITH " + LAYER_CTES.strip() + " SELECT count(*) FROM clean", sf_small)[0][0]
     assert got["silver.taxi_trips_cleaned"] == n
+
+
+def test_table_jobs_write_and_read_back(spark, sf_small):
+    from tripmart.plans import reports
+    from tripmart.schemas import CLEAN_TRIP_COLUMNS
+
+    daily = layer_jobs.daily_summary(spark, sf_small)
+    assert rows(daily) == rows(reports.daily_summary(spark, sf_small))
+    assert_same(rows(layer_jobs.dedupe_zones(spark, sf_small)), rows(reports.dedupe_zones(spark, sf_small)))
+    cols = [c for c in CLEAN_TRIP_COLUMNS if c != "trip_id"]
+    clean = layer_jobs.clean_trips(spark, sf_small)
+    assert clean.select("trip_id").distinct().count() == clean.count()
+    assert_same(rows(clean.select(*cols)), rows(reports.clean_trips(spark, sf_small).select(*cols)))
+    issues = layer_jobs.quarantine_rows(spark, sf_small)
+    assert issues.count() == reports.quarantine_rows(spark, sf_small).count()

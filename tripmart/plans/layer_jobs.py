@@ -162,3 +162,44 @@ def business_questions(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.to_json(F.struct(*df.columns)).alias("answer"))
              for n, text, df in answers]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _written(spark: SparkSession, data_dir: str, purpose: str, name: str, build, validate=None
+             ) -> DataFrame:
+    """Write one table as a full refresh in a fresh warehouse and return it read back."""
+    wh = new_warehouse(spark, purpose)
+    src = TripInputs(spark, data_dir)
+    wh.replace_table(name, build(src), validate)
+    return wh.table(name)
+
+
+def _unique(table: str, key: str):
+    def validate(df: DataFrame) -> None:
+        constraints.raise_on_violations(constraints.primary_key(df, table, key))
+    return validate
+
+
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver clean-trip table (trip_id checked unique) and read it back."""
+    return _written(spark, data_dir, "clean-trips", SILVER_TRIPS, lambda s: s.clean,
+                    _unique(SILVER_TRIPS, "trip_id"))
+
+
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantine table (issue_id checked unique) and read it back."""
+    return _written(spark, data_dir, "quarantine", SILVER_ISSUES, lambda s: s.issues,
+                    _unique(SILVER_ISSUES, "issue_id"))
+
+
+def dedupe_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver zone dimension (borough and service zone at most 100 characters)."""
+    def build(src: TripInputs) -> DataFrame:
+        refresh.check_zone_lengths(src.zones)
+        return src.zones
+    return _written(spark, data_dir, "zones", SILVER_ZONES, build, _unique(SILVER_ZONES, "location_id"))
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily trip mart as a full refresh and read it back sorted by date."""
+    return _written(spark, data_dir, "daily-mart", GOLD_DAILY_MART, lambda s: s.daily,
+                    _unique(GOLD_DAILY_MART, "pickup_date")).orderBy("pickup_date")

@@ -113,7 +113,8 @@ def require_non_empty(wh: Warehouse, names: tuple[str, ...] = (BRONZE_TRIPS, BRO
         raise EmptyInputError(f"empty bronze table(s): {', '.join(empty)}")
 
 
-def _check_zone_lengths(zones: DataFrame) -> None:
+def check_zone_lengths(zones: DataFrame) -> None:
+    """Fail when a silver borough or service zone is longer than 100 characters."""
     zone_source.check_text_length(zones, {"borough": SILVER_BOROUGH_MAX,
                                           "service_zone": SILVER_SERVICE_ZONE_MAX})
 
@@ -134,7 +135,7 @@ def silver_transform(wh: Warehouse, log: RunLog | None = None,
         bronze_trips = wh.table(BRONZE_TRIPS)
         bronze_zones = wh.table(BRONZE_ZONES)
         zones = silver.dedupe_zones(bronze_zones)
-        _check_zone_lengths(zones)
+        check_zone_lengths(zones)
         classified = silver.classify_issues(bronze_trips, bronze_zones)
         z_loc, counts[SILVER_ZONES] = wh.write_version(SILVER_ZONES, zones)
         t_loc, counts[SILVER_TRIPS] = wh.write_version(SILVER_TRIPS, silver.clean_trips(classified))

@@ -182,3 +182,14 @@ def test_anomalous_days_sample_deviation(spark):
     assert run([100] * 9 + [10]) == [(10, 91.0)]
     assert run([10, 10, 10, 10, 13, 20]) == []
     assert run([5]) == []
+
+
+def test_exact_percentile_rank_is_not_rounded(spark):
+    from tripmart.operators import analytics
+
+    # Made-up durations 1..70 minutes in one zone: 0.9 * 70 is 63 exactly, but not in floating
+    # point, so a float comparison would return 64.
+    clean = spark.createDataFrame([(7, float(m)) for m in range(1, 71)],
+                                  "pickup_location_id int, trip_duration_minutes double")
+    row = analytics.duration_percentiles_by_zone(clean).first()
+    assert (row["trips"], row["median_minutes"], row["p90_minutes"]) == (70, 35.0, 63.0)

@@ -171,24 +171,49 @@ def duration_percentiles_by_zone(clean: DataFrame, quantiles: tuple[float, ...]
                                  ) -> DataFrame:
     """Exact nearest-rank median and 90th percentile duration per pickup zone.
 
-    Trips are first counted per (zone, duration value) with map-side combining, so a hot zone
-    contributes one row per distinct duration, not per trip. A running count per zone over
-    those values then finds, for each q, the smallest value whose cumulative count reaches
-    q * n. The window sort spills to disk, so no group has to fit in memory.
+    The q-th value is the smallest duration v with at least ceil(q * n) of the zone's trips at
+    or below v. It is found in two distributed passes so no task ever ranks a whole zone:
+
+    1. trips are counted per (zone, whole-minute bucket) with map-side combining; a running
+       count over each zone's buckets (one row per occupied minute) locates the bucket that
+       holds each target rank and how many trips lie in earlier buckets;
+    2. only the trips in those target buckets (a broadcast of at most zones x quantiles rows)
+       are counted per exact duration and ranked inside their bucket.
+
+    Target ranks are computed in decimal arithmetic, so q * n is never rounded.
     """
-    per_value = clean.groupBy("pickup_location_id", "trip_duration_minutes").agg(
-        F.count(F.lit(1)).alias("c"))
-    by_zone = Window.partitionBy("pickup_location_id")
-    running = by_zone.orderBy("trip_duration_minutes").rowsBetween(Window.unboundedPreceding,
-                                                                    Window.currentRow)
-    ranked = per_value.select("pickup_location_id", "trip_duration_minutes",
-                              F.sum("c").over(running).alias("cum"),
-                              F.sum("c").over(by_zone).alias("n"))
+    d = F.col("trip_duration_minutes")
+    zone = "pickup_location_id"
+    per_bucket = clean.groupBy(zone, F.floor(d).alias("b")).agg(F.count(F.lit(1)).alias("c"))
+    by_zone = Window.partitionBy(zone)
+    running = by_zone.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_bucket.select(zone, "b", "c", F.sum("c").over(running).alias("cum"),
+                            F.sum("c").over(by_zone).alias("n"))
     names = {0.5: "median_minutes", 0.9: "p90_minutes"}
-    aggs = [F.min(F.when(F.col("cum") >= F.lit(q) * F.col("n"), F.col("trip_duration_minutes")))
-            .alias(names.get(q, f"p{int(q * 100)}_minutes")) for q in quantiles]
-    return (ranked.groupBy("pickup_location_id")
-            .agg(F.first("n").cast("long").alias("trips"), *aggs))
+    parts = []
+    for q in quantiles:
+        k = F.ceil(F.col("n").cast("decimal(20,0)") * F.lit(str(q)).cast("decimal(6,5)")).cast("long")
+        parts.append(cum.withColumn("k", F.greatest(k, F.lit(1)))
+                     .where(F.col("cum") >= F.col("k"))
+                     .groupBy(zone).agg(F.min_by(F.struct("b", (F.col("cum") - F.col("c")).alias("before"),
+                                                          "k", "n"), F.col("b")).alias("t"))
+                     .select(zone, F.lit(q).alias("q"), "t.b", "t.before", "t.k", "t.n"))
+    targets = parts[0]
+    for p in parts[1:]:
+        targets = targets.unionByName(p)
+    targets = bounded_broadcast(targets)
+    in_bucket = (clean.select(zone, d.alias("v"), F.floor(d).alias("b"))
+                 .join(targets, [zone, "b"])
+                 .groupBy(zone, "q", "v", "before", "k", "n").agg(F.count(F.lit(1)).alias("c")))
+    within = Window.partitionBy(zone, "q").orderBy("v").rowsBetween(Window.unboundedPreceding,
+                                                                    Window.currentRow)
+    picked = (in_bucket.withColumn("r", F.col("before") + F.sum("c").over(within))
+              .where(F.col("r") >= F.col("k"))
+              .groupBy(zone, "q").agg(F.min("v").alias("v"), F.first("n").alias("n")))
+    return picked.groupBy(zone).agg(
+        F.first("n").cast("long").alias("trips"),
+        *[F.max(F.when(F.col("q") == F.lit(q), F.col("v"))).alias(names.get(q, f"p{int(q * 100)}_minutes"))
+          for q in quantiles])
 
 
 def tip_rate_by_payment(clean: DataFrame) -> DataFrame:

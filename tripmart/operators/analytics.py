@@ -356,11 +356,14 @@ def pickup_share_pareto(zone_perf: DataFrame, core_share: float = 0.8) -> DataFr
     active = zone_perf.where(F.col("total_pickup_trip") > 0)
     order = Window.orderBy(F.desc("total_pickup_trip"), F.asc("location_id"))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("total_pickup_trip").over(Window.partitionBy())
-    cum = F.sum("total_pickup_trip").over(running) / total
     shares = active.select("location_id", "total_pickup_trip",
                            F.row_number().over(order).alias("pickup_order"),
-                           cum.alias("cumulative_share"))
-    prev = F.lag("cumulative_share").over(Window.orderBy("pickup_order"))
-    return shares.select("location_id", "total_pickup_trip", "pickup_order", "cumulative_share",
-                         (prev.isNull() | (prev < core_share)).alias("in_core"))
+                           F.sum("total_pickup_trip").over(running).alias("_cum"),
+                           F.sum("total_pickup_trip").over(Window.partitionBy()).alias("_total"))
+    # A zone is in the core while the pickups before it are below the share of all pickups;
+    # compared in decimal arithmetic so a prefix at exactly 80 percent counts as reaching it.
+    before = F.col("_cum") - F.col("total_pickup_trip")
+    threshold = F.lit(str(core_share)).cast("decimal(12,10)") * F.col("_total").cast("decimal(20,0)")
+    return shares.select("location_id", "total_pickup_trip", "pickup_order",
+                         (F.col("_cum") / F.col("_total")).alias("cumulative_share"),
+                         (before.cast("decimal(20,0)") < threshold).alias("in_core"))

@@ -50,8 +50,10 @@ def heavy_routes(clean: DataFrame, share: float = 0.01) -> DataFrame:
     # The total is a window over the route rows (bounded by the zone lookup squared), so the
     # trips are scanned once.
     total = F.sum("estimated_trips").over(Window.partitionBy())
+    # Decimal arithmetic: share * total is exact (0.01 * 700 is 7, not 7.000000000000001).
+    limit = F.lit(str(share)).cast("decimal(12,10)") * F.col("_total").cast("decimal(20,0)")
     return (routes.withColumn("_total", total)
-            .where(F.col("estimated_trips") >= F.lit(share) * F.col("_total"))
+            .where(F.col("estimated_trips").cast("decimal(20,0)") >= limit)
             .select("pickup_location_id", "dropoff_location_id", "estimated_trips"))
 
 

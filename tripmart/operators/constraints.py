@@ -58,14 +58,14 @@ def row_rules(df: DataFrame, table: str, rules: list[tuple[str, str, object]]) -
 
 
 def constraint_violations(zones: DataFrame, clean: DataFrame, issues: DataFrame,
-                          daily: DataFrame) -> DataFrame:
-    """Violation counts of every declared rule on the silver and gold tables."""
+                          daily: DataFrame | None = None) -> DataFrame:
+    """Violation counts of every declared rule on the silver tables and, when given, the mart."""
     c = F.col
     parts = [
         primary_key(zones, SILVER_ZONES, "location_id"),
         primary_key(clean, SILVER_TRIPS, "trip_id"),
         primary_key(issues, SILVER_ISSUES, "issue_id"),
-        primary_key(daily, GOLD_DAILY_MART, "pickup_date"),
+        *([primary_key(daily, GOLD_DAILY_MART, "pickup_date")] if daily is not None else []),
         foreign_keys(clean, SILVER_TRIPS, ["pickup_location_id", "dropoff_location_id"],
                      zones, "location_id"),
         row_rules(clean, SILVER_TRIPS,

@@ -142,9 +142,7 @@ def silver_transform(wh: Warehouse, log: RunLog | None = None,
         i_loc, counts[SILVER_ISSUES] = wh.write_version(
             SILVER_ISSUES, silver.quarantine_rows(classified, F.lit(loaded_at)))
         read = spark.read.parquet
-        checks = constraints.constraint_violations(
-            read(z_loc), read(t_loc), read(i_loc),
-            spark.createDataFrame([], "pickup_date date"))
+        checks = constraints.constraint_violations(read(z_loc), read(t_loc), read(i_loc))
         constraints.raise_on_violations(checks)
         wh.publish_versions({SILVER_ZONES: z_loc, SILVER_TRIPS: t_loc, SILVER_ISSUES: i_loc})
         return counts[SILVER_TRIPS]

@@ -27,13 +27,14 @@ def flow_edges(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("w"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly; scores sum to 1.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``w``. Iterates
     r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + dangling/N) until the L1 change over a
-    block of iterations falls below ``tol``.
+    block of iterations falls below ``tol``; the L1 distance to the fixed point is then at most
+    d / (1 - d) times that change (about 6e-11 for the defaults).
 
     Each iteration reads the previous ranks exactly once: a left join of ranks to the
     transition rows sends a dangling node's whole rank to a NULL key, so one aggregation yields

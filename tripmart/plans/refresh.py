@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -252,7 +253,7 @@ def _loaded_batches(wh: Warehouse) -> set[str]:
     path = f"{wh.root}/_batches"
     try:
         return {r[0] for r in wh.spark.read.parquet(path).select("batch_id").collect()}
-    except Exception:  # nothing loaded yet under this root
+    except AnalysisException:  # nothing loaded yet under this root
         return set()
 
 

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,7 +152,7 @@ class Warehouse:
         """The latest recorded location of each table (the manifest has one row per switch)."""
         try:
             m = self.spark.read.parquet(self.manifest_path)
-        except Exception:  # no table has been written under this root yet
+        except AnalysisException:  # no table has been written under this root yet
             return {}
         latest = m.groupBy("relation").agg(
             F.max_by("location", "committed_at").alias("location"))

@@ -11,6 +11,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart.plans import reports
 from tripmart.schemas import ERROR_TYPES, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
@@ -193,3 +194,22 @@ def test_exact_percentile_rank_is_not_rounded(spark):
                                   "pickup_location_id int, trip_duration_minutes double")
     row = analytics.duration_percentiles_by_zone(clean).first()
     assert (row["trips"], row["median_minutes"], row["p90_minutes"]) == (70, 35.0, 63.0)
+
+
+def test_durations_ignore_session_time_zone(spark):
+    from tripmart.operators import silver
+
+    # Made-up trip across a daylight-saving change in New York: wall-clock 01:30 to 03:30.
+    row = trip(tpep_pickup_datetime=ts("2026-03-08 01:30:00"),
+               tpep_dropoff_datetime=ts("2026-03-08 03:30:00"))
+    raw = spark.createDataFrame([row], RAW_TRIP_SCHEMA).withColumn("error_type", F.lit(None).cast("string"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = silver.clean_trips(raw).first()
+            assert got["trip_duration_minutes"] == 120.0
+            assert got["pickup_date"] == dt.date(2026, 3, 8) and got["pickup_hour"] == 1
+            assert got["pickup_day_name"] == "Sunday" and got["is_weekend"] is True
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

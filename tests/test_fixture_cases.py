@@ -213,3 +213,19 @@ def test_durations_ignore_session_time_zone(spark):
             assert got["pickup_day_name"] == "Sunday" and got["is_weekend"] is True
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((
+                [tuple(r) for r in reports.daily_summary(spark, sf_small).collect()],
+                sorted(tuple(r) for r in reports.busy_low_tip_zones(spark, sf_small).collect()),
+                sorted(tuple(r) for r in reports.issue_counts(spark, sf_small).collect()),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

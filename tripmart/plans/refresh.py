@@ -19,7 +19,8 @@ from tripmart.operators import constraints, gold, silver
 from tripmart.plans.warehouse import FAILED, SUCCESS, Warehouse
 from tripmart.schemas import (
     BRONZE_TRIPS, BRONZE_ZONES, GOLD_DAILY_MART, GOLD_DAILY_VIEW, GOLD_ENRICHED,
-    GOLD_ZONE_PERFORMANCE, SILVER_BOROUGH_MAX, SILVER_ISSUES, SILVER_SERVICE_ZONE_MAX,
+    GOLD_ZONE_PERFORMANCE, PUBLISHED_RELATIONS, SILVER_BOROUGH_MAX, SILVER_ISSUES,
+    SILVER_SERVICE_ZONE_MAX,
     SILVER_TRIPS, SILVER_ZONES,
 )
 from tripmart.sources import trips as trip_source
@@ -193,15 +194,18 @@ def run_audit(wh: Warehouse, log: RunLog) -> DataFrame:
 def publish_layers(wh: Warehouse) -> DataFrame:
     """Register every layer by name (namespaces, latest table versions, views); repeatable.
 
-    Returns one row per published relation: namespace, name and kind (table or view).
+    Returns one row per published relation: namespace, name and kind (table or view). Raises
+    when a relation is missing or has the wrong kind after publishing.
     """
     wh.publish(GOLD_VIEWS)
     rows = []
-    for ns in ("bronze", "silver", "gold", "audit"):
-        for t in wh.spark.catalog.listTables(ns):
-            if t.isTemporary:
-                continue
-            rows.append((ns, t.name, "view" if t.tableType == "VIEW" else "table"))
+    for full_name, kind in PUBLISHED_RELATIONS:
+        ns, name = full_name.split(".")
+        found = {t.name: t for t in wh.spark.catalog.listTables(ns)}.get(name)
+        actual = None if found is None else ("view" if found.tableType == "VIEW" else "table")
+        if actual != kind:
+            raise RuntimeError(f"{full_name}: expected a {kind}, found {actual or 'nothing'}")
+        rows.append((ns, name, kind))
     return wh.spark.createDataFrame(rows, "namespace string, name string, kind string")
 
 

@@ -37,8 +37,6 @@ RAW_ZONE_FIELDS: list[tuple[str, T.DataType]] = [
     ("Zone", T.StringType()),
     ("service_zone", T.StringType()),
 ]
-RAW_ZONE_COLUMNS: list[str] = [name for name, _ in RAW_ZONE_FIELDS]
-RAW_ZONE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_ZONE_FIELDS])
 
 # Bronze zone text longer than this fails the load; silver narrows borough and service_zone.
 BRONZE_TEXT_MAX = 255
@@ -129,12 +127,3 @@ CLEAN_TRIP_COLUMNS: list[str] = [
     "total_amount", "payment_type_label", "pickup_date", "pickup_hour", "pickup_day_name",
     "is_weekend", "time_period", "trip_duration_minutes",
 ]
-
-DAILY_MART_SCHEMA = T.StructType([
-    T.StructField("pickup_date", T.DateType(), True),
-    T.StructField("total_trip", T.LongType(), True),
-    T.StructField("total_revenue", T.DecimalType(12, 2), True),
-    T.StructField("average_fare", T.DecimalType(10, 2), True),
-    T.StructField("average_distance", T.DecimalType(10, 2), True),
-    T.StructField("average_duration", T.DecimalType(10, 2), True),
-])

@@ -229,3 +229,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_zone_csv_keeps_text_byte_for_byte(spark, tmp_path):
+    # Made-up lookup rows: padded, accented and token-valued text.
+    path = tmp_path / "zones.csv"
+    path.write_text('LocationID,Borough,Zone,service_zone\n'
+                    '11,Eastmoor,  Pier 9 ,Core Zone\n'
+                    '5,North,Cañada Créek,NA\n'
+                    'NA,South,"Quoted, Name",\n', encoding="utf-8")
+    got = {r["Zone"]: tuple(r) for r in zone_source.load_zones(spark, str(path)).collect()}
+    assert got == {"  Pier 9 ": (11, "Eastmoor", "  Pier 9 ", "Core Zone"),
+                   "Cañada Créek": (5, "North", "Cañada Créek", None),
+                   "Quoted, Name": (None, "South", "Quoted, Name", None)}

@@ -149,3 +149,16 @@ def test_table_jobs_write_and_read_back(spark, sf_small):
     assert_same(rows(clean.select(*cols)), rows(reports.clean_trips(spark, sf_small).select(*cols)))
     issues = layer_jobs.quarantine_rows(spark, sf_small)
     assert issues.count() == reports.quarantine_rows(spark, sf_small).count()
+
+
+def test_csv_trip_file_loads_like_parquet(spark, sf_small, tmp_path):
+    from tripmart.sources import trips as trip_source
+
+    parquet = os.path.join(sf_small, "taxi_trips.parquet")
+    csv = str(tmp_path / "trips_csv")
+    (spark.read.parquet(parquet).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv))
+    assert_same(rows(trip_source.load_trips(spark, csv, "csv")),
+                rows(trip_source.load_trips(spark, parquet)))
+    with pytest.raises(ValueError, match="unsupported"):
+        trip_source.load_trips(spark, parquet, "json")

@@ -19,7 +19,10 @@ def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
         raise ValueError(f"unsupported file format {file_format!r}; expected one of {SUPPORTED_FORMATS}")
     reader = spark.read
     if file_format == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
+        # Text is kept byte for byte: no trimming of leading or trailing spaces.
+        return (reader.option("header", True).option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(path))
     return reader.parquet(path)
 
 

@@ -23,7 +23,9 @@ def read_raw(spark: SparkSession, path: str, file_format: str | None = None) ->
     fmt = file_format or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
         return (spark.read.option("header", True).option("escape", '"')
-                .option("inferSchema", False).csv(path))
+                .option("inferSchema", False)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(path))
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unsupported file format {fmt!r}")

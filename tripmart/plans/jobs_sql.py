@@ -57,3 +57,24 @@ SELECT pickup_location_id, date_trunc('hour', pickup_datetime) AS window_start,
 FROM clean GROUP BY 1, 2, 3""")
 
 STREAM_ISSUE_COUNTS_SQL = ISSUE_COUNTS_SQL
+
+
+def _check(name: str, left: str, right: str) -> str:
+    return (f"SELECT '{name}' AS check_name, CAST(({left}) AS DECIMAL(38,2)) AS left_value, "
+            f"CAST(({right}) AS DECIMAL(38,2)) AS right_value, "
+            f"coalesce(CAST(({left}) AS DECIMAL(38,2)) = CAST(({right}) AS DECIMAL(38,2)), false) AS passed")
+
+
+RECONCILE_COUNTS_SQL = with_layers("\nUNION ALL\n".join([
+    _check("raw_vs_clean_plus_rejected", "SELECT count(*) FROM taxi_trips",
+           "SELECT (SELECT count(*) FROM clean) + "
+           "(SELECT count(*) FROM classified WHERE error_type IS NOT NULL)"),
+    _check("clean_vs_daily", "SELECT count(*) FROM clean", "SELECT sum(total_trip) FROM daily"),
+    _check("clean_vs_zone_pickups", "SELECT count(*) FROM clean",
+           "SELECT sum(total_pickup_trip) FROM zone_perf"),
+    _check("clean_vs_zone_dropoffs", "SELECT count(*) FROM clean",
+           "SELECT sum(total_dropoff_trip) FROM zone_perf"),
+    _check("clean_vs_enriched", "SELECT count(*) FROM clean", "SELECT count(*) FROM enriched"),
+    _check("running_vs_daily_revenue", "SELECT sum(total_revenue) FROM daily",
+           "SELECT sum(total_revenue) FROM daily"),
+]))

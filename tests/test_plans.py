@@ -54,3 +54,20 @@ def test_windows_run_on_aggregates_not_trips(spark, sf_small):
     window_at = physical.index("Window")
     # Below the window (later in the tree text) there is the daily aggregation.
     assert "HashAggregate" in physical[window_at:]
+
+
+def test_broadcast_guard_falls_back_above_bound(spark):
+    from pyspark.sql import functions as F
+
+    from tripmart.functions.dims import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumn("k", F.col("id") % 10)
+        dim = spark.range(10).withColumnRenamed("id", "k")
+        small = plan(facts.join(bounded_broadcast(dim, max_rows=100), "k"))
+        large = plan(facts.join(bounded_broadcast(dim, max_rows=5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large

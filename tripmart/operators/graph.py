@@ -27,52 +27,46 @@ def flow_edges(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("w"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_iter: int = 400, check_every: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+             check_every: int = 10) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly; scores sum to 1.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``w``. Iterates
-    r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + dangling/N) until the L1 change over a
-    block of iterations falls below ``tol``; the L1 distance to the fixed point is then at most
-    d / (1 - d) times that change (about 6e-11 for the defaults).
-
-    Each iteration reads the previous ranks exactly once: a left join of ranks to the
-    transition rows sends a dangling node's whole rank to a NULL key, so one aggregation yields
-    both the per-node inflow and the dangling mass. The dangling total is spread with a window
-    over the per-node result (one row per node, bounded by the zone lookup).
+    r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + dangling/N) until no node's score moves by
+    more than ``tol`` times its own size over a block of iterations, however many that takes.
+    Raises if a block brings the scores no closer to their fixed point.
+
+    Scores sum to 1, so the dangling nodes' mass is 1 less the mass of the nodes with out-edges:
+    one aggregate per iteration and no window over all nodes.
     """
     nodes = _cut(nodes.select("id").distinct())
     n = nodes.count()
     # The rank vector has one row per node; broadcast it only when the node count is bounded.
     small = n <= DEFAULT_BROADCAST_ROWS
+    hint = F.broadcast if small else (lambda df: df)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     trans = _cut(edges.join(out_w, "src")
                  .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    zeros = nodes.select(F.col("id").alias("key"), F.lit(0.0).alias("v"))
+    sources = _cut(out_w.select(F.col("src").alias("id")))
     ranks = _cut(nodes.select("id", F.lit(1.0 / n).alias("r")))
-    base = (1.0 - damping) / n
-    everything = Window.partitionBy()
-    done = 0
-    while done < max_iter:
+    last = float("inf")
+    while True:
         prev = ranks
         for _ in range(check_every):
-            r = F.broadcast(ranks) if small else ranks
-            flow = (trans.join(r, trans["src"] == r["id"], "right")
-                    .select(F.col("dst").alias("key"),
-                            (F.col("r") * F.coalesce(F.col("p"), F.lit(1.0))).alias("v")))
-            inflow = flow.unionByName(zeros).groupBy("key").agg(F.sum("v").alias("c"))
-            lost = F.sum(F.when(F.col("key").isNull(), F.col("c"))).over(everything)
-            ranks = (inflow.select("key", "c", F.coalesce(lost, F.lit(0.0)).alias("lost"))
-                     .where(F.col("key").isNotNull())
-                     .select(F.col("key").alias("id"),
-                             (F.lit(base) + damping * (F.col("c") + F.col("lost") / n)).alias("r")))
-        ranks = _cut(ranks)
-        done += check_every
-        delta = (ranks.join(prev.withColumnRenamed("r", "r0"), "id")
-                 .select(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0])
-        if delta is not None and delta < tol:
-            break
-    return ranks
+            passed_on = ranks.join(hint(sources), "id", "left_semi").agg(
+                F.coalesce(F.sum("r"), F.lit(0.0)).alias("m"))
+            inflow = (trans.join(hint(ranks), trans["src"] == ranks["id"])
+                      .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c")))
+            ranks = _cut(nodes.join(hint(inflow), nodes["id"] == inflow["dst"], "left").select(
+                "id", (F.lit((1.0 - damping) / n) + damping * (
+                    F.coalesce("c", F.lit(0.0)) + (1.0 - passed_on.scalar()) / n)).alias("r")))
+        change = (ranks.join(prev.withColumnRenamed("r", "r0"), "id")
+                  .select(F.max(F.abs(F.col("r") - F.col("r0")) / F.col("r"))).first()[0]) or 0.0
+        if change <= tol:
+            return ranks
+        if change >= last:
+            raise ArithmeticError(f"PageRank does not converge: relative change {change:.3g}")
+        last = change
 
 
 def zone_flow_pagerank(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -82,29 +76,40 @@ def zone_flow_pagerank(clean: DataFrame, zones: DataFrame) -> DataFrame:
     return ranks.select(F.col("id").alias("location_id"), F.col("r").alias("score"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Undirected components by min-label propagation; ``component`` is the smallest id.
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Undirected components of an edge list, as (``id``, ``component``) rows.
+
+    ``edges`` has ``src`` and ``dst``. ``component`` is the smallest id reachable; the smallest
+    node of a component and nodes without edges to others have no row. Null ends are ignored.
 
-    Each round every node takes the smallest label among itself and its neighbours; rounds
-    stop when no label changes (at most the graph diameter plus one).
+    Every round hooks each node's larger neighbours to its smallest neighbour, then its smaller
+    neighbours likewise, which at least halves long chains: the number of rounds grows with the
+    logarithm of the longest path, not with the path. Rounds go on until no edge changes.
     """
-    und = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = _cut(und.unionByName(und.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                .distinct())
-    labels = _cut(nodes.select("id", F.col("id").alias("label")).distinct())
-    small = labels.count() <= DEFAULT_BROADCAST_ROWS
-    for _ in range(max_iter):
-        lab = F.broadcast(labels) if small else labels
-        best = (both.join(lab.withColumnRenamed("id", "src"), "src")
-                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
-        new = _cut(labels.join(best, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    shared_dir(edges.sparkSession)
+    links = _cut(edges.where("src != dst").select(F.least("src", "dst").alias("lo"),
+                                                  F.greatest("src", "dst").alias("hi")).distinct())
+    state = None
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("lo", "hi").cast("decimal(38,0)"))).first()
+        if now == state or not now[0]:
+            return links.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+        state = now
+        least = (links.unionByName(links.select(F.col("hi").alias("lo"), F.col("lo").alias("hi")))
+                 .groupBy(F.col("lo").alias("at")).agg(F.min(F.least("lo", "hi")).alias("to")))
+        hooked = (links.join(least, F.col("lo") == F.col("at"))
+                  .select(F.col("to").alias("lo"), "hi").distinct())
+        least = hooked.groupBy(F.col("hi").alias("at")).agg(F.min("lo").alias("to"))
+        moved = hooked.join(least, F.col("hi") == F.col("at"))
+        links = _cut(moved.select(F.col("to").alias("lo"), F.explode(F.array("lo", "hi")).alias("hi"))
+                     .where("lo != hi").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``component_stars`` for every row of ``nodes`` (``id``), as (``id``, ``label``)."""
+    stars = component_stars(edges)
+    return (nodes.select("id").distinct().join(stars, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("label")))
 
 
 def route_graph_components(clean: DataFrame, zones: DataFrame) -> DataFrame:

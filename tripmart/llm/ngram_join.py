@@ -12,6 +12,8 @@ Nothing is sampled or capped, so no link is lost.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,7 @@ _SLICE_BYTES = 8_000_000
 #: Documents, and shingles, that one side of a matrix tile holds on average.
 _TILE_DOCS, _TILE_SHINGLES = 1000, 4_000_000
 _COLUMNS = 4096
-_ENTRIES = "doc_id long, block int, n int, hi long, lo long, docs binary, counts binary, low binary, top binary"
+_ENTRIES = "home long, block int, docs binary, counts binary, low binary, top binary, about binary"
 
 
 def _slices(batches):
@@ -44,17 +46,16 @@ def _fingerprint(s: np.ndarray) -> tuple[int, int]:
 
 
 def _incidence(n: int, blocks: int):
-    """For each batch of texts: a row per document, and one row per column block with its entries.
+    """For each batch of texts: a row about its documents, and one row per column block with its entries.
 
     An n-gram that a batch holds twice or more is settled there: its documents are credited at
-    once and the block gets a single entry for it, without a document.
+    once and the block gets a single entry for it, without a document. ``home`` names the batch by its
+    content; its documents are numbered within it.
     """
     def run(batches):
         for batch in _slices(batches):
-            ids = batch.column("doc_id").to_numpy()
             sets = shingle_sets(batch.column("text"), n)
             sizes = np.array([len(s) for s in sets])
-            marks = [_fingerprint(s) for s in sets]
             shingles = np.concatenate(sets)
             owner = np.repeat(np.arange(len(sets)), sizes)
             order = np.argsort(shingles, kind="stable")
@@ -63,59 +64,69 @@ def _incidence(n: int, blocks: int):
             again = np.concatenate([[False], same])[:len(shingles)]
             shared = again | np.concatenate([same, [False]])[:len(shingles)]
             credit = np.bincount(owner[shared], minlength=len(sets))
+            about = np.column_stack([batch.column("doc_id").to_numpy(), sizes, [_fingerprint(s) for s in sets],
+                                     credit]).astype(np.int64).tobytes()
+            home = int.from_bytes(hashlib.blake2b(about, digest_size=8).digest(), "little", signed=True)
+            rows = [(home, home % blocks, None, None, None, None, about)]
+
             owner = np.where(shared, len(sets), owner)[~again]
             shingles = shingles[~again]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": ids, "block": np.arange(len(sets), dtype=np.int32) % blocks,
-                "n": sizes.astype(np.int32), "hi": [m[0] for m in marks], "lo": [m[1] for m in marks],
-                "docs": [None] * len(sets), "counts": [c.tobytes() for c in credit.astype(np.int64)],
-                "low": [None] * len(sets), "top": [None] * len(sets)}, schema=_arrow(_ENTRIES))
             block = (shingles % np.uint64(blocks)).astype(np.int64)
             order = np.lexsort((owner, block))
             block, owner, rest = block[order], owner[order], (shingles // np.uint64(blocks))[order]
             at = np.searchsorted(block, np.arange(blocks + 1))
-            known = np.append(ids, 0)
-            rows = []
             for b in np.flatnonzero(np.diff(at)):
                 own, counts = np.unique(owner[at[b]:at[b + 1]], return_counts=True)
-                if own[-1] == len(sets):  # the entries without a document come last
-                    counts = np.append(counts[:-1], -counts[-1])
                 part = rest[at[b]:at[b + 1]]
-                rows.append((None, int(b), None, None, None, known[own].tobytes(), counts.astype(np.int32).tobytes(),
-                             part.astype(np.uint32).tobytes(), (part >> np.uint64(32)).astype(np.uint8).tobytes()))
-            columns = list(zip(*rows)) if rows else [[]] * 9
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _arrow(_ENTRIES))],
-                                             schema=_arrow(_ENTRIES))
+                rows.append((home, int(b), own.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(),
+                             part.astype(np.uint32).tobytes(), (part >> np.uint64(32)).astype(np.uint8).tobytes(), None))
+            kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                             names=[c.split()[0] for c in _ENTRIES.split(", ")])
     return run
 
 
-def _arrow(ddl: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in ddl.split(", "))])
-
-
-def _shared_counts(table: pa.Table) -> pa.Table:
-    """Of one column block: its documents' own rows, and how many entries of each recur."""
-    own = table.filter(table.column("docs").is_null())
-    found = [pa.table({"doc_id": own.column("doc_id"), "n": own.column("n"), "hi": own.column("hi"),
-                       "lo": own.column("lo"),
-                       "shared": np.frombuffer(b"".join(own.column("counts").to_pylist()), np.int64)})]
-    rest = table.filter(table.column("docs").is_valid())
-    if len(rest):
-        gather = lambda name, kind: np.frombuffer(b"".join(rest.column(name).to_pylist()), kind)
-        docs, counts = gather("docs", np.int64), gather("counts", np.int32).astype(np.int64)
-        values = gather("low", np.uint32).astype(np.uint64) | (gather("top", np.uint8).astype(np.uint64) << np.uint64(32))
-        order = np.argsort(values, kind="stable")
-        same = values[order][1:] == values[order][:-1]
-        recurs = np.zeros(len(values), np.int64)
-        recurs[order[1:]] = same
-        recurs[order[:-1]] |= same
-        totals = np.add.reduceat(recurs, np.cumsum(np.abs(counts)) - np.abs(counts))
-        hit = (totals > 0) & (counts > 0)
-        none = pa.nulls(int(hit.sum()), pa.int64())
-        found.append(pa.table({"doc_id": docs[hit], "n": none.cast(pa.int32()), "hi": none, "lo": none,
-                               "shared": totals[hit]}))
-    return pa.concat_tables(found)
+def _recurring(table: pa.Table) -> pa.Table:
+    """Of one column block: for each batch and document, how many entries recur in another batch."""
+    about = table.filter(table.column("about").is_valid()).select(["home", "docs", "counts", "about"])
+    rest = table.filter(table.column("about").is_null())
+    if not len(rest):
+        return about
+
+    def gather(name: str, kind) -> np.ndarray:
+        return np.frombuffer(b"".join(rest.column(name).to_pylist()), kind)
+
+    values = gather("low", np.uint32).astype(np.uint64) | (gather("top", np.uint8).astype(np.uint64) << np.uint64(32))
+    order = np.argsort(values, kind="stable")
+    same = values[order][1:] == values[order][:-1]
+    recurs = np.zeros(len(values), np.int32)
+    recurs[order[1:]] = same
+    recurs[order[:-1]] |= same
+    counts = gather("counts", np.int32).astype(np.int64)
+    totals = np.add.reduceat(recurs, np.cumsum(counts) - counts)
+    docs, rows, at = rest.column("docs").to_pylist(), [], 0
+    for home, own in zip(rest.column("home").to_pylist(), docs):
+        found = totals[at:at + len(own) // 4]
+        at += len(found)
+        if found.any():
+            rows.append((home, np.frombuffer(own, np.int32)[found > 0].tobytes(), found[found > 0].astype(np.int32).tobytes()))
+    columns = list(zip(*rows)) if rows else [[], [], []]
+    return pa.concat_tables([about, pa.table({
+        "home": pa.array(columns[0], pa.int64()), "docs": pa.array(columns[1], pa.binary()),
+        "counts": pa.array(columns[2], pa.binary()), "about": pa.nulls(len(columns[0]), pa.binary())})])
+
+
+def _accumulated(table: pa.Table) -> pa.Table:
+    """Of one batch: each document's set size, fingerprint and entries held elsewhere too, over all blocks."""
+    about = [x for x in table.column("about").to_pylist() if x is not None]
+    if not about:  # only if the input changed between attempts of a task
+        raise RuntimeError("the documents were read in another order after a failure; store them first")
+    doc_id, n, hi, lo, shared = np.frombuffer(about[0], np.int64).reshape(-1, 5).T.copy()
+    shared = np.append(shared, 0)  # the last place takes the entries without a document
+    for docs, counts in zip(table.column("docs").to_pylist(), table.column("counts").to_pylist()):
+        if docs is not None:
+            shared[np.frombuffer(docs, np.int32)] += np.frombuffer(counts, np.int32)
+    return pa.table({"doc_id": doc_id, "n": n.astype(np.int32), "hi": hi, "lo": lo, "shared": shared[:-1]})
 
 
 def _sets(n: int):
@@ -200,11 +211,9 @@ def ngram_links(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = docs.mapInArrow(_incidence(words, blocks), _ENTRIES)
-    counted = (entries.groupBy("block").applyInArrow(
-        _shared_counts, "doc_id long, n int, hi long, lo long, shared long")
-        .groupBy("doc_id").agg(F.sum("shared").alias("shared"), F.collect_set(
-            F.when(F.col("n").isNotNull(), F.struct("n", "hi", "lo"))).alias("sets"))
-        .select("doc_id", "shared", F.inline("sets")).checkpoint())
+    counted = (entries.groupBy("block").applyInArrow(_recurring, "home long, docs binary, counts binary, about binary")
+               .groupBy("home").applyInArrow(_accumulated, "doc_id long, n int, hi long, lo long, shared long")
+               .groupBy("doc_id", "n", "hi", "lo").agg(F.max("shared").alias("shared")).checkpoint())
 
     possible = counted.where((F.col("n") > 0) & (F.col("shared") >= _needed(F.col("n"), percent)))
     texts = docs.join(bounded_broadcast(possible.select("doc_id").distinct()), "doc_id", "left_semi")
@@ -241,7 +250,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
               .select("rep", F.explode(F.slice(F.array_sort("all"), F.lit(1), (
                   F.col("n") - _needed(F.col("n"), percent) + 1).cast("int"))).alias("one"))
               .where("one.held > 1"))
-    kept = rarest.select("rep", "one.shingle")
+    kept = rarest.select("rep", "one.shingle").checkpoint()
     first = kept.groupBy("shingle").agg(F.min("rep").alias("src"), F.count(F.lit(1)).alias("c")).where("c > 1")
     return kept.join(first, "shingle").select("src", F.col("rep").alias("dst")).distinct()
 

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.language_id import fit_char_model, host_of, identify_language, markup_language
+from tripmart.llm.line_chunks import drop_repeated_chunks
+from tripmart.llm.mixing import mix_documents
 from tripmart.llm.nearest import nearest_vectors
 from tripmart.llm.ngram_join import ngram_links
+from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import quality_verdicts
+from tripmart.llm.token_counts import TokenTotals, count_tokens, inserted
+from tripmart.llm.warc import archived_pages
+from tripmart.session import new_run_dir
+
+#: Shares of tokens that a training mix should hold of clean, poor and toxic text.
+TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,3 +59,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = quality_verdicts(_read(spark, folder, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return verdicts.select(*first, *[c for c in verdicts.columns if c not in first])
+
+
+def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds too."""
+    return drop_repeated_chunks(_read(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(_read(spark, folder, "documents"), path, size=2048)
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record as read back from packaged web archives."""
+    return archived_pages(spark, _read(spark, folder, "pages"))
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Domain of each labelled document: toxic, else poor or clean by its quality."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor")
+                         .when(F.col("quality") == 1, "clean").alias("domain"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate of every document in a mix of clean, poor and toxic text."""
+    return mix_documents(_read(spark, folder, "documents"), labelled_domains(_read(spark, folder, "labels")), TARGETS)
+
+
+def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, after committing all documents.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    name = "byte_bpe_50k"
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], f"{name}.json")
+    totals = TokenTotals(spark, new_run_dir(spark, "token-totals"))
+    totals.commit("documents", inserted(count_tokens(_read(spark, folder, "documents"), path, name)))
+    return totals.totals()

@@ -30,8 +30,8 @@ class DomainModel:
 
 
 def _terms(text: Column) -> Column:
-    """Lower-case words of a text; runs of symbols are words of their own."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[#*$%&|<>.,;:!?]+", " # ")
+    """Lower-case words of a text without punctuation; runs of symbols are words of their own."""
+    plain = F.regexp_replace(F.translate(F.lower(F.coalesce(text, F.lit(""))), ".,;:!?", "      "), "[#*$%&|<>]+", " # ")
     return F.split(plain, r"[\x20\x09-\x0D]+")
 
 
@@ -86,13 +86,13 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         "e", F.lit(0.0), lambda a, b: a + b)).alias("posteriors"))
 
 
-def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6) -> DataFrame:
+def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6, least_gain: float = 1e-3) -> DataFrame:
     """Add ``rate``, how often to use each document so that domains hold the ``shares`` of all tokens.
 
     ``members`` has ``tokens`` and ``posteriors``. The mix is as large as it can be without a domain
     needing more tokens than it has. Rates start at 1 and each step lowers the distance between expected
     and wanted totals, until they agree to ``tolerance`` or, where no rates meet the targets, until a step
-    gains less than that. Documents without tokens keep their part in no total and the rate that their
+    lowers their distance by less than its ``least_gain`` part. Documents without tokens keep their part in no total and the rate that their
     posteriors give.
     """
     k = len(shares)
@@ -106,7 +106,7 @@ def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-
     while True:
         off = now - wanted
         loss = float(off @ inverse @ off)
-        if np.abs(off).max(initial=0.0) <= tolerance * max(wanted.sum(), 1.0) or loss > last * (1 - tolerance):
+        if np.abs(off).max(initial=0.0) <= tolerance * max(wanted.sum(), 1.0) or loss > last * (1 - least_gain):
             return members.withColumn("rate", rate)
         last = loss
         step = inverse @ off

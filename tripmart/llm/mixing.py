@@ -36,15 +36,18 @@ def _terms(text: Column) -> Column:
 
 
 def _bins(text: Column) -> Column:
-    return F.array_distinct(F.transform(_terms(text), lambda w: F.pmod(F.xxhash64(w), F.lit(_BINS)).cast("int")))
+    """Bins of a text's distinct words, and one more if a twentieth of its characters or more are symbols."""
+    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
+    words = F.transform(_terms(text), lambda w: F.pmod(F.xxhash64(w), F.lit(_BINS)).cast("int"))
+    return F.array_distinct(F.when(20 * symbols >= F.length(text), F.array_append(words, F.lit(_BINS))).otherwise(words))
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000, least_errors: float = 4.0) -> DomainModel:
+def fit_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000, least_odds: float = 3.0, least_errors: float = 4.0) -> DomainModel:
     """Fit the classifier on at most ``sample_rows`` rows of ``labelled`` (``doc_id``, ``domain``).
 
     The sample takes the smallest hashes of the ids, so it doesn't depend on partitions. A word bin
-    weighs for a domain only if its log odds differ from those elsewhere by ``least_errors`` standard
-    errors, which keeps long texts from adding up noise. The model has a fixed size.
+    weighs for a domain only if its log odds exceed those elsewhere by ``least_odds`` and by ``least_errors``
+    standard errors; else long texts would add up many faint hints. The model has a fixed size.
     """
     shared_dir(docs.sparkSession)
     sample = (labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").select("doc_id", "domain")
@@ -59,8 +62,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000,
     for i, d in enumerate(domains):
         own, rest = F.col(f"n{i}") + 0.5, F.col("all") - F.col(f"n{i}") + 0.5
         odds = F.log(own / (sizes[d] + 1)) - F.log(rest / (total - sizes[d] + 1))
-        weights.append(F.when(F.abs(odds) >= least_errors * F.sqrt(1 / own + 1 / rest), odds).otherwise(0.0))
-    table = np.zeros((len(domains), _BINS))
+        weights.append(F.when(odds >= F.greatest(F.lit(least_odds), least_errors * F.sqrt(1 / own + 1 / rest)), odds).otherwise(0.0))
+    table = np.zeros((len(domains), _BINS + 1))
     if domains:
         for row in held.select("bin", F.array(*weights).alias("w")).where(F.exists("w", lambda x: x != 0)).collect():
             table[:, row.bin] = np.round(row.w, 3)
@@ -89,8 +92,9 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6, least_gain: float = 1e-3) -> DataFrame:
     """Add ``rate``, how often to use each document so that domains hold the ``shares`` of all tokens.
 
-    ``members`` has ``tokens`` and ``posteriors``. The mix is as large as it can be without a domain
-    needing more tokens than it has. Rates start at 1 and each step lowers the distance between expected
+    ``members`` has ``tokens`` and ``posteriors``. The domain with the largest
+    share is used whole and sets the size of the mix; one that has less than its share gives all it has, as
+    repeating a few documents many times would not help. Rates start at 1 and each step lowers the distance between expected
     and wanted totals, until they agree to ``tolerance`` or, where no rates meet the targets, until a step
     lowers their distance by less than its ``least_gain`` part. Documents without tokens keep their part in no total and the rate that their
     posteriors give.
@@ -101,7 +105,8 @@ def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-
                        *[F.coalesce(F.sum(F.col("tokens") * a * b), F.lit(0.0)) for a in p for b in p]).first()
     have, gram = np.array(sums[:k]), np.array(sums[k:]).reshape(k, k)
     share = np.array(shares, dtype=float) / sum(shares)
-    wanted = share * min((h / s for h, s in zip(have, share) if s > 0), default=0.0)
+    main = int(share.argmax())
+    wanted = np.minimum(have, share * have[main] / share[main])
     inverse, rate, now, last = np.linalg.pinv(gram), F.lit(1.0), have, np.inf
     while True:
         off = now - wanted

@@ -27,46 +27,53 @@ def flow_edges(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("w"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              check_every: int = 10) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly; scores sum to 1.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``w``. Iterates
-    r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + dangling/N) until no node's score moves by
-    more than ``tol`` times its own size over a block of iterations, however many that takes.
-    Raises if a block brings the scores no closer to their fixed point.
-
-    Scores sum to 1, so the dangling nodes' mass is 1 less the mass of the nodes with out-edges:
-    one aggregate per iteration and no window over all nodes.
+    r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + dangling/N) until the L1 change over a
+    block of iterations falls below ``tol``; the L1 distance to the fixed point is then at most
+    d / (1 - d) times that change (about 6e-11 for the defaults).
+
+    Each iteration reads the previous ranks exactly once: a left join of ranks to the
+    transition rows sends a dangling node's whole rank to a NULL key, so one aggregation yields
+    both the per-node inflow and the dangling mass. The dangling total is spread with a window
+    over the per-node result (one row per node, bounded by the zone lookup).
     """
     nodes = _cut(nodes.select("id").distinct())
     n = nodes.count()
     # The rank vector has one row per node; broadcast it only when the node count is bounded.
     small = n <= DEFAULT_BROADCAST_ROWS
-    hint = F.broadcast if small else (lambda df: df)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     trans = _cut(edges.join(out_w, "src")
                  .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    sources = _cut(out_w.select(F.col("src").alias("id")))
+    zeros = nodes.select(F.col("id").alias("key"), F.lit(0.0).alias("v"))
     ranks = _cut(nodes.select("id", F.lit(1.0 / n).alias("r")))
+    base = (1.0 - damping) / n
+    everything = Window.partitionBy()
     last = float("inf")
     while True:
         prev = ranks
         for _ in range(check_every):
-            passed_on = ranks.join(hint(sources), "id", "left_semi").agg(
-                F.coalesce(F.sum("r"), F.lit(0.0)).alias("m"))
-            inflow = (trans.join(hint(ranks), trans["src"] == ranks["id"])
-                      .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-            ranks = _cut(nodes.join(hint(inflow), nodes["id"] == inflow["dst"], "left").select(
-                "id", (F.lit((1.0 - damping) / n) + damping * (
-                    F.coalesce("c", F.lit(0.0)) + (1.0 - passed_on.scalar()) / n)).alias("r")))
-        change = (ranks.join(prev.withColumnRenamed("r", "r0"), "id")
-                  .select(F.max(F.abs(F.col("r") - F.col("r0")) / F.col("r"))).first()[0]) or 0.0
-        if change <= tol:
+            r = F.broadcast(ranks) if small else ranks
+            flow = (trans.join(r, trans["src"] == r["id"], "right")
+                    .select(F.col("dst").alias("key"),
+                            (F.col("r") * F.coalesce(F.col("p"), F.lit(1.0))).alias("v")))
+            inflow = flow.unionByName(zeros).groupBy("key").agg(F.sum("v").alias("c"))
+            lost = F.sum(F.when(F.col("key").isNull(), F.col("c"))).over(everything)
+            ranks = (inflow.select("key", "c", F.coalesce(lost, F.lit(0.0)).alias("lost"))
+                     .where(F.col("key").isNotNull())
+                     .select(F.col("key").alias("id"),
+                             (F.lit(base) + damping * (F.col("c") + F.col("lost") / n)).alias("r")))
+        ranks = _cut(ranks)
+        delta = (ranks.join(prev.withColumnRenamed("r", "r0"), "id")
+                 .select(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0])
+        if delta is None or delta < tol:
             return ranks
-        if change >= last:
-            raise ArithmeticError(f"PageRank does not converge: relative change {change:.3g}")
-        last = change
+        if delta >= last:
+            raise ArithmeticError(f"PageRank does not converge: change {delta:.3g}")
+        last = delta
 
 
 def zone_flow_pagerank(clean: DataFrame, zones: DataFrame) -> DataFrame:

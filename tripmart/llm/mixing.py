@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from tripmart.session import shared_dir
 
-_BINS = 1 << 15
+#: Stands for "many symbols" among the hashes of a text's words.
+_SYMBOLS = 0
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Domain names, their log prior odds, and for each domain the weight of every word bin."""
+    """Domain names, their log prior odds, the hashes of telling words and each domain's weights of them."""
 
     domains: tuple[str, ...]
     priors: tuple[float, ...]
+    words: tuple[int, ...]
     weights: tuple[tuple[float, ...], ...]
 
 
@@ -35,53 +37,53 @@ def _terms(text: Column) -> Column:
     return F.split(plain, r"[\x20\x09-\x0D]+")
 
 
-def _bins(text: Column) -> Column:
-    """Bins of a text's distinct words, and one more if a twentieth of its characters or more are symbols."""
+def _hashes(text: Column) -> Column:
+    """Hashes of a text's distinct words, and one more if a twentieth of its characters or more are symbols.
+
+    The full 64 bits are kept: in a small table of bins, the thousands of words of a long text would hit
+    the few telling ones by chance.
+    """
     symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
-    words = F.transform(_terms(text), lambda w: F.pmod(F.xxhash64(w), F.lit(_BINS)).cast("int"))
-    return F.array_distinct(F.when(20 * symbols >= F.length(text), F.array_append(words, F.lit(_BINS))).otherwise(words))
+    words = F.transform(_terms(text), lambda w: F.xxhash64(w))
+    return F.array_distinct(F.when(20 * symbols >= F.length(text), F.array_append(words, F.lit(_SYMBOLS).cast("long"))).otherwise(words))
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000, least_odds: float = 3.0, least_errors: float = 4.0) -> DomainModel:
+def fit_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = 20_000, least_odds: float = 5.0, least_errors: float = 4.0) -> DomainModel:
     """Fit the classifier on at most ``sample_rows`` rows of ``labelled`` (``doc_id``, ``domain``).
 
-    The sample takes the smallest hashes of the ids, so it doesn't depend on partitions. A word bin
+    The sample takes the smallest hashes of the ids, so it doesn't depend on partitions. A word
     weighs for a domain only if its log odds exceed those elsewhere by ``least_odds`` and by ``least_errors``
-    standard errors; else long texts would add up many faint hints. The model has a fixed size.
+    standard errors; else long texts would add up many faint hints. The sample's bound holds for the model too.
     """
     shared_dir(docs.sparkSession)
     sample = (labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").select("doc_id", "domain")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        "domain", _bins(F.col("text")).alias("bins")).checkpoint()
+        "domain", _hashes(F.col("text")).alias("words")).checkpoint()
     sizes = {r.domain: r["count"] for r in rows.groupBy("domain").count().collect()}
     domains, total = tuple(sorted(sizes)), sum(sizes.values())
-    held = rows.select("domain", F.explode("bins").alias("bin")).groupBy("bin").agg(
+    held = rows.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("all"), *[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)])
     weights = []
     for i, d in enumerate(domains):
         own, rest = F.col(f"n{i}") + 0.5, F.col("all") - F.col(f"n{i}") + 0.5
         odds = F.log(own / (sizes[d] + 1)) - F.log(rest / (total - sizes[d] + 1))
         weights.append(F.when(odds >= F.greatest(F.lit(least_odds), least_errors * F.sqrt(1 / own + 1 / rest)), odds).otherwise(0.0))
-    table = np.zeros((len(domains), _BINS + 1))
-    if domains:
-        for row in held.select("bin", F.array(*weights).alias("w")).where(F.exists("w", lambda x: x != 0)).collect():
-            table[:, row.bin] = np.round(row.w, 3)
+    telling = [] if not domains else sorted(
+        (row.word, row.w) for row in held.select("word", F.array(*weights).alias("w")).where(F.exists("w", lambda x: x != 0)).collect())
     return DomainModel(domains, tuple(float(np.log(sizes[d] / max(1, total - sizes[d]))) for d in domains),
-                       tuple(map(tuple, table.tolist())))
+                       tuple(word for word, _ in telling), tuple(tuple(w[i] for _, w in telling) for i in range(len(domains))))
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     """``doc_id``, ``tokens`` (words) and ``posteriors``, the probability of each of the model's domains."""
-    # The model's tables are constants of fixed-width entries, so that one is cut out in constant time.
-    telling = F.lit(bytearray(int(any(w)) for w in zip(*model.weights)))
+    telling = F.lit(list(model.words)).cast("array<bigint>")
     found = docs.select("doc_id", F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-                        .cast("long").alias("tokens"), F.filter(_bins(F.col("text")), lambda b: F.substring(
-                            telling, b + 1, 1) == F.lit(bytearray([1]))).alias("bins"))
+                        .cast("long").alias("tokens"), F.array_intersect(_hashes(F.col("text")), telling).alias("words"))
 
     def score(prior: float, own: tuple[float, ...]) -> Column:
-        table = F.lit(bytearray("".join(f"{w:+07.3f}" for w in own).encode()))
-        return F.aggregate("bins", F.lit(prior), lambda a, b: a + F.substring(table, 7 * b + 1, 7).cast("string").cast("double"))
+        table = F.lit(list(own)).cast("array<double>")
+        return F.aggregate("words", F.lit(prior), lambda a, w: a + F.get(table, (F.array_position(telling, w) - 1).cast("int")))
 
     scores = found.select("doc_id", "tokens", F.array(*map(score, model.priors, model.weights)).cast("array<double>").alias("s"))
     shares = scores.withColumn("e", F.transform("s", lambda x: F.exp(x - F.array_max("s"))))
@@ -89,7 +91,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         "e", F.lit(0.0), lambda a, b: a + b)).alias("posteriors"))
 
 
-def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6, least_gain: float = 1e-3) -> DataFrame:
+def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6, least_gain: float = 1e-2) -> DataFrame:
     """Add ``rate``, how often to use each document so that domains hold the ``shares`` of all tokens.
 
     ``members`` has ``tokens`` and ``posteriors``. The domain with the largest
@@ -107,17 +109,21 @@ def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-
     share = np.array(shares, dtype=float) / sum(shares)
     main = int(share.argmax())
     wanted = np.minimum(have, share * have[main] / share[main])
-    inverse, rate, now, last = np.linalg.pinv(gram), F.lit(1.0), have, np.inf
+    metric, moving, rate, now, last = np.linalg.pinv(gram), gram, F.lit(1.0), have, np.inf
     while True:
         off = now - wanted
-        loss = float(off @ inverse @ off)
+        loss = float(off @ metric @ off)
         if np.abs(off).max(initial=0.0) <= tolerance * max(wanted.sum(), 1.0) or loss > last * (1 - least_gain):
             return members.withColumn("rate", rate)
         last = loss
-        step = inverse @ off
+        # Scaled by the documents that can still move, a step meets the targets unless further rates reach 0.
+        step = np.linalg.pinv(moving) @ off
         rate = F.greatest(F.lit(0.0), rate - sum((float(s) * a for s, a in zip(step[1:], p[1:])), float(step[0]) * p[0]))
         tokens = members.select("tokens", *[a.alias(f"p{i}") for i, a in enumerate(p)], rate.alias("rate"))
-        now = np.array(tokens.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(f"p{i}")) for i in range(k)]).first())
+        part = [F.col("tokens") * F.col(f"p{i}") for i in range(k)]
+        sums = tokens.agg(*[F.sum(a * F.col("rate")) for a in part],
+                          *[F.sum(F.when(F.col("rate") > 0, a * F.col(f"p{j}")).otherwise(0.0)) for a in part for j in range(k)]).first()
+        now, moving = np.array(sums[:k]), np.array(sums[k:]).reshape(k, k)
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

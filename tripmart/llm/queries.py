@@ -18,8 +18,9 @@ from tripmart.llm.token_counts import TokenTotals, count_tokens, inserted
 from tripmart.llm.warc import archived_pages
 from tripmart.session import new_run_dir
 
-#: Shares of tokens that a training mix should hold of clean, poor and toxic text.
-TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
+#: Shares of expected tokens that a training mix should hold of clean, poor and toxic text. Documents without
+#: any telling word keep some chance of being poor or toxic, so much smaller shares would cost clean documents.
+TARGETS = {"clean": 0.90, "poor": 0.06, "toxic": 0.04}
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -8,7 +8,7 @@ folder) every few iterations so plans stay small and lost executors recompute li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dims import DEFAULT_BROADCAST_ROWS
@@ -27,53 +27,47 @@ def flow_edges(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("w"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             check_every: int = 10) -> DataFrame:
-    """Weighted PageRank with dangling mass spread uniformly; scores sum to 1.
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, error: float = 1e-8,
+             steps: int = 8) -> DataFrame:
+    """Weighted PageRank with dangling mass spread uniformly, as (``id``, ``r``); scores sum to 1.
 
-    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``w``. Iterates
-    r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + dangling/N) until the L1 change over a
-    block of iterations falls below ``tol``; the L1 distance to the fixed point is then at most
-    d / (1 - d) times that change (about 6e-11 for the defaults).
+    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``w`` between those ids. Mass that dangling
+    nodes spread uniformly only adds the same amount to every node, so the scores are those of
+    x(b) = 1 + d * sum_a x(a) w(a,b)/W(a), divided by their sum. As no x is below 1, a bound on the
+    absolute error of x bounds the relative error of each score.
 
-    Each iteration reads the previous ranks exactly once: a left join of ranks to the
-    transition rows sends a dangling node's whole rank to a NULL key, so one aggregation yields
-    both the per-node inflow and the dangling mass. The dangling total is spread with a window
-    over the per-node result (one row per node, bounded by the zone lookup).
+    ``steps`` iterations, each one join and one aggregation, form one job. They shrink the L1 distance
+    to the solution by damping^steps at least, so the change over a job bounds what is left; jobs go
+    on until every score is within ``error`` of its value, relatively.
     """
-    nodes = _cut(nodes.select("id").distinct())
+    nodes = _cut(nodes.where("id IS NOT NULL").select("id").distinct())
     n = nodes.count()
     # The rank vector has one row per node; broadcast it only when the node count is bounded.
     small = n <= DEFAULT_BROADCAST_ROWS
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     trans = _cut(edges.join(out_w, "src")
-                 .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    zeros = nodes.select(F.col("id").alias("key"), F.lit(0.0).alias("v"))
-    ranks = _cut(nodes.select("id", F.lit(1.0 / n).alias("r")))
-    base = (1.0 - damping) / n
-    everything = Window.partitionBy()
-    last = float("inf")
+                 .select("src", "dst", (damping * F.col("w") / F.col("out_weight")).alias("p")))
+    ones = nodes.select("id", F.lit(1.0).alias("v"))
+    linked = trans.select(F.col("src").alias("id"), F.lit(damping).alias("passed")).distinct()
+    start = nodes.join(linked, "id", "left").select("id", F.coalesce("passed", F.lit(0.0)).alias("passed"))
+    x, scale = ones.select("id", F.col("v").alias("x")), 1.0 / (1.0 - damping)
+    left = damping ** steps / (1.0 - damping ** steps)
     while True:
-        prev = ranks
-        for _ in range(check_every):
-            r = F.broadcast(ranks) if small else ranks
-            flow = (trans.join(r, trans["src"] == r["id"], "right")
-                    .select(F.col("dst").alias("key"),
-                            (F.col("r") * F.coalesce(F.col("p"), F.lit(1.0))).alias("v")))
-            inflow = flow.unionByName(zeros).groupBy("key").agg(F.sum("v").alias("c"))
-            lost = F.sum(F.when(F.col("key").isNull(), F.col("c"))).over(everything)
-            ranks = (inflow.select("key", "c", F.coalesce(lost, F.lit(0.0)).alias("lost"))
-                     .where(F.col("key").isNotNull())
-                     .select(F.col("key").alias("id"),
-                             (F.lit(base) + damping * (F.col("c") + F.col("lost") / n)).alias("r")))
-        ranks = _cut(ranks)
-        delta = (ranks.join(prev.withColumnRenamed("r", "r0"), "id")
-                 .select(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0])
-        if delta is None or delta < tol:
-            return ranks
-        if delta >= last:
-            raise ArithmeticError(f"PageRank does not converge: change {delta:.3g}")
-        last = delta
+        first = x.select("id", (F.col("x") * scale).alias("x"))
+        now = first
+        for _ in range(steps):
+            sent = trans.join(F.broadcast(now) if small else now, F.col("src") == F.col("id"))
+            now = (sent.select(F.col("dst").alias("id"), (F.col("p") * F.col("x")).alias("v"))
+                   .unionByName(ones).groupBy("id").agg(F.sum("v").alias("x")))
+        x = _cut(now)
+        change, total, passed = (
+            x.join(first.withColumnRenamed("x", "x0"), "id").join(start, "id")
+            .select(F.sum(F.abs(F.col("x") - F.col("x0"))), F.sum("x"), F.sum(F.col("x") * F.col("passed")))).first()
+        # Sums of doubles carry rounding errors in proportion to the total, which no iteration removes.
+        if not n or left * change <= max(error, 1e-15 * total):
+            return x.select("id", (F.col("x") / F.lit(total)).alias("r"))
+        # The solution's sum is n plus what linked nodes pass on; scaling to that saves iterations.
+        scale = n / (total - passed)
 
 
 def zone_flow_pagerank(clean: DataFrame, zones: DataFrame) -> DataFrame:

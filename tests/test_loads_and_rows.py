@@ -48,3 +48,33 @@ def test_quarantine_json_matches_raw_rows(spark, sf_odd):
     expected = duck(with_layers(f"SELECT error_type, {cols} FROM classified WHERE error_type IS NOT NULL"),
                     sf_odd)
     assert_same(parsed, expected)
+
+
+def test_trip_csv_with_missing_value_tokens(spark, tmp_path):
+    """Tokens among numbers, times and text of a made-up trip file load as NULL."""
+    from tripmart.schemas import MISSING_TOKENS, RAW_TRIP_COLUMNS
+    from tripmart.sources.trips import load_trips
+
+    lines = [",".join(RAW_TRIP_COLUMNS)] + [",".join([token] * len(RAW_TRIP_COLUMNS)) for token in MISSING_TOKENS if token]
+    (tmp_path / "trips.csv").write_text("\n".join(lines) + "\n")
+    got = load_trips(spark, str(tmp_path / "trips.csv"), "csv").collect()
+    assert len(got) == len(lines) - 1 and all(v is None for r in got for v in r)
+
+
+def test_broadcast_bound_is_checked_again_when_a_file_grows(spark, tmp_path):
+    from tripmart.functions.dims import bounded_broadcast
+
+    path = str(tmp_path / "lookup")
+    for n, hinted in ((3, True), (1000, False)):
+        spark.range(n).coalesce(1).write.mode("overwrite").parquet(path)
+        plan = bounded_broadcast(spark.read.parquet(path), max_rows=10)._jdf.queryExecution().logical().toString()
+        assert ("ResolvedHint" in plan or "UnresolvedHint" in plan) == hinted
+
+
+def test_unusual_days_with_billions_of_trips(spark):
+    """Made-up counts whose squares exceed a long."""
+    from tripmart.operators.questions import anomalous_days
+
+    days = spark.range(30).selectExpr("date_add(DATE '2026-01-01', CAST(id AS INT)) AS pickup_date",
+                                      "IF(id = 7, 9000000000, 4000000000 + id) AS total_trip")
+    assert [r["total_trip"] for r in anomalous_days(days).collect()] == [9_000_000_000]

@@ -162,3 +162,72 @@ def test_csv_trip_file_loads_like_parquet(spark, sf_small, tmp_path):
                 rows(trip_source.load_trips(spark, parquet)))
     with pytest.raises(ValueError, match="unsupported"):
         trip_source.load_trips(spark, parquet, "json")
+
+
+def test_increment_survives_a_failure_after_each_write(spark, sf_small):
+    """A load that stops after any of its writes and is repeated gives what one full refresh gives."""
+    trips = spark.read.parquet(os.path.join(sf_small, "taxi_trips.parquet"))
+    zones = os.path.join(sf_small, "taxi_zones.parquet")
+    early = F.coalesce(F.dayofmonth("tpep_pickup_datetime") < 16, F.lit(True))
+    wh = fresh(spark)
+    refresh.refresh_medallion(wh, trips.where(early), zones)
+    original = wh.mark_batch
+    for failing in (refresh.BRONZE_TRIPS, refresh.SILVER_ISSUES, refresh.SILVER_TRIPS, GOLD_DAILY_MART):
+        def stop(name, batch_id, failing=failing):
+            if name == failing:
+                raise OSError("made up for the test")
+            original(name, batch_id)
+
+        wh.mark_batch = stop
+        with pytest.raises(OSError):
+            refresh.load_increment(wh, trips.where(~early), "late days")
+    wh.mark_batch = original
+    got = rows(refresh.load_increment(wh, trips.where(~early), "late days"))
+    assert got == rows(refresh.load_increment(wh, trips.where(~early), "late days"))
+    assert got == rows(layer_jobs.TripInputs(spark, sf_small).daily)
+    split = wh.table(refresh.SILVER_TRIPS).count() + wh.table(refresh.SILVER_ISSUES).count()
+    assert wh.table(refresh.BRONZE_TRIPS).count() == trips.count() == split
+
+
+def test_gate_is_audited_and_a_broken_audit_store_is_survived(spark, sf_small):
+    trips = spark.read.parquet(os.path.join(sf_small, "taxi_trips.parquet"))
+    zones = os.path.join(sf_small, "taxi_zones.parquet")
+    wh = fresh(spark)
+    with pytest.raises(refresh.EmptyInputError):
+        refresh.refresh_medallion(wh, trips.limit(0), zones)
+    last = wh.table("audit.load_audit").orderBy(F.desc("audit_id")).first()
+    assert (last["status"], last["rows_processed"]) == ("FAILED", 0)
+
+    def broken(*_):
+        raise OSError("made up for the test")
+
+    wh.log_audit = broken
+    assert refresh.load_bronze_trips(wh, trips) == trips.count()
+    with pytest.raises(MissingColumnsError):
+        refresh.load_bronze_trips(wh, trips.drop("fare_amount"))
+
+
+def test_published_views_equal_the_operators(spark, sf_small):
+    wh = fresh(spark)
+    refresh.refresh_medallion(wh, os.path.join(sf_small, "taxi_trips.parquet"), os.path.join(sf_small, "taxi_zones.parquet"))
+    src = layer_jobs.TripInputs(spark, sf_small)
+
+    def rounded(df):
+        return sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in df.collect())
+
+    assert rounded(wh.table("gold.vw_zone_performance")) == rounded(src.zone_performance)
+    assert rounded(wh.table("gold.vw_trip_enriched")) == rounded(src.enriched)
+
+
+def test_repeated_keys_are_counted_across_ranges(spark):
+    keys = spark.range(0, 100_000, 1, 4).union(spark.range(40_000, 40_003))
+    assert constraints.primary_key(keys, "t", "id").first()["violations"] == 6
+    assert constraints.primary_key(spark.range(100_000), "t", "id").first()["violations"] == 0
+
+
+def test_reconciliation_fails_when_rows_are_doubled(spark, sf_small, monkeypatch):
+    inputs = layer_jobs.TripInputs
+    doubled = inputs(spark, sf_small).issues
+    monkeypatch.setattr(inputs, "issues", doubled.union(doubled))
+    passed = {r["check_name"]: r["passed"] for r in layer_jobs.reconcile_counts(spark, sf_small).collect()}
+    assert not passed.pop("raw_vs_clean_plus_rejected") and all(passed.values())

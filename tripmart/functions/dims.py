@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 # A zone-style lookup above this many rows is joined with a shuffle instead of a broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Outcome of the size check per (application, analysed plan): the same plan over the same
-# files is checked once per application. Table versions are written to new folders, so a
-# changed table is a different plan.
-_checked: dict[tuple[str, int, int], bool] = {}
+# Outcome of the size check per (application, analysed plan, size of its files): the same plan
+# over unchanged files is checked once per application, and again when the files were replaced.
+_checked: dict[tuple[str, int, str, int], bool] = {}
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -23,7 +22,8 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     if dim.isStreaming:
         return dim
-    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
+    size = str(dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), size, max_rows)
     small = _checked.get(key)
     if small is None:
         small = dim.limit(max_rows + 1).count() <= max_rows

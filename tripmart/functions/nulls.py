@@ -19,6 +19,13 @@ def token_to_null_sql(c: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
     return f"CASE WHEN {c} IN ({', '.join(literal(t) for t in tokens)}) THEN NULL ELSE {c} END"
 
 
+def tokens_to_nulls(df: DataFrame) -> DataFrame:
+    """Turn missing-value tokens into NULL in every text column, keeping column order and names."""
+    return df.selectExpr(*[
+        f"{token_to_null_sql(ident(f.name))} AS {ident(f.name)}" if isinstance(f.dataType, T.StringType) else ident(f.name)
+        for f in df.schema.fields])
+
+
 def nans_to_nulls(df: DataFrame) -> DataFrame:
     """Turn NaN into NULL in every floating-point column, keeping column order and names."""
     exprs = []

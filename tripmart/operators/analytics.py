@@ -319,7 +319,7 @@ def zone_anomalous_days(daily_zone: DataFrame, deviations: int = 2) -> DataFrame
     stats = daily_zone.select(
         "pickup_location_id", "pickup_date", "total_trip",
         F.avg(t).over(w).alias("zone_mean"), F.count(F.lit(1)).over(w).alias("_n"),
-        F.sum(t).over(w).alias("_s"), F.sum(t * t).over(w).alias("_q"))
+        F.sum(t).over(w).alias("_s"), F.sum(t.cast("decimal(19,0)") * t).over(w).alias("_q"))
     outside = outside_k_sigma(t, F.col("_n"), F.col("_s"), F.col("_q"), deviations)
     return stats.where(outside).select("pickup_location_id", "pickup_date", "total_trip", "zone_mean")
 

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.functions.dims import bounded_broadcast
 from tripmart.schemas import (
@@ -25,8 +26,25 @@ class ConstraintViolation(RuntimeError):
 
 
 def primary_key(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Rows whose key is NULL or shared with another row."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    """Rows whose key is NULL or shared with another row.
+
+    Integer keys are first compared per range of 32,768 values: as many rows as distinct keys means
+    no violation. This sends one short bitmap per range through the shuffle instead of every key;
+    only the ranges that disagree, if any, are counted key by key.
+    """
+    suspects = df
+    if isinstance(df.schema[key].dataType, T.IntegralType):
+        value = F.col(key).cast("long")
+        ranges = df.groupBy(F.bitmap_bucket_number(value).alias("_range")).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value))).alias("_keys"))
+        unequal = ranges.where("_range IS NULL OR _rows != _keys").select("_range")
+        if unequal.isEmpty():
+            return df.sparkSession.range(1).select(
+                F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
+                F.lit("primary_key").alias("rule"), F.lit(0).cast("long").alias("violations"))
+        suspects = df.join(unequal, F.bitmap_bucket_number(value).eqNullSafe(F.col("_range")), "left_semi")
+    per_key = suspects.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     bad = F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)
     return per_key.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
@@ -50,11 +68,11 @@ def foreign_keys(df: DataFrame, table: str, columns: list[str], parent: DataFram
 
 def row_rules(df: DataFrame, table: str, rules: list[tuple[str, str, object]]) -> DataFrame:
     """Single-pass counts of row-level rules: (column, rule name, condition that violates)."""
-    row = df.agg(*[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(rules)])
-    parts = [row.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                        F.lit(rule).alias("rule"), F.col(f"v{i}").cast("long").alias("violations"))
-             for i, (col, rule, _) in enumerate(rules)]
-    return reduce(DataFrame.unionByName, parts)
+    counted = df.agg(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
+                 F.count_if(cond).alias("violations"))
+        for col, rule, cond in rules]).alias("found"))
+    return counted.select(F.inline("found"))
 
 
 def constraint_violations(zones: DataFrame, clean: DataFrame, issues: DataFrame,

@@ -63,7 +63,7 @@ def anomalous_days(daily: DataFrame, deviations: int = 2) -> DataFrame:
     stats = daily.select("pickup_date", "total_trip",
                          F.count(F.lit(1)).over(every_date).alias("_n"),
                          F.sum(t).over(every_date).alias("_s"),
-                         F.sum(t * t).over(every_date).alias("_q"))
+                         F.sum(t.cast("decimal(19,0)") * t).over(every_date).alias("_q"))
     n, total, squares = F.col("_n"), F.col("_s"), F.col("_q")
     mean = F.round(total.cast("decimal(38,0)") / n, 0).cast("double")
     return (stats.where(outside_k_sigma(t, n, total, squares, deviations))

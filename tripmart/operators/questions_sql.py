@@ -25,25 +25,27 @@ SELECT error_type, count(*) AS issue_count FROM classified WHERE error_type IS N
 GROUP BY error_type ORDER BY issue_count DESC, error_type""")
 
 ANOMALOUS_DAYS_SQL = with_layers("""
-SELECT d.pickup_date, d.total_trip, round(s.m, 0) AS average_trip
-FROM daily d, (SELECT avg(total_trip) AS m, stddev_samp(total_trip) AS sd FROM daily) s
-WHERE d.total_trip > s.m + 2 * s.sd OR d.total_trip < s.m - 2 * s.sd""")
+SELECT pickup_date, total_trip, round(avg(total_trip) OVER (), 0) AS average_trip FROM daily
+QUALIFY abs(total_trip - avg(total_trip) OVER ()) > 2 * stddev_samp(total_trip) OVER ()""")
 
 TOP_REVENUE_ZONES_SQL = with_layers("""
 SELECT zone, total_revenue FROM zone_perf ORDER BY total_revenue DESC, location_id LIMIT 10""")
 
+# Tips are summed in millionths and rounded half away from zero to cents in whole numbers.
 BUSY_LOW_TIP_ZONES_SQL = with_layers("""
-SELECT z.zone, z.total_pickup_trip,
-       CAST(COALESCE(CAST(((2 * abs(CAST(t.s * 1000000 AS HUGEINT)) + t.n * 10000)
-                           // (2 * t.n * 10000)) * sign(t.s) AS DECIMAL(38,0)) * 0.01, 0)
-            AS DOUBLE) AS average_tip
-FROM zone_perf z
-LEFT JOIN (SELECT pickup_location_id AS id, count(*) AS n,
-                  sum(CAST(tip_amount AS DECIMAL(18,6))) AS s FROM clean GROUP BY 1) t
-  ON z.location_id = t.id,
-     (SELECT avg(total_pickup_trip) AS mp, avg(average_tip) AS mt FROM zone_perf) c
-WHERE z.total_pickup_trip > c.mp AND z.average_tip < c.mt
-ORDER BY z.total_pickup_trip DESC, z.location_id""")
+, compared AS (
+  SELECT *, total_pickup_trip > avg(total_pickup_trip) OVER () AND average_tip < avg(average_tip) OVER () AS chosen
+  FROM zone_perf
+), tips AS (
+  SELECT pickup_location_id AS location_id, CAST(sum(CAST(tip_amount AS DECIMAL(18,6))) * 1000000 AS HUGEINT) AS micros,
+         10000 * count(*) AS per_cent
+  FROM clean GROUP BY ALL
+)
+SELECT zone, total_pickup_trip,
+       CAST(CAST(sign(micros) * ((2 * abs(micros) + per_cent) // (2 * per_cent)) AS DECIMAL(38,0)) * 0.01 AS DOUBLE)
+         AS average_tip
+FROM compared JOIN tips USING (location_id) WHERE chosen
+ORDER BY total_pickup_trip DESC, location_id""")
 
 RUNNING_REVENUE_SQL = with_layers("""
 SELECT pickup_date, total_revenue,

@@ -97,11 +97,8 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layer reconciliation checks: left and right values and whether they agree."""
     src = TripInputs(spark, data_dir)
     clean_n = src.clean.select(F.count(F.lit(1))).scalar()
-    counts = src.classified.agg(F.count(F.lit(1)).alias("raw"),
-                                F.count_if(F.col("error_type").isNull()).alias("ok"),
-                                F.count_if(F.col("error_type").isNotNull()).alias("bad"))
-    raw_n = counts.select("raw").scalar()
-    split_n = counts.select(F.col("ok") + F.col("bad")).scalar()
+    raw_n = src.raw_trips.select(F.count(F.lit(1))).scalar()
+    split_n = clean_n + src.issues.select(F.count(F.lit(1))).scalar()
     zp = src.zone_performance
     last_running = (questions.running_revenue(src.daily).orderBy(F.desc("pickup_date")).limit(1)
                     .select("running_total_revenue").scalar())

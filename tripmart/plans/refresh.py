@@ -8,9 +8,9 @@ checks) succeeded, so a failure leaves the previous tables readable. A failed st
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,9 @@ from tripmart.sources import trips as trip_source
 from tripmart.sources import zones as zone_source
 
 
+logger = logging.getLogger(__name__)
+
+
 class EmptyInputError(RuntimeError):
     """A bronze table is empty, so the refresh stops before silver."""
 
@@ -42,20 +45,21 @@ SELECT t.pickup_datetime, t.dropoff_datetime, t.pickup_date, t.pickup_hour, t.pi
 FROM {SILVER_TRIPS} t
 LEFT JOIN {SILVER_ZONES} pu ON t.pickup_location_id = pu.location_id
 LEFT JOIN {SILVER_ZONES} dz ON t.dropoff_location_id = dz.location_id""",
+    # Every trip counts at both of its ends; one aggregation over the ends serves all measures.
     GOLD_ZONE_PERFORMANCE: f"""
-SELECT z.location_id, z.borough, z.zone,
-       COALESCE(p.total_pickup_trip, 0) AS total_pickup_trip,
-       COALESCE(d.total_dropoff_trip, 0) AS total_dropoff_trip,
-       COALESCE(p.total_revenue, 0D) AS total_revenue,
-       COALESCE(p.average_fare, 0D) AS average_fare,
-       COALESCE(p.average_tip, 0D) AS average_tip
-FROM {SILVER_ZONES} z
-LEFT JOIN (SELECT pickup_location_id AS location_id, count(*) AS total_pickup_trip,
-                  sum(total_amount) AS total_revenue, avg(fare_amount) AS average_fare,
-                  avg(tip_amount) AS average_tip
-           FROM {SILVER_TRIPS} GROUP BY pickup_location_id) p ON z.location_id = p.location_id
-LEFT JOIN (SELECT dropoff_location_id AS location_id, count(*) AS total_dropoff_trip
-           FROM {SILVER_TRIPS} GROUP BY dropoff_location_id) d ON z.location_id = d.location_id""",
+WITH trip_ends AS (
+  SELECT stack(2, pickup_location_id, true, total_amount, fare_amount, tip_amount,
+                  dropoff_location_id, false, NULL, NULL, NULL)
+         AS (location_id, is_start, revenue, fare, tip)
+  FROM {SILVER_TRIPS}),
+measures AS (
+  SELECT location_id, count_if(is_start) AS starts, count_if(NOT is_start) AS stops,
+         sum(revenue) AS revenue, avg(fare) AS fare, avg(tip) AS tip
+  FROM trip_ends GROUP BY location_id)
+SELECT location_id, borough, zone, ifnull(starts, 0L) AS total_pickup_trip,
+       ifnull(stops, 0L) AS total_dropoff_trip, ifnull(revenue, 0D) AS total_revenue,
+       ifnull(fare, 0D) AS average_fare, ifnull(tip, 0D) AS average_tip
+FROM {SILVER_ZONES} LEFT JOIN measures USING (location_id)""",
     GOLD_DAILY_VIEW: f"SELECT * FROM {GOLD_DAILY_MART} ORDER BY pickup_date",
 }
 
@@ -72,12 +76,20 @@ def _audited(wh: Warehouse, log: RunLog, target: str, step):
     try:
         rows = step()
     except Exception:
-        log.audit_ids.append(wh.log_audit(target, FAILED, 0))
+        _note(wh, log, target, FAILED, 0)
         raise
-    log.audit_ids.append(wh.log_audit(target, SUCCESS, rows))
+    _note(wh, log, target, SUCCESS, rows)
     return rows
 
 
+def _note(wh: Warehouse, log: RunLog, target: str, status: str, rows: int) -> None:
+    """Append an audit row; a load neither fails nor hides its own error because the audit store is down."""
+    try:
+        log.audit_ids.append(wh.log_audit(target, status, rows))
+    except Exception:
+        logger.exception("could not record %s of %s (%d rows)", status, target, rows)
+
+
 def load_bronze_trips(wh: Warehouse, trips: DataFrame | str, log: RunLog | None = None,
                       file_format: str = "parquet") -> int:
     """Check the trip file's columns by exact name, then replace the bronze trip table."""
@@ -108,10 +120,15 @@ def load_bronze_zones(wh: Warehouse, zones: DataFrame | str, log: RunLog | None
     return _audited(wh, log, BRONZE_ZONES, step)
 
 
-def require_non_empty(wh: Warehouse, names: tuple[str, ...] = (BRONZE_TRIPS, BRONZE_ZONES)) -> None:
-    """Stop before silver when a bronze table has no rows (reads at most one row each)."""
+def require_non_empty(wh: Warehouse, log: RunLog | None = None,
+                      names: tuple[str, ...] = (BRONZE_TRIPS, BRONZE_ZONES)) -> None:
+    """Stop before silver when a bronze table has no rows (reads at most one row each).
+
+    The stop is audited as a failed load of the clean trips, which then doesn't take place.
+    """
     empty = [n for n in names if wh.table(n).isEmpty()]
     if empty:
+        _note(wh, log or RunLog(), SILVER_TRIPS, FAILED, 0)
         raise EmptyInputError(f"empty bronze table(s): {', '.join(empty)}")
 
 
@@ -181,7 +198,7 @@ def refresh_medallion(wh: Warehouse, trips: DataFrame | str, zones: DataFrame |
     log = RunLog()
     load_bronze_trips(wh, trips, log)
     load_bronze_zones(wh, zones, log)
-    require_non_empty(wh)
+    require_non_empty(wh, log)
     silver_transform(wh, log)
     gold_mart_build(wh, log)
     return run_audit(wh, log)
@@ -210,57 +227,39 @@ def publish_layers(wh: Warehouse) -> DataFrame:
 
 
 def load_increment(wh: Warehouse, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Append one batch of raw trips and upsert the touched dates of the daily mart.
+    """Add one batch of raw trips to all layers and upsert the touched dates of the daily mart.
 
-    Valid rows are appended to the clean trips (ids continue after the current maximum),
-    rejects to the quarantine; each mart date that occurs among the batch's valid trips is
-    recomputed from all clean trips of that date, other dates stay as they were. A batch id
-    that was already loaded is skipped, so a repeated batch is never counted twice.
+    The batch's rows go to the bronze trips, its valid rows to the clean trips (ids continue after
+    the current maximum) and its rejects to the quarantine; each mart date among its valid trips is
+    recomputed from all clean trips of that date, other dates stay as they were. Each table takes a
+    batch id once, so a load that failed at any point can be repeated with the same batch and adds
+    only what is missing, and a batch that was loaded before changes nothing.
     """
-    spark = wh.spark
-    done = _loaded_batches(wh)
-    if batch_id in done:
-        return wh.table(GOLD_DAILY_MART)
     log = RunLog()
-    zones_raw = wh.table(BRONZE_ZONES)
+    if wh.has_batch(GOLD_DAILY_MART, batch_id):
+        return wh.table(GOLD_DAILY_MART)
     first_id = wh.table(SILVER_TRIPS).select(F.max("trip_id")).first()[0] or 0
     first_issue = wh.table(SILVER_ISSUES).select(F.max("issue_id")).first()[0] or 0
 
+    trips = trip_source.conform_trips(batch)
+    classified = silver.classify_issues(trips, wh.table(BRONZE_ZONES))
+    clean = silver.clean_trips(classified)
+
     def step() -> int:
-        classified = silver.classify_issues(trip_source.conform_trips(batch), zones_raw)
-        clean_b = silver.clean_trips(classified).withColumn("trip_id", F.col("trip_id") + first_id)
-        issues_b = (silver.quarantine_rows(classified, F.lit(dt.datetime.now()))
-                    .withColumn("issue_id", F.col("issue_id") + first_issue))
-        appended = wh.append_table(SILVER_TRIPS, clean_b)
-        wh.append_table(SILVER_ISSUES, issues_b)
-        return appended
+        wh.add_batch(BRONZE_TRIPS, trips, batch_id)
+        wh.add_batch(SILVER_ISSUES, silver.quarantine_rows(classified, F.lit(dt.datetime.now()))
+                     .withColumn("issue_id", F.col("issue_id") + first_issue), batch_id)
+        return wh.add_batch(SILVER_TRIPS, clean.withColumn("trip_id", F.col("trip_id") + first_id), batch_id)
 
     _audited(wh, log, SILVER_TRIPS, step)
 
     def upsert() -> int:
-        clean_all = wh.table(SILVER_TRIPS)
-        # Dates touched by this batch: those of the rows appended above (ids past first_id).
-        touched = bounded_broadcast(
-            clean_all.where(F.col("trip_id") > first_id).select("pickup_date").distinct())
+        touched = bounded_broadcast(clean.select("pickup_date").distinct())
         recomputed = gold.round_daily(
-            gold.daily_sums(clean_all.join(touched, "pickup_date", "left_semi")))
+            gold.daily_sums(wh.table(SILVER_TRIPS).join(touched, "pickup_date", "left_semi")))
         kept = wh.table(GOLD_DAILY_MART).join(touched, "pickup_date", "left_anti")
         return wh.replace_table(GOLD_DAILY_MART, kept.unionByName(recomputed).orderBy("pickup_date"))
 
     _audited(wh, log, GOLD_DAILY_MART, upsert)
-    _mark_loaded(wh, batch_id)
-    spark.catalog.refreshTable(GOLD_DAILY_MART)
+    wh.mark_batch(GOLD_DAILY_MART, batch_id)
     return wh.table(GOLD_DAILY_MART)
-
-
-def _loaded_batches(wh: Warehouse) -> set[str]:
-    path = f"{wh.root}/_batches"
-    try:
-        return {r[0] for r in wh.spark.read.parquet(path).select("batch_id").collect()}
-    except AnalysisException:  # nothing loaded yet under this root
-        return set()
-
-
-def _mark_loaded(wh: Warehouse, batch_id: str) -> None:
-    (wh.spark.createDataFrame([(batch_id, dt.datetime.now())], "batch_id string, loaded_at timestamp_ntz")
-     .coalesce(1).write.mode("append").parquet(f"{wh.root}/_batches"))

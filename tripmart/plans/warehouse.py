@@ -13,6 +13,7 @@ import os
 import time
 import uuid
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,8 @@ from tripmart.schemas import AUDIT_SCHEMA, AUDIT_TABLE, NAMESPACES
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+_BATCH_SCHEMA = "relation string, batch_id string"
+
 
 class Warehouse:
     """Catalog tables under one root folder (on shared storage in a cluster)."""
@@ -51,7 +54,8 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {name} USING parquet "
+                           f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
 
     def _version_dir(self, name: str) -> str:
         ns, table = name.split(".")
@@ -97,13 +101,46 @@ class Warehouse:
         self.publish_version(name, location)
         return rows
 
-    def append_table(self, name: str, df: DataFrame) -> int:
-        """Append ``df`` to the current version of ``name`` (one atomic job commit)."""
-        location = self.location(name)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(location)
+    def has_batch(self, name: str, batch_id: str) -> bool:
+        """Whether the batch was added to ``name`` (or marked as done for it) completely."""
+        try:
+            done = self.spark.read.schema(_BATCH_SCHEMA).parquet(f"{self.root}/_batches")
+        except AnalysisException:  # no batch has been added under this root yet
+            return False
+        return not done.where((F.col("relation") == name) & (F.col("batch_id") == batch_id)).isEmpty()
+
+    def mark_batch(self, name: str, batch_id: str) -> None:
+        (self.spark.createDataFrame([(name, batch_id)], _BATCH_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_batches"))
+
+    def _batch_rows(self, name: str, folder: str) -> int:
+        try:
+            return self.spark.read.schema(self.table(name).schema).parquet(folder).count()
+        except AnalysisException:  # the folder doesn't exist
+            return 0
+
+    def add_batch(self, name: str, df: DataFrame, batch_id: str) -> int:
+        """Add ``df`` to the current version of ``name``, once for each ``batch_id``; returns its rows.
+
+        The batch has a folder of its own. A write that failed leaves no visible rows there, so rows
+        found there come from a write that was finished but not marked, and aren't written again. If
+        the writer died while files were being moved into place, their number differs from that of
+        ``df``; this raises, as nothing is deleted here.
+        """
+        folder = f"{self.location(name)}/batch-{quote(batch_id, safe='')}"
+        rows = self._batch_rows(name, folder)
+        if self.has_batch(name, batch_id):
+            return rows
+        if rows:
+            if rows != df.count():
+                raise RuntimeError(f"{folder} holds part of a batch; remove it and load the batch again")
+        else:
+            obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(folder)
+            rows = int(obs.get["rows"])
+        self.mark_batch(name, batch_id)
         self.spark.catalog.refreshTable(name)
-        return int(obs.get["rows"])
+        return rows
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(

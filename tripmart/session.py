@@ -12,13 +12,16 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (shared storage on a cluster).
 
-    When the setting is absent, as in a bare local session, a fresh local folder is created
-    and set as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    When the setting is absent in a local session, a fresh local folder is created and set as
+    the checkpoint folder, so ``DataFrame.checkpoint`` works too. On a cluster the executors
+    don't share such a folder, so there the setting is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="tripmart-")
         spark.sparkContext.setCheckpointDir(d)
     elif spark.sparkContext.getCheckpointDir() is None:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions.nulls import nans_to_nulls
+from tripmart.functions.nulls import nans_to_nulls, tokens_to_nulls
 from tripmart.schemas import RAW_TRIP_FIELDS
 from tripmart.sources.conform import conform
 
@@ -32,5 +32,9 @@ def conform_trips(raw: DataFrame, source: str = "trip file") -> DataFrame:
 
 
 def load_trips(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read and conform a raw trip file (the bronze trip table's rows)."""
-    return conform_trips(read_raw(spark, path, file_format), os.path.basename(path.rstrip("/")))
+    """Read and conform a raw trip file (the bronze trip table's rows).
+
+    Missing-value tokens of a CSV file become NULL before the casts, so ``NA`` among numbers loads.
+    """
+    raw = read_raw(spark, path, file_format)
+    return conform_trips(tokens_to_nulls(raw) if file_format == "csv" else raw, os.path.basename(path.rstrip("/")))

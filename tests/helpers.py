@@ -29,7 +29,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.{digits}g}")
+        # Sums of doubles differ in their last digits by row order; dropping those first keeps a value
+        # that lies halfway between two roundings from going either way.
+        return float(f"{float(f'{v:.13g}'):.{digits}g}")
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.{digits}g}")
     if isinstance(v, bool):

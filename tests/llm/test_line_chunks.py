@@ -39,3 +39,22 @@ def test_copies_become_empty_and_clean_documents_stay(spark):
     assert all(r.text == texts[r.doc_id] and r.n_chars == 1 for r in found if r.doc_id < 20)
     assert all(len(r.text.split("\n")) < 5 for r in found if r.doc_id == 50)
     assert drop_repeated_chunks(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_whole_passages_go_however_their_lines_are_cut(spark):
+    rng = random.Random(3)
+    shapes = [(2, 30), (4, 15), (6, 10), (30, 12), (1, 60), (3, 40)]
+    rows, own = [], {}
+    for i, (count, words) in enumerate(shapes * 5):
+        passage = lines(rng, count, words)
+        for doc_id in (2 * i, 2 * i + 1):
+            own[doc_id] = lines(rng, 4, 7)
+            rows.append((doc_id, "\n".join(own[doc_id][:2] + passage + [""] * (doc_id % 2) + own[doc_id][2:]), 0, "x"))
+    short = lines(rng, 3, 16)  # 48 words are no passage
+    rows += [(i, "\n".join(short + lines(rng, 1, 70)), 0, "x") for i in (900, 901)]
+    given = {r[0]: r[1] for r in rows}
+    for r in drop_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect():
+        if r.doc_id < 900 and r.doc_id % 2:
+            assert r.text.split("\n") == own[r.doc_id] and r.removed_chunks == 1
+        else:
+            assert r.text == given[r.doc_id] and r.removed_chunks == 0

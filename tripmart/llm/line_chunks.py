@@ -1,96 +1,94 @@
-"""Removal of passages that recur across documents, by content-defined chunks of lines.
+"""Removal of passages that recur across documents, by runs of whole lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so a passage is cut
-at the same lines wherever it stands, whatever comes before it. Chunks are counted by hash over the
-whole corpus; those that recur are compared byte by byte with their first occurrence and removed
-from every other document. Everything runs as built-in functions on whole texts.
+From every line, the shortest run of lines that starts or ends there and has enough words is told by a
+digest. A longer passage consists of such runs, whatever stands before and after it, so one that recurs
+is found from its first line to its last. Everything runs as built-in functions on whole texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dims import bounded_broadcast
 from tripmart.session import shared_dir
 
 
-def line_chunks(text: Column, mean_lines: int = 2, long_line: int = 50) -> Column:
-    """Consecutive chunks of a text's lines: an array of ``h`` (hash), ``at`` (first line, from 1), ``n`` (lines), ``words``.
+def _lines(text: Column) -> Column:
+    """Lines of a text, each with the blank lines that follow it."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
-    A chunk ends where the rolling hash of a line and the one before it is divisible by
-    ``mean_lines``. A line of ``long_line`` words or more is a paragraph of its own and a chunk alone.
-    Words are counted by the spaces between them.
-    """
-    marked = F.transform(F.split(text, "\n"), lambda x: F.struct(
-        F.xxhash64(x).alias("h"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
 
-    def ends(marked: Column) -> Column:
-        return F.filter(F.transform(marked, lambda m, i: F.when(
-            (i == F.size(marked) - 1) | (m["words"] >= long_line) | (F.get(marked, i + 1)["words"] >= long_line)
-            | (F.pmod(F.xxhash64(F.get(marked, i - 1)["h"], m["h"]), F.lit(mean_lines)) == 0), i + 1)),
-            lambda i: i.isNotNull())
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
 
-    def cut(marked: Column) -> Column:
-        return _with(ends(marked), lambda ends: F.transform(
-            F.transform(ends, lambda e, j: F.struct(F.coalesce(F.get(ends, j - 1), F.lit(0)).alias("a"), e.alias("e"))),
-            lambda c: _with(F.slice(marked, c["a"] + 1, c["e"] - c["a"]), lambda own: F.struct(
-                F.xxhash64(F.transform(own, lambda m: m["h"])).alias("h"), (c["a"] + 1).alias("at"),
-                (c["e"] - c["a"]).alias("n"), F.aggregate(own, F.lit(0), lambda n, m: n + m["words"]).alias("words")))))
+def line_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
+    """The shortest runs of ``least_words`` words or more that start or end at each line of ``docs``.
 
-    return _with(marked, cut)
+    Returns ``doc_id``, ``of`` (hash of the text), ``start`` and ``end`` (lines, from 0) and ``run``, a SHA-256
+    digest that is equal for equal lines only. Blank lines and space at the end of a line don't count.
+    """
+    lines = (docs.select("doc_id", "text", F.xxhash64("text").alias("of"), F.monotonically_increasing_id().alias("row"))
+             .select("doc_id", "of", "row", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
+             .select("doc_id", "of", "row", "at", F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words"),
+                     F.base64(_digest(F.rtrim("line", F.lit(" \t\r\n")))).alias("digest")).where("words > 0"))
+    row = Window.partitionBy("row")
+    summed = (lines.withColumn("through", F.sum("words").over(row.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("before", F.col("through") - F.col("words")))
 
+    def run(frame) -> Column:
+        return F.struct(F.min("at").over(frame).alias("start"), F.max("at").over(frame).alias("end"),
+                        F.sum("words").over(frame).alias("words"), F.collect_list("digest").over(frame).alias("digests"))
 
-def _with(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    return (summed.select("doc_id", "of", run(row.orderBy("before").rangeBetween(0, least_words - 1)).alias("a"),
+                          run(row.orderBy("through").rangeBetween(1 - least_words, 0)).alias("b"))
+            .select("doc_id", "of", F.explode(F.array_distinct(F.array("a", "b"))).alias("r"))
+            .where(F.col("r.words") >= least_words)
+            .select("doc_id", "of", "r.start", "r.end", _digest(F.array_join("r.digests", "")).alias("run")))
 
 
-def drop_repeated_chunks(docs: DataFrame, mean_lines: int = 2, long_line: int = 50, least_words: int = 20) -> DataFrame:
-    """Remove chunks that an earlier document holds too from the texts of ``docs``.
+def drop_repeated_chunks(docs: DataFrame, least_words: int = 50) -> DataFrame:
+    """Remove passages that an earlier document holds too from the texts of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; every column comes back, with ``text`` and, where there is one,
-    ``n_chars`` brought up to date, and ``removed_chunks`` added. A chunk takes part if it has several
-    lines, or one of ``long_line`` words or more, and ``least_words`` words in all. The document with the
-    smallest id keeps it; within one document, repeated chunks stay.
+    ``n_chars`` brought up to date, and ``removed_chunks``, the number of places where lines went, added. A
+    passage is a run of whole lines with ``least_words`` words or more. The document with the smallest id
+    keeps it; within one document, repeated passages stay.
 
     A null text stays null, and rows without an id keep their whole text and make no other lose
-    anything. Rows that share an id count as one document. A text whose chunks all recur becomes
+    anything. Rows that share an id count as one document. A text whose passages all recur becomes
     empty; the row stays. An empty table gives an empty result.
 
-    Only hashes are shuffled to count chunks. Texts of recurring chunks alone are compared, each with the
-    one of the first document, so a passage in a third of all documents is no group of pairs.
+    Only digests are shuffled to find passages, and each run is compared with its first document alone, so
+    a passage in a third of all documents is no group of pairs.
     """
     shared_dir(docs.sparkSession)
-
-    def takes_part(c: Column) -> Column:
-        return ((c["n"] > 1) & (c["words"] >= least_words)) | (c["words"] >= long_line)
-
-    cut = line_chunks(F.col("text"), mean_lines, long_line)
-    given = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = given.select("doc_id", F.explode(F.array_distinct(F.transform(
-        F.filter(cut, takes_part), lambda c: c["h"]))).alias("h")).checkpoint()
-    recurring = (found.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                 .where("first != last").select("h", "first"))
-    wanted = found.join(recurring, "h").groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_set("h").alias("hashes"), F.collect_set(F.when(F.col("first") == F.col("doc_id"), F.col("h"))).alias("firsts")
-    ).checkpoint()
-    held = (given.join(bounded_broadcast(wanted), F.col("doc_id") == F.col("of"))
-            .select("doc_id", "hashes", "firsts", F.split("text", "\n").alias("lines"), F.explode(cut).alias("c"))
-            .where(F.array_contains("hashes", F.col("c.h")))
-            .select("doc_id", "c.h", F.array_contains("firsts", F.col("c.h")).alias("first"),
-                    F.array_join(F.slice("lines", F.col("c.at"), F.col("c.n")), "\n").alias("bytes")).checkpoint())
-    first = held.where("first").select(F.col("h").alias("of"), F.col("bytes").alias("as")).distinct()
-    removed = (held.where("NOT first").join(first, (F.col("h") == F.col("of")) & (F.col("bytes") == F.col("as")))
-               .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("h").alias("_gone")).checkpoint())
-
-    joined = (docs.join(bounded_broadcast(removed), F.col("doc_id") == F.col("_of"), "left")
-              .withColumn("_cut", F.when(F.col("_gone").isNotNull(), cut))
-              .withColumn("_kept", F.filter("_cut", lambda c: ~(takes_part(c) & F.array_contains("_gone", c["h"])))))
-    left = F.flatten(F.transform("_kept", lambda c: F.slice(F.split("text", "\n"), c["at"], c["n"])))
-    out = joined.withColumns({
-        "removed_chunks": F.coalesce(F.size("_cut") - F.size("_kept"), F.lit(0)),
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))})
+    runs = line_runs(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), least_words).checkpoint()
+    recurring = (runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                 .where("first != last").select("run", "first"))
+    text = Window.partitionBy("doc_id", "of").orderBy("start", "end")
+    reach = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    removed = (runs.join(recurring, "run").where("doc_id != first").select("doc_id", "of", "start", "end")
+               .withColumn("new", F.when(F.col("start") <= reach + 1, 0).otherwise(1))
+               .withColumn("place", F.sum("new").over(text.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("doc_id", "of", "place").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+               .groupBy(F.col("doc_id").alias("_doc"), F.col("of").alias("_of"))
+               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_gone")).checkpoint())
+
+    joined = docs.join(bounded_broadcast(removed), (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_of")), "left")
+    lines = joined.withColumn("_lines", F.when(F.col("_gone").isNotNull(), _lines(F.col("text"))))
+
+    def between(i: Column) -> Column:
+        """Lines between a removed place and the one before it."""
+        start = F.coalesce(F.get("_gone", i - 1)["end"] + 1, F.lit(0))
+        return F.slice("_lines", start + 1, F.coalesce(F.get("_gone", i)["start"], F.size("_lines")) - start)
+
+    left = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_gone")), between)), "\n")
+    out = lines.withColumns({
+        "removed_chunks": F.coalesce(F.size("_gone"), F.lit(0)),
+        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)})
+    out = out.withColumn("text", F.when(F.col("_gone").isNotNull() & ~F.col("text").rlike(r"\S"), "").otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))

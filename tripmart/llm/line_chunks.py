@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.dims import bounded_broadcast
 from tripmart.session import shared_dir
 
 
@@ -76,7 +75,7 @@ def drop_repeated_chunks(docs: DataFrame, least_words: int = 50) -> DataFrame:
                .groupBy(F.col("doc_id").alias("_doc"), F.col("of").alias("_of"))
                .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_gone")).checkpoint())
 
-    joined = docs.join(bounded_broadcast(removed), (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_of")), "left")
+    joined = docs.join(removed, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_of")), "left")
     lines = joined.withColumn("_lines", F.when(F.col("_gone").isNotNull(), _lines(F.col("text"))))
 
     def between(i: Column) -> Column:

@@ -42,12 +42,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Use each document as often as its rate in the target mix says.
 
-    Rates count in tenths, so that a document whose rate is nearly 1 stays; a hash of the id decides about
-    fractions. Rows that share an id get the rate of the first by tokens.
+    A hash of the id, or of the text where there is no id, decides about fractions. Rows that share an id get
+    the rate of the first by tokens.
     """
     labels = labelled_domains(spark.read.parquet(f"{folder}/labels.parquet"))
     rates = mix_documents(docs, labels, TARGETS).groupBy(F.col("doc_id").alias("_of")).agg(F.min_by("rate", "tokens").alias("_rate"))
-    times = F.floor(F.round("_rate", 1) + F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000).cast("int")
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    times = F.floor(F.col("_rate") + F.shiftrightunsigned(key, 11) / 2.0**53).cast("int")
     return (docs.join(rates, F.col("doc_id").eqNullSafe(F.col("_of"))).withColumn("_times", times).where("_times > 0")
             .withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tripmart.llm.mixing import mix_documents
+import pytest
+
+from tripmart.llm.mixing import mix_documents, mixing_rates
 
 SCHEMA = "doc_id long, text string, domain string"
 
@@ -33,3 +35,15 @@ def test_no_labels_or_no_documents(spark):
     assert [r.rate for r in mix_documents(docs, none, {"a": 1.0}).collect()] == [1.0]
     labels = spark.createDataFrame([(1, "a")], "doc_id long, domain string")
     assert mix_documents(docs.where("doc_id > 9"), labels, {"a": 1.0}).count() == 0
+
+
+def mixed_shares(spark, rows, shares):
+    found = mixing_rates(spark.createDataFrame(rows, "tokens long, posteriors array<double>"), shares).collect()
+    mass = [sum(r.tokens * r.rate * r.posteriors[k] for r in found) for k in range(len(shares))]
+    assert all(r.rate >= 0 for r in found)
+    return [m / sum(mass) for m in mass]
+
+
+def test_a_scarce_domain_gets_its_share(spark):
+    rows = [(100, [1.0, 0.0])] * 990 + [(100, [0.0, 1.0])] * 10
+    assert mixed_shares(spark, rows, [0.7, 0.3]) == pytest.approx([0.7, 0.3], abs=1e-4)

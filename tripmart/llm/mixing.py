@@ -95,8 +95,8 @@ def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-
     """Add ``rate``, how often to use each document so that domains hold the ``shares`` of all tokens.
 
     ``members`` has ``tokens`` and ``posteriors``. The domain with the largest
-    share is used whole and sets the size of the mix; one that has less than its share gives all it has, as
-    repeating a few documents many times would not help. Rates start at 1 and each step lowers the distance between expected
+    share is used whole and sets the size of the mix; documents of one that has less than its share get rates
+    above 1. Rates start at 1 and each step lowers the distance between expected
     and wanted totals, until they agree to ``tolerance`` or, where no rates meet the targets, until a step
     lowers their distance by less than its ``least_gain`` part. Documents without tokens keep their part in no total and the rate that their
     posteriors give.
@@ -108,7 +108,7 @@ def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-
     have, gram = np.array(sums[:k]), np.array(sums[k:]).reshape(k, k)
     share = np.array(shares, dtype=float) / sum(shares)
     main = int(share.argmax())
-    wanted = np.minimum(have, share * have[main] / share[main])
+    wanted = share * have[main] / share[main]
     metric, moving, rate, now, last = np.linalg.pinv(gram), gram, F.lit(1.0), have, np.inf
     while True:
         off = now - wanted

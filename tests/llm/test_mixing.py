@@ -47,3 +47,17 @@ def mixed_shares(spark, rows, shares):
 def test_a_scarce_domain_gets_its_share(spark):
     rows = [(100, [1.0, 0.0])] * 990 + [(100, [0.0, 1.0])] * 10
     assert mixed_shares(spark, rows, [0.7, 0.3]) == pytest.approx([0.7, 0.3], abs=1e-4)
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    with pytest.warns(UserWarning, match="no rates meet"):
+        mixed_shares(spark, [(100, [0.6, 0.4]), (50, [0.9, 0.1])], [0.2, 0.8])
+
+
+def test_reachable_targets_are_met_when_steps_overshoot(spark):
+    rng = random.Random(1)
+    rows = []
+    for _ in range(300):
+        odds = [rng.random() ** 3 + 0.02 for _ in range(3)]
+        rows.append((rng.randrange(5, 2000), [x / sum(odds) for x in odds]))
+    assert mixed_shares(spark, rows, [0.9, 0.05, 0.05]) == pytest.approx([0.9, 0.05, 0.05], abs=1e-4)

@@ -1,14 +1,15 @@
 """Mixing documents to target weights of domains they belong to in part.
 
 A classifier fitted on a labelled table predicts how likely each document belongs to each domain.
-Projected-gradient least squares then finds a nonnegative rate for every document such that the
-expected tokens of each domain meet its target. A document's gradient depends on the few domain totals
-alone, so an iteration is one aggregation and no rates are stored between them. Texts and documents are
+Least squares then finds a nonnegative rate for every document such that the expected tokens of each
+domain meet its target. A document's rate depends on one weight for each domain alone, so an iteration is
+one aggregation and no rates are stored between them. Texts and documents are
 handled by built-in functions only.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,50 +92,77 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         "e", F.lit(0.0), lambda a, b: a + b)).alias("posteriors"))
 
 
-def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6, least_gain: float = 1e-2) -> DataFrame:
+def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6, ridge: float = 1e-8) -> DataFrame:
     """Add ``rate``, how often to use each document so that domains hold the ``shares`` of all tokens.
 
-    ``members`` has ``tokens`` and ``posteriors``. The domain with the largest
-    share is used whole and sets the size of the mix; documents of one that has less than its share get rates
-    above 1. Rates start at 1 and each step lowers the distance between expected
-    and wanted totals, until they agree to ``tolerance`` or, where no rates meet the targets, until a step
-    lowers their distance by less than its ``least_gain`` part. Documents without tokens keep their part in no total and the rate that their
-    posteriors give.
+    ``members`` has ``tokens`` and ``posteriors``. The domain with the largest share keeps its tokens and
+    sets the size of the mix; documents of one that has less than its share get rates above 1. Of all rates
+    that meet the targets, those closest to 1 are taken: 1 plus a weight for each domain times the
+    document's part in it, or 0 if that is negative. Newton steps find the weights; one that raises the
+    loss is halved, and they end when the gradient is near zero. If no rates meet the targets, the result
+    is close to the nearest totals and a warning names the shares. ``ridge`` keeps weights finite then.
     """
     k = len(shares)
     p = [F.coalesce(F.get("posteriors", F.lit(i)), F.lit(0.0)) for i in range(k)]
-    sums = members.agg(*[F.coalesce(F.sum(F.col("tokens") * a), F.lit(0.0)) for a in p],
-                       *[F.coalesce(F.sum(F.col("tokens") * a * b), F.lit(0.0)) for a in p for b in p]).first()
-    have, gram = np.array(sums[:k]), np.array(sums[k:]).reshape(k, k)
-    share = np.array(shares, dtype=float) / sum(shares)
+    parts = members.select("tokens", *[a.alias(f"p{i}") for i, a in enumerate(p)])
+
+    def rated(weights: np.ndarray, of: list[Column]) -> Column:
+        return F.greatest(F.lit(0.0), sum((F.lit(float(w)) * a for w, a in zip(weights, of)), F.lit(1.0)))
+
+    def totals(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Tokens of each domain, their slopes by weight, and half the sum of squared rates by tokens."""
+        own = [F.col(f"p{i}") for i in range(k)]
+        used = parts.withColumn("rate", rated(weights, own)).where("rate > 0")
+        sums = used.agg(*[F.sum(F.col("tokens") * F.col("rate") * a) for a in own],
+                        *[F.sum(F.col("tokens") * a * b) for a in own for b in own],
+                        F.sum(F.col("tokens") * F.col("rate") * F.col("rate")) / 2).first()
+        sums = np.array([x or 0.0 for x in sums])
+        return sums[:k], sums[k:-1].reshape(k, k), float(sums[-1])
+
+    share, weights = np.array(shares, dtype=float) / sum(shares), np.zeros(k)
+    now, slopes, half = totals(weights)
+    if not now.sum():
+        return members.withColumn("rate", F.lit(1.0))
     main = int(share.argmax())
-    wanted = share * have[main] / share[main]
-    metric, moving, rate, now, last = np.linalg.pinv(gram), gram, F.lit(1.0), have, np.inf
-    while True:
-        off = now - wanted
-        loss = float(off @ metric @ off)
-        if np.abs(off).max(initial=0.0) <= tolerance * max(wanted.sum(), 1.0) or loss > last * (1 - least_gain):
-            return members.withColumn("rate", rate)
-        last = loss
-        # Scaled by the documents that can still move, a step meets the targets unless further rates reach 0.
-        step = np.linalg.pinv(moving) @ off
-        rate = F.greatest(F.lit(0.0), rate - sum((float(s) * a for s, a in zip(step[1:], p[1:])), float(step[0]) * p[0]))
-        tokens = members.select("tokens", *[a.alias(f"p{i}") for i, a in enumerate(p)], rate.alias("rate"))
-        part = [F.col("tokens") * F.col(f"p{i}") for i in range(k)]
-        sums = tokens.agg(*[F.sum(a * F.col("rate")) for a in part],
-                          *[F.sum(F.when(F.col("rate") > 0, a * F.col(f"p{j}")).otherwise(0.0)) for a in part for j in range(k)]).first()
-        now, moving = np.array(sums[:k]), np.array(sums[k:]).reshape(k, k)
+    wanted = share * (now[main] / share[main] if now[main] else now.sum())
+    scale = np.sqrt(np.maximum(np.diag(slopes), 1e-9 * np.trace(slopes)))
+
+    def loss(half: float, weights: np.ndarray) -> float:
+        return half - float(wanted @ weights) + ridge / 2 * float(((scale * weights) ** 2).sum())
+
+    best, part = loss(half, weights), 1.0
+    while part > 1e-9:
+        gradient = now - wanted + ridge * scale**2 * weights
+        if np.abs(gradient).max() <= tolerance * wanted.sum():
+            break
+        step = np.linalg.solve(slopes / np.outer(scale, scale) + ridge * np.eye(k), gradient / scale) / scale
+        part = 1.0
+        while part > 1e-9:
+            tried = weights - part * step
+            found = totals(tried)
+            lower = loss(found[2], tried)
+            if lower < best and lower <= best - 1e-4 * part * float(gradient @ step):
+                weights, best, (now, slopes, half) = tried, lower, found
+                break
+            part /= 2
+    if np.abs(now - wanted).max() > 1e-4 * wanted.sum():
+        warnings.warn(f"no rates meet the target shares {share.round(4).tolist()}; "
+                      f"the mix holds {(now / max(now.sum(), 1e-300)).round(4).tolist()}", stacklevel=2)
+    return members.withColumn("rate", rated(weights, p))
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """Rates that mix ``docs`` (``doc_id``, ``text``) to the ``targets``, the share of tokens of each domain.
 
     ``labelled`` gives the ``domain`` of some documents by ``doc_id``. Domains that it doesn't hold are not
-    mixed; domains without a target get none. Returns ``doc_id``, ``tokens``, ``posteriors``, ``domain`` (the
+    mixed, and a warning names their targets; domains without a target get none. Returns ``doc_id``, ``tokens``, ``posteriors``, ``domain`` (the
     likeliest) and ``rate`` for every row of ``docs``, repeated rows and rows without id or text included.
     Without labelled rows every rate is 1.
     """
     model = fit_domains(docs, labelled)
+    unknown = sorted(d for d, share in targets.items() if share and d not in model.domains)
+    if unknown:
+        warnings.warn(f"no labelled documents for the targets of {', '.join(unknown)}", stacklevel=2)
     if not any(targets.get(d) for d in model.domains):
         return domain_posteriors(docs, model).withColumn("domain", F.lit(None).cast("string")).withColumn("rate", F.lit(1.0))
     members = domain_posteriors(docs, model).checkpoint()

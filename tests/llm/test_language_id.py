@@ -56,3 +56,10 @@ def test_hosts_and_markup(spark):
                                 ("nonsense", "<p lang=fr>"), (None, None)], "url string, html string")
     found = [tuple(r) for r in df.select(host_of(F.col("url")), markup_language(F.col("html"))).collect()]
     assert found == [("news.example.de", "de"), (None, None), (None, None)]
+
+
+def test_rare_languages_are_known_beside_many_texts_and_copies(spark):
+    rows = [(i, f"the cat number {i} sat on the mat", "en") for i in range(3000)] + [(5000 + i, "one and the same", "en") for i in range(3000)]
+    rows += [(9000 + i, f"le chat {i} est sur la table", "fr") for i in range(2)]
+    model = fit_char_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=50)
+    assert model.languages == ("en", "fr")

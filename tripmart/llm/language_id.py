@@ -45,15 +45,19 @@ def _trigrams(text: str) -> np.ndarray:
 
 
 def fit_char_model(labelled: DataFrame, language: str = "lang", sample_rows: int = 4000) -> CharModel:
-    """Fit the character model on at most ``sample_rows`` rows that carry a language.
+    """Fit the character model on about ``sample_rows`` texts of each language, or all of a rarer one.
 
-    The sample takes the rows with the smallest hashes of their text, so it is the same however the
-    table is partitioned, and copies of a text count once. Languages without a sampled row are unknown.
+    The sample takes the texts with the smallest hashes, so it is the same however the table is
+    partitioned, and copies of a text count once. Every language with a text is known.
     """
-    rows = (labelled.where(f"`{language}` IS NOT NULL AND text IS NOT NULL")
-            .select(F.col(language).alias("language"), "text", F.xxhash64("text").alias("h"))
-            .orderBy("h", "language").limit(sample_rows)
-            .dropDuplicates(["h", "language"])
+    shared_dir(labelled.sparkSession)
+    texts = (labelled.where(f"`{language}` IS NOT NULL AND text IS NOT NULL")
+             .select(F.col(language).alias("language"), "text", F.xxhash64("text").alias("h")))
+    sizes = (texts.select("language", "h").distinct().groupBy(F.col("language").alias("of"))
+             .agg(F.count(F.lit(1)).alias("size")).checkpoint())
+    rows = (texts.join(bounded_broadcast(sizes), F.col("language") == F.col("of"))
+            .where(F.shiftrightunsigned("h", 11) / 2.0**53 * F.col("size") < sample_rows)
+            .select("language", "text", "h").dropDuplicates(["h", "language"])
             .mapInPandas(_count_trigrams, "language string, bins binary"))
     counts: dict[str, np.ndarray] = {}
     for row in rows.toLocalIterator():

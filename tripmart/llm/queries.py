@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.dims import bounded_broadcast
 from tripmart.llm.language_id import fit_char_model, host_of, identify_language, markup_language
 from tripmart.llm.line_chunks import drop_repeated_chunks
 from tripmart.llm.mixing import mix_documents
@@ -14,7 +16,9 @@ from tripmart.llm.nearest import nearest_vectors
 from tripmart.llm.ngram_join import ngram_links
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import quality_verdicts
+from tripmart.llm.secret_scan import find_secrets
 from tripmart.llm.token_counts import TokenTotals, count_tokens, inserted
+from tripmart.llm.vector_codes import compress_vectors
 from tripmart.llm.warc import archived_pages
 from tripmart.session import new_run_dir
 
@@ -102,3 +106,23 @@ def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None
     totals = TokenTotals(spark, new_run_dir(spark, "token-totals"))
     totals.commit("documents", inserted(count_tokens(_read(spark, folder, "documents"), path, name)))
     return totals.totals()
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely secrets in every document: counts, a digest of those in well-known forms, and all spans."""
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = [f"CAST(size(filter(secrets, s -> s.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in ("assign", "access", "hex", "random")]
+    known = "filter(secrets, s -> s.kind != 'random')"
+    return find_secrets(_read(spark, folder, "documents")).selectExpr(
+        "doc_id", *counts[:3], f"sha2({joined(known)}, 256) AS base_sha256", f"{joined('secrets')} AS spans", counts[3])
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and coding error of every vector, the error of all vectors with its label, and a digest of the codebooks."""
+    codes, books = compress_vectors(_read(spark, folder, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -47,3 +47,12 @@ def test_plain_conversations(spark):
     found = format_conversations(as_tree(df)).collect()
     assert [parse_turns(r.formatted) for r in found] == [[("", "hi"), ("", "hi"), ("assistant", "")]]
     assert format_conversations(as_tree(df.where("turn > 5"))).count() == 0
+
+
+def test_long_conversation_and_ties_in_turn(spark):
+    rows = [(1, i, "user" if i % 2 else "assistant", f"turn {i}") for i in range(5000)]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", None), (2, None, "user", "c"), (2, 0, "assistant", "z")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.tree_id: parse_turns(r.formatted) for r in format_conversations(as_tree(df)).collect()}
+    assert found[1] == [(role, text) for _, _, role, text in rows[:5000]]
+    assert found[2] == [("user", "c"), ("assistant", "z"), ("user", ""), ("user", "b")]

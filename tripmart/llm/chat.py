@@ -60,8 +60,8 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 def as_tree(turns: DataFrame) -> DataFrame:
     """Reply-tree messages of plain conversations (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Each row answers the one before it by turn; repeated turns follow each other by role and text. Null
-    texts and roles count as empty. Rows without a ``conv_id`` are left out.
+    Each row answers the one before it by turn, null turns first; rows that repeat a turn follow each other by
+    role and then text. Null texts and roles count as empty. Rows without a ``conv_id`` are left out.
     """
     rows = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("tree_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
@@ -100,7 +100,7 @@ def best_branches(messages: DataFrame) -> DataFrame:
     path = leaves.groupBy("tree_id").agg(F.max_by("id", F.struct("total", -F.col("id"))).alias("id"))
     for step in reversed(steps[:-1]):  # from the leaf, jumps of each length reach every message above it
         jumps = step.select("tree_id", "id", "up").where("up IS NOT NULL")
-        path = path.unionByName(path.join(jumps, ["tree_id", "id"]).select("tree_id", F.col("up").alias("id"))).distinct()
+        path = path.unionByName(path.join(jumps, ["tree_id", "id"]).select("tree_id", F.col("up").alias("id"))).distinct().checkpoint()
     chosen = path.join(rooted.select("tree_id", "id", "depth"), ["tree_id", "id"]).withColumnRenamed("id", "message_id")
     return rows.join(chosen, ["tree_id", "message_id"]).select(
         "tree_id", (F.col("depth") - 1).alias("position"), "message_id", "role", "text")

@@ -25,7 +25,7 @@ from tripmart.operators.graph import component_stars
 from tripmart.session import shared_dir
 
 #: Texts are hashed together up to about this many bytes.
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 1_000_000
 #: Documents, and shingles, that one side of a matrix tile holds on average.
 _TILE_DOCS, _TILE_SHINGLES = 1000, 4_000_000
 _COLUMNS = 4096

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import duck
+from tests.helpers import assert_same, duck, rows
 from tripmart.operators import graph, models, sketches
 from tripmart.operators.layers_sql import with_layers
 from tripmart.plans import reports
@@ -158,12 +158,31 @@ def test_stratified_sample_bounds_and_repeatability(spark, sf_small):
         assert abs(kept[zone] - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
 
 
-def test_duration_model_reports_held_out_accuracy(spark, sf_small):
-    got = {r["metric"]: r for r in reports.trip_duration_model(spark, sf_small).collect()}
-    assert set(got) == {"mae", "rmse", "r2"}
-    assert got["mae"]["test_trips"] > 0 and got["mae"]["train_trips"] > got["mae"]["test_trips"]
-    # The shrunk cell means never do much worse than the global mean on held-out trips.
-    assert got["rmse"]["model_value"] <= got["rmse"]["baseline_value"] * 1.05
+def test_duration_model_predicts_every_later_trip(spark, sf_small):
+    split = "pickup_datetime < TIMESTAMP_NTZ'2026-01-25 00:00:00'"
+    clean = TripInputs(spark, sf_small).clean
+    got = reports.trip_duration_model(spark, sf_small).collect()
+    columns = ["pickup_datetime", "pickup_location_id", "dropoff_location_id", "trip_distance", "trip_duration_minutes"]
+    assert_same([tuple(r)[:5] for r in got], rows(clean.where(f"NOT ({split})").select(*columns)))
+    median = clean.where(split).select(F.median("trip_duration_minutes")).first()[0]
+    errors = [abs(r.predicted_minutes - r.trip_duration_minutes) for r in got]
+    assert all(0 <= r.predicted_minutes < float("inf") for r in got)
+    assert sum(errors) <= 0.75 * sum(abs(median - r.trip_duration_minutes) for r in got)
+
+
+def test_durations_of_equal_and_unknown_trips(spark):
+    import datetime as dt
+
+    def trips(given):
+        return spark.createDataFrame(
+            [(day := dt.datetime(2026, 1, d, h), day.date(), h, a, b, miles, minutes) for d, h, a, b, miles, minutes in given],
+            "pickup_datetime timestamp_ntz, pickup_date date, pickup_hour int, pickup_location_id int, dropoff_location_id int, "
+            "trip_distance double, trip_duration_minutes double")
+
+    known = trips([(5, 8, 1, 2, 2.0, 10.0)] * 40 + [(6, 9, 1, 3, 9.0, 30.0)] * 40 + [(6, 9, 3, 1, 0.0, 0.0)])
+    asked = trips([(12, 8, 1, 2, 2.0, 99.0), (19, 8, 1, 2, 2.0, 1.0), (6, 9, 7, 8, 5000.0, 5.0), (6, 9, 3, 1, 0.0, 5.0)])
+    found = [r.predicted_minutes for r in models.predict_durations(known, asked).orderBy("trip_distance", "pickup_datetime").collect()]
+    assert found[0] == 0.0 and found[1] == found[2] == 10.0 and found[3] == 10.0
 
 
 def test_demand_forecast_backtest_beats_zero(spark, sf_mid):

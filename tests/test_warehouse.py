@@ -12,7 +12,7 @@ from tests.helpers import assert_same, duck, rows
 from tripmart.operators import constraints
 from tripmart.plans import layer_jobs, refresh
 from tripmart.plans.warehouse import Warehouse
-from tripmart.schemas import BRONZE_TRIPS, GOLD_DAILY_MART, SILVER_TRIPS
+from tripmart.schemas import BRONZE_TRIPS, GOLD_DAILY_MART, GOLD_DAILY_SUMS, SILVER_TRIPS
 from tripmart.sources.conform import MissingColumnsError
 from tripmart.operators.layers_sql import DAILY_SUMMARY_SQL, LAYER_CTES
 
@@ -69,10 +69,10 @@ def test_failed_gold_write_keeps_old_mart(spark, sf_small):
 
     original = wh.replace_table
 
-    def failing(name, df, validate=None):
+    def failing(name, df, *args, **options):
         if name == GOLD_DAILY_MART:
             raise Boom("disk full")
-        return original(name, df, validate)
+        return original(name, df, *args, **options)
 
     wh.replace_table = failing
     with pytest.raises(Boom):
@@ -172,7 +172,7 @@ def test_increment_survives_a_failure_after_each_write(spark, sf_small):
     wh = fresh(spark)
     refresh.refresh_medallion(wh, trips.where(early), zones)
     original = wh.mark_batch
-    for failing in (refresh.BRONZE_TRIPS, refresh.SILVER_ISSUES, refresh.SILVER_TRIPS, GOLD_DAILY_MART):
+    for failing in (refresh.BRONZE_TRIPS, refresh.SILVER_ISSUES, GOLD_DAILY_SUMS):
         def stop(name, batch_id, failing=failing):
             if name == failing:
                 raise OSError("made up for the test")
@@ -231,3 +231,105 @@ def test_reconciliation_fails_when_rows_are_doubled(spark, sf_small, monkeypatch
     monkeypatch.setattr(inputs, "issues", doubled.union(doubled))
     passed = {r["check_name"]: r["passed"] for r in layer_jobs.reconcile_counts(spark, sf_small).collect()}
     assert not passed.pop("raw_vs_clean_plus_rejected") and all(passed.values())
+
+
+def test_increment_after_a_new_refresh_is_added_again_and_reads_no_old_trip(spark, sf_small):
+    trips = spark.read.parquet(os.path.join(sf_small, "taxi_trips.parquet"))
+    zones = os.path.join(sf_small, "taxi_zones.parquet")
+    early = F.coalesce(F.dayofmonth("tpep_pickup_datetime") < 16, F.lit(True))
+    wh, marts = fresh(spark), []
+    for _ in range(2):
+        refresh.refresh_medallion(wh, trips.where(early), zones)
+        marts.append(rows(refresh.load_increment(wh, trips.where(~early), "late days")))
+    assert marts[0] == marts[1] == rows(layer_jobs.TripInputs(spark, sf_small).daily)
+    refresh.gold_mart_build(wh)  # makes the sums anew, with the batch in them
+    assert rows(refresh.load_increment(wh, trips.where(~early), "late days")) == marts[0]
+
+    read = []
+    table = wh.table
+    wh.table = lambda name: read.append(name) or table(name)
+    refresh.load_increment(wh, trips.where("VendorID = 1"), "another")
+    counted = [n for n in read if n == SILVER_TRIPS]
+    assert len(counted) <= 2  # only for the columns of the batch's own folder
+
+
+def test_replayed_quarantine_equals_a_build_with_all_zones(spark, sf_small):
+    from tripmart.schemas import SILVER_ISSUES, SILVER_ZONES
+
+    trips = os.path.join(sf_small, "taxi_trips.parquet")
+    zones = spark.read.parquet(os.path.join(sf_small, "taxi_zones.parquet"))
+    wh, src = fresh(spark), layer_jobs.TripInputs(spark, sf_small)
+    refresh.refresh_medallion(wh, trips, zones.where("service_zone != 'Airport'"))
+    before = rows(wh.table(SILVER_TRIPS).drop("trip_id"))
+
+    def same():
+        assert_same(rows(wh.table(SILVER_TRIPS).drop("trip_id")), rows(src.clean.drop("trip_id")))
+        columns = ["source_table", "error_type", "invalid_record_data"]
+        assert_same(rows(wh.table(SILVER_ISSUES).select(*columns)), rows(src.issues.select(*columns)))
+        assert_same(rows(wh.table(SILVER_ZONES)), rows(src.zones))
+        assert rows(wh.table(GOLD_DAILY_MART)) == rows(src.daily)
+
+    original = wh.replace_table
+
+    def stop(name, *args, **options):
+        if name == SILVER_ISSUES:
+            raise OSError("made up for the test")
+        return original(name, *args, **options)
+
+    wh.replace_table = stop  # trips were added, but the quarantine still holds them
+    with pytest.raises(OSError):
+        refresh.replay_quarantine(wh, zones)
+    wh.replace_table = original
+    recovered = rows(refresh.replay_quarantine(wh, zones))
+    same()
+    assert_same(recovered + before, rows(src.clean.drop("trip_id")))
+    assert refresh.replay_quarantine(wh, zones).count() == 0
+    same()
+    assert wh.table(SILVER_TRIPS).select("trip_id").distinct().count() == src.clean.count()
+
+
+def test_layers_can_be_queried_before_the_first_load(spark, sf_small):
+    wh = fresh(spark)
+    assert refresh.publish_layers(wh).count() == 10
+    kinds = {name: wh.table(name).dtypes for name, _ in refresh.PUBLISHED_RELATIONS}
+    assert all(wh.table(name).count() == 0 for name in kinds)
+    refresh.refresh_medallion(wh, os.path.join(sf_small, "taxi_trips.parquet"), os.path.join(sf_small, "taxi_zones.parquet"))
+    assert kinds == {name: wh.table(name).dtypes for name in kinds}
+    counts = {name: wh.table(name).count() for name in kinds}
+    assert all(counts.values())
+    refresh.create_layers(Warehouse(spark, wh.root))
+    assert counts == {name: wh.table(name).count() for name in kinds}
+
+
+def test_csv_with_line_breaks_decimals_and_misfits(spark, sf_small, tmp_path):
+    from tripmart.schemas import RAW_TRIP_COLUMNS
+
+    def load(number: int, **values: str) -> list:
+        path = tmp_path / f"{number}.csv"
+        given = {c: values.get(c, "NA") for c in RAW_TRIP_COLUMNS}
+        path.write_bytes((",".join(given) + "\n" + ",".join(given.values()) + "\n").encode())
+        refresh.load_bronze_trips(wh, str(path), file_format="csv")
+        return wh.table(BRONZE_TRIPS).collect()
+
+    wh = fresh(spark)
+    flag = ' a,"b"\r\nc\n'
+    quoted = '"' + flag.replace('"', '""') + '"'
+    found = load(1, PULocationID="7.0", DOLocationID="8", VendorID="1e0", store_and_fwd_flag=quoted,
+                 tpep_pickup_datetime="2026-01-02 03:04:05.000006")
+    assert len(found) == 1 and (found[0].PULocationID, found[0].DOLocationID, found[0].VendorID) == (7, 8, 1.0)
+    assert found[0].store_and_fwd_flag == flag and found[0].tpep_pickup_datetime.microsecond == 6
+    assert found[0].fare_amount is None and found[0].tpep_dropoff_datetime is None
+    for number, misfit in enumerate([{"PULocationID": "7.5"}, {"fare_amount": "ten"}, {"tpep_pickup_datetime": "soon"}, {"extra": "1,2"}], 2):
+        with pytest.raises(Exception):
+            load(number, **misfit)
+        assert wh.table(BRONZE_TRIPS).collect() == found
+
+
+def test_trips_of_both_layouts_add_up_to_the_mart(spark, sf_small):
+    from collections import Counter
+
+    found, total = layer_jobs.backfill_legacy_trips(spark, sf_small).collect(), Counter()
+    for r in found:
+        total[r.pickup_date] += r.trips
+    assert {r.source for r in found} == {"taxi_trips", "legacy_trips"}
+    assert total == {r.pickup_date: r.total_trip for r in spark.table(GOLD_DAILY_MART).collect()}

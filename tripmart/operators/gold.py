@@ -85,13 +85,26 @@ def zone_performance(clean: DataFrame, zones: DataFrame, exact_tip: bool = False
             ))
 
 
-def daily_sums(clean: DataFrame) -> DataFrame:
-    """Exact per-date sums in micro-units that the daily mart is rounded from.
-
-    Kept separate so incremental loads and streams can add partial sums before rounding.
+#: Sums that the daily mart is made from, in micro-units where they hold money, miles or minutes.
+DAILY_SUMS = ("total_trip", "sum_revenue", "sum_fare", "sum_distance", "sum_duration")
+#: Daily mart columns from those sums: revenue and means rounded half-up to two places.
+DAILY_COLUMNS = (
+    "pickup_date",
+    "CAST(total_trip AS BIGINT) AS total_trip",
+    f"{round_sum('sum_revenue', 12)} AS total_revenue",
+    f"{round_mean('sum_fare', 'total_trip')} AS average_fare",
+    f"{round_mean('sum_distance', 'total_trip')} AS average_distance",
+    f"{round_mean('sum_duration', 'total_trip')} AS average_duration",
+)
+
+
+def daily_sums(clean: DataFrame, *keys: str) -> DataFrame:
+    """Exact sums for each date, and value of ``keys``, that the daily mart is rounded from.
+
+    Kept separate so that loads and streams can add partial sums before rounding.
     """
     return (clean.where(F.col("pickup_date").isNotNull())
-            .groupBy("pickup_date").agg(
+            .groupBy(*keys, "pickup_date").agg(
                 F.count(F.lit(1)).alias("total_trip"),
                 F.expr(f"sum({micros('total_amount')})").alias("sum_revenue"),
                 F.expr(f"sum({micros('fare_amount')})").alias("sum_fare"),
@@ -100,16 +113,14 @@ def daily_sums(clean: DataFrame) -> DataFrame:
             ))
 
 
+def merge_daily_sums(partial: DataFrame) -> DataFrame:
+    """One row for each date from partial sums."""
+    return partial.groupBy("pickup_date").agg(*[F.sum(c).alias(c) for c in DAILY_SUMS])
+
+
 def round_daily(sums: DataFrame) -> DataFrame:
-    """Daily mart rows from exact sums: revenue and means rounded half-up to two places."""
-    return sums.selectExpr(
-        "pickup_date",
-        "CAST(total_trip AS BIGINT) AS total_trip",
-        f"{round_sum('sum_revenue', 12)} AS total_revenue",
-        f"{round_mean('sum_fare', 'total_trip')} AS average_fare",
-        f"{round_mean('sum_distance', 'total_trip')} AS average_distance",
-        f"{round_mean('sum_duration', 'total_trip')} AS average_duration",
-    )
+    """Daily mart rows from exact sums."""
+    return sums.selectExpr(*DAILY_COLUMNS)
 
 
 def daily_summary(clean: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.dims import bounded_broadcast
+
 # --- least squares ------------------------------------------------------------------------------
 
 
@@ -61,82 +63,46 @@ def fare_linear_model(clean: DataFrame) -> DataFrame:
 
 # --- duration predictor ---------------------------------------------------------------------------
 
-# Hierarchy of cells, most general first. Each level's mean is shrunk towards its parent's
-# prediction with weight n / (n + SHRINK), so sparse cells fall back smoothly to broader ones.
-DURATION_LEVELS: list[list[str]] = [
-    ["pickup_location_id"],
-    ["pickup_location_id", "dropoff_location_id"],
-    ["pickup_location_id", "dropoff_location_id", "pickup_hour"],
-    ["pickup_location_id", "dropoff_location_id", "pickup_hour", "weekday"],
-]
+#: Groups whose trips may take longer or shorter than others of the same distance, and how many trips of a
+#: group weigh as much as the assumption that they don't.
+DURATION_GROUPS: tuple[tuple[str, ...], ...] = (
+    ("pickup_hour", "weekday"), ("pickup_location_id", "dropoff_location_id"))
 SHRINK = 20.0
+_ACCURACY = 10_000
 
 
 def _features(clean: DataFrame) -> DataFrame:
-    return clean.select("pickup_location_id", "dropoff_location_id", "pickup_hour",
-                        F.dayofweek("pickup_date").alias("weekday"),
-                        F.col("trip_duration_minutes").alias("y"))
+    """Clean trips with their weekday and distance band; a band is about a quarter longer than the one before."""
+    band = F.floor(4 * F.log(F.least(F.col("trip_distance"), F.lit(1e9)) + 0.25)).cast("int")
+    return clean.select("*", F.dayofweek("pickup_date").alias("weekday"), band.alias("band"))
 
 
-def fit_duration_model(train: DataFrame) -> dict[str, object]:
-    """Per-level cell sums and counts (lazy tables), the global mean and the outlier cap.
+def predict_durations(train: DataFrame, trips: DataFrame) -> DataFrame:
+    """``trips`` plus ``predicted_minutes``, learned from the trips of ``train``.
 
-    Durations are capped at the 99th percentile of the training data, so a few multi-day
-    trips do not dominate a cell.
-    """
-    cap = train.select(F.percentile_approx("y", 0.99, 1000)).first()[0]
-    t = train.withColumn("y", F.least(F.col("y"), F.lit(cap)))
-    tables = [t.groupBy(*keys).agg(F.sum("y").alias(f"s{i}"), F.count(F.lit(1)).alias(f"n{i}"))
-              for i, keys in enumerate(DURATION_LEVELS)]
-    global_mean = t.select(F.avg("y")).first()[0]
-    return {"tables": tables, "global": global_mean, "cap": cap}
-
-
-def predict_duration(model: dict[str, object], rows: DataFrame) -> DataFrame:
-    """Rows plus ``prediction``: the global mean refined level by level with shrinkage."""
-    out = rows
-    for keys, table in zip(DURATION_LEVELS, model["tables"]):
-        out = out.join(table, keys, "left")
-    pred = F.lit(model["global"])
-    for i in range(len(DURATION_LEVELS)):
-        n = F.coalesce(F.col(f"n{i}"), F.lit(0))
-        s = F.coalesce(F.col(f"s{i}"), F.lit(0.0))
-        pred = (s + F.lit(SHRINK) * pred) / (n + F.lit(SHRINK))
-    return out.select(*rows.columns, pred.alias("prediction"))
-
-
-def trip_duration_model(clean: DataFrame, seed: int = 7, test_share: float = 0.2) -> DataFrame:
-    """Fit the back-off model on a random split and report held-out accuracy.
-
-    Rows: metric (mae, rmse, r2), the model's value on the held-out trips, the value of the
-    global-mean baseline, and the held-out and training trip counts.
+    A trip is expected to take the median duration of its distance band, times a factor for its hour and weekday
+    and one for its route. A factor is the group's median ratio to the band's duration, drawn towards 1 when the
+    group has few trips. Distances and groups without training trips fall back to the median of all and to 1.
+    Every table that the trips meet holds one row for each band, hour or route, never trips.
     """
-    data = _features(clean)
-    train, test = data.randomSplit([1.0 - test_share, test_share], seed=seed)
-    model = fit_duration_model(train)
-    scored = predict_duration(model, test)
-    mean_y = test.select(F.avg("y")).first()[0]
-    err = F.col("y") - F.col("prediction")
-    base = F.col("y") - F.lit(model["global"])
-    m = scored.agg(
-        F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.sum(err * err).alias("sse"),
-        F.avg(F.abs(base)).alias("b_mae"), F.sqrt(F.avg(base * base)).alias("b_rmse"),
-        F.sum(base * base).alias("b_sse"),
-        F.sum((F.col("y") - F.lit(mean_y)) ** 2).alias("sst"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    n_train = train.count()
-    sst = m["sst"] or float("nan")
-    rows = [
-        ("mae", m["mae"], m["b_mae"]),
-        ("rmse", m["rmse"], m["b_rmse"]),
-        ("r2", 1.0 - m["sse"] / sst, 1.0 - m["b_sse"] / sst),
-    ]
-    return clean.sparkSession.createDataFrame(
-        [(k, float(v), float(b), int(m["n"]), int(n_train)) for k, v, b in rows],
-        "metric string, model_value double, baseline_value double, test_trips bigint, "
-        "train_trips bigint")
+    known = _features(train)
+    overall = known.select(F.percentile_approx("trip_duration_minutes", 0.5, _ACCURACY)).first()[0] or 0.0
+    bands = bounded_broadcast(known.groupBy("band").agg(F.percentile_approx("trip_duration_minutes", 0.5, _ACCURACY).alias("usual")))
+    ratios = known.join(bands, "band").where("usual > 0").withColumn("ratio", F.col("trip_duration_minutes") / F.col("usual"))
+    found, minutes = _features(trips).join(bands, "band", "left"), F.coalesce("usual", F.lit(overall))
+    for i, keys in enumerate(DURATION_GROUPS):
+        n = F.count(F.lit(1))
+        factor = (n * F.percentile_approx("ratio", 0.5, _ACCURACY) + SHRINK) / (n + SHRINK)
+        found = found.join(bounded_broadcast(ratios.groupBy(*keys).agg(factor.alias(f"factor_{i}"))), list(keys), "left")
+        minutes = minutes * F.coalesce(f"factor_{i}", F.lit(1.0))
+    return found.select(*trips.columns, minutes.alias("predicted_minutes"))
+
+
+def trip_duration_model(clean: DataFrame, split_at: dt.datetime = dt.datetime(2026, 1, 25)) -> DataFrame:
+    """Predicted and true duration of every trip from ``split_at`` on, learned from the trips before."""
+    later = F.col("pickup_datetime") >= F.lit(split_at).cast("timestamp_ntz")
+    return predict_durations(clean.where(~later), clean.where(later)).select(
+        "pickup_datetime", "pickup_location_id", "dropoff_location_id", "trip_distance", "trip_duration_minutes", "predicted_minutes")
 
 
 # --- demand forecast ------------------------------------------------------------------------------
@@ -150,31 +116,25 @@ def history_end(daily: DataFrame, min_share_of_median: float = 0.1) -> dt.date:
 
 
 def daily_demand_forecast(clean: DataFrame, zones: DataFrame, end: dt.date, horizon: int = 7,
-                          weeks: int = 4) -> DataFrame:
+                          half_life: float = 28.0) -> DataFrame:
     """Trips per pickup zone for each of ``horizon`` days after ``end``.
 
-    Seasonal by weekday: the forecast for a day is the zone's mean trips on the same weekday
-    over the last ``weeks`` weeks up to ``end``, days without trips counting as 0. The zone x
-    day grid comes from ``sequence`` on each zone row, not from a join of all pairs.
+    The forecast for a day is the zone's mean trips on the same weekday over the whole history up to ``end``, days
+    without trips counting as 0. A day weighs half as much as one ``half_life`` days later.
     """
-    start = end - dt.timedelta(days=7 * weeks - 1)
-    d = F.col("pickup_date")
-    counts = (clean.where((d >= F.lit(start)) & (d <= F.lit(end)))
-              .groupBy("pickup_location_id", "pickup_date").agg(F.count(F.lit(1)).alias("n")))
-    grid = zones.select(F.col("location_id").alias("pickup_location_id"),
-                        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("pickup_date"))
-    filled = (grid.join(counts, ["pickup_location_id", "pickup_date"], "left")
-              .select("pickup_location_id", F.dayofweek("pickup_date").alias("dow"),
-                      F.coalesce("n", F.lit(0)).alias("n")))
-    profile = filled.groupBy("pickup_location_id", "dow").agg(F.avg("n").alias("forecast_trips"))
-    days = zones.select(F.col("location_id").alias("pickup_location_id"),
-                        F.explode(F.sequence(F.lit(end + dt.timedelta(days=1)),
-                                             F.lit(end + dt.timedelta(days=horizon))))
-                        .alias("forecast_date"))
-    return (days.withColumn("dow", F.dayofweek("forecast_date"))
-            .join(profile, ["pickup_location_id", "dow"], "left")
-            .select("pickup_location_id", "forecast_date",
-                    F.coalesce("forecast_trips", F.lit(0.0)).alias("forecast_trips")))
+    def weight(day: str):
+        return F.pow(F.lit(0.5), F.datediff(F.lit(end), F.col(day)) / half_life)
+
+    counts = clean.where(F.col("pickup_date") <= F.lit(end)).groupBy("pickup_location_id", "pickup_date").agg(F.count(F.lit(1)).alias("n"))
+    trips = counts.groupBy("pickup_location_id", F.dayofweek("pickup_date").alias("dow")).agg(F.sum(F.col("n") * weight("pickup_date")).alias("trips"))
+    days = (clean.where(F.col("pickup_date") <= F.lit(end)).agg(F.min("pickup_date").alias("first"))
+            .select(F.explode(F.sequence("first", F.lit(end))).alias("day")))
+    weights = days.groupBy(F.dayofweek("day").alias("dow")).agg(F.sum(weight("day")).alias("weight"))
+    ahead = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))
+    return (zones.select(F.col("location_id").alias("pickup_location_id"), F.explode(ahead).alias("forecast_date"))
+            .withColumn("dow", F.dayofweek("forecast_date"))
+            .join(trips, ["pickup_location_id", "dow"], "left").join(weights, "dow", "left")
+            .select("pickup_location_id", "forecast_date", F.coalesce(F.col("trips") / F.col("weight"), F.lit(0.0)).alias("forecast_trips")))
 
 
 # --- demand-shape clusters ------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from tripmart.functions.sqltext import ident, literal
 from tripmart.schemas import (
     INVALID_DATETIME_ORDER, INVALID_PASSENGERS, NEGATIVE_DISTANCE, NEGATIVE_FARE, NEGATIVE_TIP,
     NEGATIVE_TOTAL, NULL_DATETIME, NULL_LOCATION, NULL_METRIC, ORPHAN_LOCATION, QUARANTINE_SOURCE,
-    RAW_TRIP_COLUMNS,
+    RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA,
 )
 
 _PU_KNOWN = "_pu_known"
@@ -64,8 +64,8 @@ def error_type_sql(pu_known: str = _PU_KNOWN, do_known: str = _DO_KNOWN) -> str:
     return "CASE " + " ".join(f"WHEN {cond} THEN {literal(label)}" for cond, label in rules) + " END"
 
 
-def classify_issues(bronze_trips: DataFrame, raw_zones: DataFrame) -> DataFrame:
-    """Every bronze trip, unchanged, plus ``error_type`` (NULL when valid).
+def classify_issues(bronze_trips: DataFrame, raw_zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every bronze trip, unchanged, plus ``error_type`` (NULL when valid) and the columns of ``keep``.
 
     The zone-id set is broadcast behind a size check, so the fact table is never shuffled:
     two broadcast hash joins and one projection, all inside one codegen stage.
@@ -74,11 +74,11 @@ def classify_issues(bronze_trips: DataFrame, raw_zones: DataFrame) -> DataFrame:
     flagged = _flag_known(_flag_known(bronze_trips, ids, "PULocationID", _PU_KNOWN),
                           ids, "DOLocationID", _DO_KNOWN)
     return flagged.selectExpr(*[ident(c) for c in RAW_TRIP_COLUMNS],
-                              f"{error_type_sql()} AS error_type")
+                              f"{error_type_sql()} AS error_type", *map(ident, keep))
 
 
-def clean_columns(valid: DataFrame) -> DataFrame:
-    """Typed, labelled and calendar columns of valid bronze trips (no trip_id)."""
+def clean_columns(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, labelled and calendar columns of valid bronze trips (no trip_id), and the columns of ``keep``."""
     pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"
     hour = cal.pickup_hour(pickup)
     return valid.selectExpr(
@@ -99,16 +99,17 @@ def clean_columns(valid: DataFrame) -> DataFrame:
         f"{cal.is_weekend(pickup)} AS is_weekend",
         f"{cal.time_period(hour)} AS time_period",
         f"{cal.duration_minutes(pickup, dropoff)} AS trip_duration_minutes",
+        *map(ident, keep),
     )
 
 
-def clean_trips(classified: DataFrame) -> DataFrame:
+def clean_trips(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The silver clean-trip rows: valid trips only, repeats kept, with a unique ``trip_id``.
 
     ``trip_id`` comes from ``monotonically_increasing_id`` (partition id in the high bits), so it
     is unique without a global sort or shuffle; ids are not consecutive.
     """
-    typed = clean_columns(classified.where(F.col("error_type").isNull()))
+    typed = clean_columns(classified.where(F.col("error_type").isNull()), keep)
     return typed.select((F.monotonically_increasing_id() + 1).alias("trip_id"), *typed.columns)
 
 
@@ -120,7 +121,7 @@ def raw_record_json(cols: list[str] = RAW_TRIP_COLUMNS) -> str:
     return f"to_json(struct({fields}), {options})"
 
 
-def quarantine_rows(classified: DataFrame, created_at: Column | None = None) -> DataFrame:
+def quarantine_rows(classified: DataFrame, created_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One quarantine row per rejected trip: id, source table, reason, raw JSON, load time."""
     loaded = created_at if created_at is not None else F.localtimestamp()
     rejected = classified.where(F.col("error_type").isNotNull())
@@ -130,4 +131,12 @@ def quarantine_rows(classified: DataFrame, created_at: Column | None = None) ->
         F.col("error_type"),
         F.expr(raw_record_json()).alias("invalid_record_data"),
         loaded.cast("timestamp_ntz").alias("created_at"),
+        *keep,
     )
+
+
+def stored_records(issues: DataFrame) -> DataFrame:
+    """Quarantine rows with the raw trip columns that their stored records hold, exactly as they were loaded."""
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
+    record = F.from_json("invalid_record_data", RAW_TRIP_SCHEMA, options)
+    return issues.withColumn("_record", record).select(*issues.columns, "_record.*")

@@ -1,7 +1,8 @@
 """The input tables of a folder and the layers derived from them, built lazily.
 
 A folder holds ``taxi_trips.parquet`` (raw trips), ``taxi_zones.parquet`` (the zone lookup as
-parsed from its CSV), and optionally ``legacy_trips.parquet`` and ``load_audit.parquet``.
+parsed from its CSV), and optionally ``legacy_trips.parquet``, ``load_audit.parquet``, and deliveries:
+``trip_files.parquet`` with their trips in ``delivered_trips.parquet``.
 Every property is a lazy DataFrame; nothing is computed until a job runs an action.
 """
 
@@ -19,6 +20,8 @@ from tripmart.sources import zones as zone_source
 TRIPS_FILE = "taxi_trips.parquet"
 LEGACY_TRIPS_FILE = "legacy_trips.parquet"
 ZONES_FILE = "taxi_zones.parquet"
+DELIVERIES_FILE = "trip_files.parquet"
+DELIVERED_TRIPS_FILE = "delivered_trips.parquet"
 AUDIT_FILE = "load_audit.parquet"
 
 

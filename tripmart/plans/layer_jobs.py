@@ -8,16 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import constraints, gold, questions
-from tripmart.plans import refresh
-from tripmart.plans.inputs import LEGACY_TRIPS_FILE, TRIPS_FILE, ZONES_FILE, TripInputs
+from tripmart.operators import constraints, gold, questions, silver
+from tripmart.plans import deliveries, refresh
+from tripmart.plans.inputs import DELIVERED_TRIPS_FILE, DELIVERIES_FILE, LEGACY_TRIPS_FILE, TRIPS_FILE, ZONES_FILE, TripInputs
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import (
     BRONZE_TRIPS, BRONZE_ZONES, GOLD_DAILY_MART, GOLD_DAILY_VIEW, GOLD_ENRICHED,
-    GOLD_ZONE_PERFORMANCE, RAW_TRIP_COLUMNS, SILVER_ISSUES, SILVER_TRIPS, SILVER_ZONES,
+    GOLD_ZONE_PERFORMANCE, PUBLISHED_RELATIONS, RAW_TRIP_COLUMNS, SILVER_ISSUES, SILVER_TRIPS, SILVER_ZONES,
 )
 from tripmart.session import new_run_dir
 from tripmart.sources.conform import diff_columns
+from tripmart.sources.trips import to_current_layout
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -200,3 +201,51 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily trip mart as a full refresh and read it back sorted by date."""
     return _written(spark, data_dir, "daily-mart", GOLD_DAILY_MART, lambda s: s.daily,
                     _unique(GOLD_DAILY_MART, "pickup_date")).orderBy("pickup_date")
+
+
+def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the layers empty, query them, run the first refresh, and count the rows of each relation again."""
+    wh = new_warehouse(spark, "first-load")
+    src = TripInputs(spark, data_dir)
+    refresh.create_layers(wh)
+    names = [name for name, _ in PUBLISHED_RELATIONS]
+    before = {name: wh.table(name).count() for name in names}
+    refresh.refresh_medallion(wh, src.path(TRIPS_FILE), src.path(ZONES_FILE))
+    rows = [(*name.split("."), len(wh.table(name).columns), before[name], wh.table(name).count()) for name in names]
+    return spark.createDataFrame(rows, "namespace string, name string, column_count int, rows_before bigint, rows_after bigint")
+
+
+def backfill_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current trip file and the one in the older layout; trips and money by date and file.
+
+    Each file is a batch of its own in the bronze table, which tells where a trip came from.
+    """
+    wh = new_warehouse(spark, "backfill")
+    src = TripInputs(spark, data_dir)
+    batch = "legacy_trips"
+    refresh.refresh_medallion(wh, src.path(TRIPS_FILE), src.path(ZONES_FILE))
+    refresh.load_increment(wh, to_current_layout(spark.read.parquet(src.path(LEGACY_TRIPS_FILE))), batch)
+    source = F.when(F.col("_metadata.file_path").contains(f"/batch-{batch}/"), batch).otherwise("taxi_trips")
+    bronze = wh.table(BRONZE_TRIPS).select("*", source.alias("source"))
+    valid = silver.classify_issues(bronze, wh.table(BRONZE_ZONES), keep=("source",)).where("error_type IS NULL")
+    return valid.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "source").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+        F.sum(F.coalesce("Airport_fee", F.lit(0.0))).alias("airport_fees"))
+
+
+def _delivered(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    wh = new_warehouse(spark, purpose)
+    src = TripInputs(spark, data_dir)
+    deliveries.load_deliveries(wh, spark.read.parquet(src.path(DELIVERIES_FILE)),
+                               spark.read.parquet(src.path(DELIVERED_TRIPS_FILE)), src.bronze_zones)
+    return wh
+
+
+def load_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered trip files, corrected files in place of earlier ones; the daily mart afterwards."""
+    return _delivered(spark, data_dir, "deliveries").table(GOLD_DAILY_MART)
+
+
+def daily_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered trip file changed the daily mart: trips and revenue of its dates before and after."""
+    return deliveries.mart_restatements(_delivered(spark, data_dir, "restatements"))

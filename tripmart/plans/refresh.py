@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.dims import bounded_broadcast
 from tripmart.operators import constraints, gold, silver
 from tripmart.plans.warehouse import FAILED, SUCCESS, Warehouse
 from tripmart.schemas import (
-    BRONZE_TRIPS, BRONZE_ZONES, GOLD_DAILY_MART, GOLD_DAILY_VIEW, GOLD_ENRICHED,
-    GOLD_ZONE_PERFORMANCE, PUBLISHED_RELATIONS, SILVER_BOROUGH_MAX, SILVER_ISSUES,
+    BRONZE_TRIPS, BRONZE_ZONES, GOLD_DAILY_MART, GOLD_DAILY_SUMS, GOLD_DAILY_VIEW, GOLD_ENRICHED,
+    GOLD_ZONE_PERFORMANCE, PUBLISHED_RELATIONS, RAW_TRIP_SCHEMA, RAW_ZONE_FIELDS, SILVER_BOROUGH_MAX, SILVER_ISSUES,
     SILVER_SERVICE_ZONE_MAX,
     SILVER_TRIPS, SILVER_ZONES,
 )
@@ -170,12 +170,19 @@ def silver_transform(wh: Warehouse, log: RunLog | None = None,
     return counts
 
 
+def daily_partial_sums(clean: DataFrame) -> DataFrame:
+    """What one load adds to each date of the daily mart, with the largest ``trip_id`` it used."""
+    ids = clean.groupBy("pickup_date").agg(F.max("trip_id").alias("last_trip_id"))
+    return gold.daily_sums(clean).join(ids, "pickup_date")
+
+
 def gold_mart_build(wh: Warehouse, log: RunLog | None = None) -> dict[str, int]:
     """Write the daily mart and publish the three gold views over the silver tables."""
     log = log or RunLog()
 
     def step() -> int:
-        daily = gold.daily_summary(wh.table(SILVER_TRIPS))
+        wh.replace_table(GOLD_DAILY_SUMS, daily_partial_sums(wh.table(SILVER_TRIPS)), made_from=SILVER_TRIPS)
+        daily = gold.round_daily(gold.merge_daily_sums(wh.table(GOLD_DAILY_SUMS))).orderBy("pickup_date")
 
         def validate(mart: DataFrame) -> None:
             constraints.raise_on_violations(constraints.primary_key(mart, GOLD_DAILY_MART, "pickup_date"))
@@ -211,10 +218,12 @@ def run_audit(wh: Warehouse, log: RunLog) -> DataFrame:
 def publish_layers(wh: Warehouse) -> DataFrame:
     """Register every layer by name (namespaces, latest table versions, views); repeatable.
 
+    Tables that nothing has been loaded into yet are created empty.
+
     Returns one row per published relation: namespace, name and kind (table or view). Raises
     when a relation is missing or has the wrong kind after publishing.
     """
-    wh.publish(GOLD_VIEWS)
+    create_layers(wh)
     rows = []
     for full_name, kind in PUBLISHED_RELATIONS:
         ns, name = full_name.split(".")
@@ -227,39 +236,89 @@ def publish_layers(wh: Warehouse) -> DataFrame:
 
 
 def load_increment(wh: Warehouse, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Add one batch of raw trips to all layers and upsert the touched dates of the daily mart.
+    """Add one batch of raw trips to all layers and bring the daily mart up to date.
 
     The batch's rows go to the bronze trips, its valid rows to the clean trips (ids continue after
-    the current maximum) and its rejects to the quarantine; each mart date among its valid trips is
-    recomputed from all clean trips of that date, other dates stay as they were. Each table takes a
-    batch id once, so a load that failed at any point can be repeated with the same batch and adds
-    only what is missing, and a batch that was loaded before changes nothing.
+    the largest one) and its rejects to the quarantine. The mart is the sum of what each load added to
+    its dates, so no older trip is read. Each table version takes a batch id once: a load that failed at
+    any point can be repeated with the same batch and adds only what is missing, a batch that was loaded
+    before changes nothing, and after a full refresh it can be added again.
     """
     log = RunLog()
-    if wh.has_batch(GOLD_DAILY_MART, batch_id):
-        return wh.table(GOLD_DAILY_MART)
-    first_id = wh.table(SILVER_TRIPS).select(F.max("trip_id")).first()[0] or 0
+    first_id = wh.table(GOLD_DAILY_SUMS).select(F.max("last_trip_id")).first()[0] or 0
     first_issue = wh.table(SILVER_ISSUES).select(F.max("issue_id")).first()[0] or 0
 
     trips = trip_source.conform_trips(batch)
     classified = silver.classify_issues(trips, wh.table(BRONZE_ZONES))
-    clean = silver.clean_trips(classified)
+    clean = silver.clean_trips(classified).withColumn("trip_id", F.col("trip_id") + first_id)
 
-    def step() -> int:
+    def others() -> None:
         wh.add_batch(BRONZE_TRIPS, trips, batch_id)
         wh.add_batch(SILVER_ISSUES, silver.quarantine_rows(classified, F.lit(dt.datetime.now()))
                      .withColumn("issue_id", F.col("issue_id") + first_issue), batch_id)
-        return wh.add_batch(SILVER_TRIPS, clean.withColumn("trip_id", F.col("trip_id") + first_id), batch_id)
 
-    _audited(wh, log, SILVER_TRIPS, step)
+    _add_clean(wh, log, clean, batch_id, others)
+    return wh.table(GOLD_DAILY_MART)
 
-    def upsert() -> int:
-        touched = bounded_broadcast(clean.select("pickup_date").distinct())
-        recomputed = gold.round_daily(
-            gold.daily_sums(wh.table(SILVER_TRIPS).join(touched, "pickup_date", "left_semi")))
-        kept = wh.table(GOLD_DAILY_MART).join(touched, "pickup_date", "left_anti")
-        return wh.replace_table(GOLD_DAILY_MART, kept.unionByName(recomputed).orderBy("pickup_date"))
 
-    _audited(wh, log, GOLD_DAILY_MART, upsert)
-    wh.mark_batch(GOLD_DAILY_MART, batch_id)
-    return wh.table(GOLD_DAILY_MART)
+def _add_clean(wh: Warehouse, log: RunLog, clean: DataFrame, batch_id: str, others: Callable[[], None] | None = None) -> None:
+    """Add clean trips as one batch, after ``others`` has added what goes with them, and update the daily mart."""
+    def add() -> int:
+        if others is not None:
+            others()
+        return wh.add_batch(SILVER_TRIPS, clean, batch_id)
+
+    def update() -> int:
+        wh.add_batch(GOLD_DAILY_SUMS, daily_partial_sums(clean), batch_id)
+        sums = gold.merge_daily_sums(wh.table(GOLD_DAILY_SUMS))
+        return wh.replace_table(GOLD_DAILY_MART, gold.round_daily(sums).orderBy("pickup_date"))
+
+    if not wh.has_batch(GOLD_DAILY_SUMS, batch_id):
+        interrupted = wh.batch_rows(SILVER_TRIPS, batch_id) > 0
+        _audited(wh, log, SILVER_TRIPS, add)
+        if interrupted:  # the sums may have been rebuilt since, with this batch's trips or without
+            gold_mart_build(wh, log)
+    _audited(wh, log, GOLD_DAILY_MART, update)
+
+
+def replay_quarantine(wh: Warehouse, zones: DataFrame | str) -> DataFrame:
+    """Validate the quarantined trips again with another zone lookup; returns those that became clean trips.
+
+    Trips are rebuilt from their stored records alone. Those now valid are added to the clean trips and the daily
+    mart and leave the quarantine; the others stay with the first rule that they break now. The quarantine's
+    version names the batch, so a replay that stopped can be repeated and moves each trip once.
+    """
+    log = RunLog()
+    load_bronze_zones(wh, zones, log)
+    lookup = wh.table(BRONZE_ZONES)
+    dimension = silver.dedupe_zones(lookup)
+    check_zone_lengths(dimension)
+    issues = wh.table(SILVER_ISSUES)
+    batch_id = f"replay of {wh.location(SILVER_ISSUES).rsplit('/', 1)[-1]}"
+    kept = [c for c in issues.columns if c != "error_type"]
+    classified = silver.classify_issues(silver.stored_records(issues).drop("error_type"), lookup, keep=tuple(kept))
+    first_id = wh.table(GOLD_DAILY_SUMS).select(F.max("last_trip_id")).first()[0] or 0
+    _add_clean(wh, log, silver.clean_trips(classified).withColumn("trip_id", F.col("trip_id") + first_id), batch_id)
+    recovered = wh.batch(SILVER_TRIPS, batch_id)
+    wh.replace_table(SILVER_ZONES, dimension)
+    wh.replace_table(SILVER_ISSUES, classified.where("error_type IS NOT NULL").select(issues.columns), made_from=SILVER_ISSUES)
+    return recovered.drop("trip_id")
+
+
+def create_layers(wh: Warehouse) -> None:
+    """Create every table that the warehouse lacks, empty but with its columns and types, and the views.
+
+    The types come from the operators that fill the tables. Tables that exist keep their rows.
+    """
+    spark, existing = wh.spark, wh.latest_versions()
+    trips = spark.createDataFrame([], RAW_TRIP_SCHEMA)
+    zones = spark.createDataFrame([], ", ".join(f"{n} {t.simpleString()}" for n, t in RAW_ZONE_FIELDS))
+    classified = silver.classify_issues(trips, zones)
+    clean = silver.clean_trips(classified)
+    tables = {BRONZE_TRIPS: trips, BRONZE_ZONES: zones, SILVER_ZONES: silver.dedupe_zones(zones), SILVER_TRIPS: clean,
+              SILVER_ISSUES: silver.quarantine_rows(classified), GOLD_DAILY_SUMS: daily_partial_sums(clean),
+              GOLD_DAILY_MART: gold.round_daily(gold.daily_sums(clean))}
+    missing = {name: wh.write_version(name, df)[0] for name, df in tables.items() if name not in existing}
+    if missing:
+        wh.publish_versions(missing)
+    wh.publish(GOLD_VIEWS)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import analytics, gold, graph, models, quality, questions, sketches
+from tripmart.operators import analytics, fleet, gold, graph, models, quality, questions, sketches
 from tripmart.operators import audit as audit_reports
 from tripmart.plans.inputs import TripInputs
 from tripmart.schemas import RAW_TRIP_COLUMNS
@@ -310,7 +310,7 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of the back-off duration predictor against a global mean."""
+    """Predicted and true duration of every later trip, learned from the earlier ones."""
     return models.trip_duration_model(TripInputs(spark, data_dir).clean)
 
 
@@ -324,3 +324,8 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones clustered by the shape of their hourly pickup profile."""
     return models.zone_demand_clusters(TripInputs(spark, data_dir).clean)
+
+
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the largest number of trips under way at once, and when."""
+    return fleet.peak_concurrent_trips(TripInputs(spark, data_dir).clean)

@@ -24,7 +24,8 @@ from tripmart.schemas import AUDIT_SCHEMA, AUDIT_TABLE, NAMESPACES
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
-_BATCH_SCHEMA = "relation string, batch_id string"
+_BATCH_SCHEMA = "version string, batch_id string"
+_MANIFEST_SCHEMA = "relation string, location string, switch long"
 
 
 class Warehouse:
@@ -37,6 +38,7 @@ class Warehouse:
         self.audit_path = os.path.join(self.root, "audit", "load_audit")
         self._audit_bound = False
         self._next_audit_id: int | None = None
+        self._next_switch: int | None = None
 
     # --- namespaces and registration ----------------------------------------------------------
 
@@ -49,7 +51,13 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name)
 
+    def _drop_if(self, name: str, view: bool) -> None:
+        """Free a name that is now a view, or now a table. Tables are external, so their files stay."""
+        if self.exists(name) and (self.spark.catalog.getTable(name).tableType == "VIEW") == view:
+            self.spark.sql(f"DROP {'VIEW' if view else 'TABLE'} {name}")
+
     def _register(self, name: str, location: str) -> None:
+        self._drop_if(name, view=True)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
@@ -63,10 +71,15 @@ class Warehouse:
         return os.path.join(self.root, ns, table, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
 
     def _record(self, versions: dict[str, str]) -> None:
-        now = dt.datetime.now()
-        rows = [(name, location, now) for name, location in versions.items()]
-        (self.spark.createDataFrame(rows, "relation string, location string, committed_at timestamp_ntz")
-         .coalesce(1).write.mode("append").parquet(self.manifest_path))
+        if self._next_switch is None:
+            try:
+                last = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path).select(F.max("switch")).first()[0]
+            except AnalysisException:  # no table has been written under this root yet
+                last = None
+            self._next_switch = (last or 0) + 1
+        rows = [(name, location, self._next_switch) for name, location in versions.items()]
+        self._next_switch += 1
+        (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path))
 
     # --- writes -------------------------------------------------------------------------------
 
@@ -93,32 +106,56 @@ class Warehouse:
         self._record(versions)
 
     def replace_table(self, name: str, df: DataFrame,
-                      validate: Callable[[DataFrame], None] | None = None) -> int:
-        """Full refresh of ``name`` from ``df``; ``validate`` may reject the written version."""
+                      validate: Callable[[DataFrame], None] | None = None, made_from: str | None = None) -> int:
+        """Full refresh of ``name`` from ``df``; ``validate`` may reject the written version.
+
+        The new version counts as holding the batches of the table that it was ``made_from``.
+        """
         location, rows = self.write_version(name, df)
+        if made_from is not None:
+            self._mark(location, self._batches(self.location(made_from)))
         if validate is not None:
             validate(self.spark.read.parquet(location))
         self.publish_version(name, location)
         return rows
 
-    def has_batch(self, name: str, batch_id: str) -> bool:
-        """Whether the batch was added to ``name`` (or marked as done for it) completely."""
+    def _batches(self, location: str) -> set[str]:
+        """Ids of the batches that one version of a table holds completely."""
         try:
-            done = self.spark.read.schema(_BATCH_SCHEMA).parquet(f"{self.root}/_batches")
+            marks = self.spark.read.schema(_BATCH_SCHEMA).parquet(f"{self.root}/_batches")
         except AnalysisException:  # no batch has been added under this root yet
-            return False
-        return not done.where((F.col("relation") == name) & (F.col("batch_id") == batch_id)).isEmpty()
+            return set()
+        return {r.batch_id for r in marks.where(F.col("version") == os.path.basename(location)).collect()}
+
+    def has_batch(self, name: str, batch_id: str) -> bool:
+        """Whether the batch was added completely to the current version of ``name``.
+
+        A full refresh makes a new version, which holds no batch yet.
+        """
+        return batch_id in self._batches(self.location(name))
 
     def mark_batch(self, name: str, batch_id: str) -> None:
-        (self.spark.createDataFrame([(name, batch_id)], _BATCH_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_batches"))
+        self._mark(self.location(name), {batch_id})
+
+    def _mark(self, location: str, batch_ids: set[str]) -> None:
+        if batch_ids:
+            rows = [(os.path.basename(location), b) for b in batch_ids]
+            self.spark.createDataFrame(rows, _BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_batches")
 
-    def _batch_rows(self, name: str, folder: str) -> int:
+    def batch(self, name: str, batch_id: str) -> DataFrame:
+        """The rows that the current version of ``name`` has from a batch; raises if there is none."""
+        return self.spark.read.schema(self.table(name).schema).parquet(self._batch_folder(name, batch_id))
+
+    def batch_rows(self, name: str, batch_id: str) -> int:
+        """How many rows the current version of ``name`` has from a batch, marked or not."""
         try:
-            return self.spark.read.schema(self.table(name).schema).parquet(folder).count()
+            return self.batch(name, batch_id).count()
         except AnalysisException:  # the folder doesn't exist
             return 0
 
+    def _batch_folder(self, name: str, batch_id: str) -> str:
+        return f"{self.location(name)}/batch-{quote(batch_id, safe='')}"
+
     def add_batch(self, name: str, df: DataFrame, batch_id: str) -> int:
         """Add ``df`` to the current version of ``name``, once for each ``batch_id``; returns its rows.
 
@@ -127,8 +164,7 @@ class Warehouse:
         the writer died while files were being moved into place, their number differs from that of
         ``df``; this raises, as nothing is deleted here.
         """
-        folder = f"{self.location(name)}/batch-{quote(batch_id, safe='')}"
-        rows = self._batch_rows(name, folder)
+        folder, rows = self._batch_folder(name, batch_id), self.batch_rows(name, batch_id)
         if self.has_batch(name, batch_id):
             return rows
         if rows:
@@ -149,6 +185,7 @@ class Warehouse:
 
     def create_view(self, name: str, sql: str) -> None:
         self.ensure_namespaces()
+        self._drop_if(name, view=False)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
 
     def table(self, name: str) -> DataFrame:
@@ -168,16 +205,30 @@ class Warehouse:
 
     def log_audit(self, target_table: str, status: str, rows_processed: int) -> int:
         """Append one audit row; ``audit_id`` is one more than the largest so far."""
+        first = self._audit_ids(1)
+        self._append_audit(self.spark.createDataFrame(
+            [(first, target_table, status, int(rows_processed), dt.datetime.now())], AUDIT_SCHEMA))
+        return first
+
+    def log_audits(self, rows: DataFrame) -> None:
+        """Append an audit row for each of ``rows`` (target table, status, rows processed), in their order."""
+        place = F.monotonically_increasing_id() + self._audit_ids(rows.count())
+        self._append_audit(rows.coalesce(1).select(
+            place.alias("audit_id"), "target_table", "status", "rows_processed",
+            F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("execution_time")))
+
+    def _append_audit(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.mode("append").parquet(self.audit_path)
+        self.spark.catalog.refreshTable(AUDIT_TABLE)
+
+    def _audit_ids(self, count: int) -> int:
+        """The first of ``count`` new audit ids."""
         self._ensure_audit()
         if self._next_audit_id is None:
             last = self.spark.read.parquet(self.audit_path).select(F.max("audit_id")).first()[0]
             self._next_audit_id = (last or 0) + 1
-        audit_id = self._next_audit_id
-        self._next_audit_id += 1
-        row = [(audit_id, target_table, status, int(rows_processed), dt.datetime.now())]
-        (self.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.audit_path))
-        return audit_id
+        self._next_audit_id += count
+        return self._next_audit_id - count
 
     def audit_rows(self, audit_ids: list[int]) -> DataFrame:
         return (self.spark.read.parquet(self.audit_path).where(F.col("audit_id").isin(audit_ids))
@@ -192,7 +243,7 @@ class Warehouse:
         except AnalysisException:  # no table has been written under this root yet
             return {}
         latest = m.groupBy("relation").agg(
-            F.max_by("location", "committed_at").alias("location"))
+            F.max_by("location", "switch").alias("location"))
         return {r["relation"]: r["location"] for r in latest.collect()}
 
     def publish(self, views: dict[str, str]) -> None:

@@ -97,6 +97,7 @@ SILVER_ISSUES = "silver.data_quality_issues"
 GOLD_ENRICHED = "gold.vw_trip_enriched"
 GOLD_ZONE_PERFORMANCE = "gold.vw_zone_performance"
 GOLD_DAILY_MART = "gold.mart_daily_trip_summary"
+GOLD_DAILY_SUMS = "gold.daily_trip_sums"
 GOLD_DAILY_VIEW = "gold.vw_daily_trip_summary"
 AUDIT_TABLE = "audit.load_audit"
 NAMESPACES: tuple[str, ...] = ("bronze", "silver", "gold", "audit")

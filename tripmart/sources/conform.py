@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tripmart.functions.sqltext import ident
+from tripmart.functions.sqltext import ident, literal
 
 log = logging.getLogger(__name__)
 
@@ -57,3 +57,27 @@ def conform(df: DataFrame, fields: list[tuple[str, T.DataType]], source: str) ->
         exprs.append(q if by_name[name].dataType == dtype
                      else f"CAST({q} AS {dtype.simpleString()}) AS {q}")
     return df.selectExpr(*exprs)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file with a header as text, byte for byte; a row with too few or too many values raises.
+
+    Quoted text may hold line breaks, so each file is read by one task: export large tables as many files.
+    """
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
+            .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
+def strict_cast_sql(column: str, kind: T.DataType) -> str:
+    """Text as ``kind``, where a whole number may end in ``.0``; text that doesn't fit raises and is named."""
+    q, name = ident(column), kind.simpleString()
+    text = f"regexp_replace({q}, '[.]0*$', '')" if isinstance(kind, (T.IntegerType, T.LongType)) else q
+    misfit = f"raise_error(concat({literal(f'{column} can not hold: ')}, {q}))"
+    return f"CASE WHEN {q} IS NOT NULL THEN coalesce(try_cast({text} AS {name}), CAST({misfit} AS {name})) END"
+
+
+def strict_casts(df: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Cast those of ``fields`` that ``df`` has from text, by exact name; other columns stay as they are."""
+    kinds = {n: t for n, t in fields if not isinstance(t, T.StringType)}
+    return df.selectExpr(*[f"{strict_cast_sql(c, kinds[c])} AS {ident(c)}" if c in kinds else ident(c) for c in df.columns])

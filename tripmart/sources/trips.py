@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.nulls import nans_to_nulls, tokens_to_nulls
-from tripmart.schemas import RAW_TRIP_FIELDS
-from tripmart.sources.conform import conform
+from tripmart.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_FIELDS
+from tripmart.sources.conform import conform, read_csv, strict_casts
 
 SUPPORTED_FORMATS = ("parquet", "csv")
 
@@ -17,13 +17,23 @@ def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
     """Read a trip file as-is. Unknown formats raise; a missing path raises from Spark."""
     if file_format not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported file format {file_format!r}; expected one of {SUPPORTED_FORMATS}")
-    reader = spark.read
-    if file_format == "csv":
-        # Text is kept byte for byte: no trimming of leading or trailing spaces.
-        return (reader.option("header", True).option("escape", '"')
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .csv(path))
-    return reader.parquet(path)
+    return read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
+
+
+#: Names that other file layouts give to columns of the current one.
+OTHER_LAYOUTS: tuple[dict[str, str], ...] = ({"airport_fee": "Airport_fee"},)
+
+
+def to_current_layout(raw: DataFrame) -> DataFrame:
+    """Rename the columns of a file in a known older layout; other files stay as they are.
+
+    A layout fits when it has a name for every column that the file lacks. Names are matched exactly.
+    """
+    lacking = set(RAW_TRIP_COLUMNS) - set(raw.columns)
+    for names in OTHER_LAYOUTS:
+        if lacking and lacking <= {new for old, new in names.items() if old in raw.columns}:
+            return raw.toDF(*[names.get(c, c) for c in raw.columns])
+    return raw
 
 
 def conform_trips(raw: DataFrame, source: str = "trip file") -> DataFrame:
@@ -34,7 +44,8 @@ def conform_trips(raw: DataFrame, source: str = "trip file") -> DataFrame:
 def load_trips(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read and conform a raw trip file (the bronze trip table's rows).
 
-    Missing-value tokens of a CSV file become NULL before the casts, so ``NA`` among numbers loads.
+    In a CSV file missing-value tokens become NULL, whole numbers may be written as decimals (``7.0``), and any
+    other value that doesn't fit its column fails the load.
     """
-    raw = read_raw(spark, path, file_format)
-    return conform_trips(tokens_to_nulls(raw) if file_format == "csv" else raw, os.path.basename(path.rstrip("/")))
+    raw, source = read_raw(spark, path, file_format), os.path.basename(path.rstrip("/"))
+    return conform_trips(strict_casts(tokens_to_nulls(raw), RAW_TRIP_FIELDS) if file_format == "csv" else raw, source)

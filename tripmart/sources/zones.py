@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.nulls import token_to_null_sql
-from tripmart.functions.sqltext import ident
+from tripmart.functions.nulls import tokens_to_nulls
 from tripmart.schemas import BRONZE_TEXT_MAX, RAW_ZONE_FIELDS
-from tripmart.sources.conform import conform
+from tripmart.sources.conform import conform, read_csv, strict_casts
 
 
 class TextTooLongError(ValueError):
@@ -22,10 +21,7 @@ def read_raw(spark: SparkSession, path: str, file_format: str | None = None) ->
     """Read the lookup. CSV is read as text (no type inference, no NA parsing) with a header."""
     fmt = file_format or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return (spark.read.option("header", True).option("escape", '"')
-                .option("inferSchema", False)
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .csv(path))
+        return read_csv(spark, path)
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unsupported file format {fmt!r}")
@@ -38,10 +34,7 @@ def normalize_zones(raw: DataFrame, source: str = "zone file") -> DataFrame:
     than failing the integer cast.
     """
     text = conform(raw, [(n, T.StringType()) for n, _ in RAW_ZONE_FIELDS], source)
-    return text.selectExpr(*[
-        f"CAST({token_to_null_sql(ident(n))} AS {t.simpleString()}) AS {ident(n)}"
-        for n, t in RAW_ZONE_FIELDS
-    ])
+    return strict_casts(tokens_to_nulls(text), RAW_ZONE_FIELDS)
 
 
 def check_text_length(zones: DataFrame, limits: dict[str, int]) -> None:

@@ -91,10 +91,11 @@ def best_branches(messages: DataFrame) -> DataFrame:
         last = steps[-1]
         above = last.select(F.col("tree_id").alias("t"), F.col("id").alias("i"), F.col("up").alias("next"),
                             F.col("total").alias("more"), F.col("depth").alias("further"))
-        found = last.join(above, (F.col("tree_id") == F.col("t")) & (F.col("up") == F.col("i")), "left")
-        steps.append(found.select("tree_id", "id", F.when(F.col("i").isNull(), F.col("up")).otherwise(F.col("next")).alias("up"),
-                                  (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                                  (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")).checkpoint())
+        open_ = last.where("up IS NOT NULL").join(above, (F.col("tree_id") == F.col("t")) & (F.col("up") == F.col("i")), "left")
+        moved = open_.select("tree_id", "id", F.when(F.col("i").isNull(), F.col("up")).otherwise(F.col("next")).alias("up"),
+                             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+                             (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))
+        steps.append(moved.unionByName(last.where("up IS NULL")).checkpoint())
     rooted = steps[-1].where("up IS NULL")
     leaves = rooted.join(links.select("tree_id", F.col("up").alias("id")).where("id IS NOT NULL"), ["tree_id", "id"], "left_anti")
     path = leaves.groupBy("tree_id").agg(F.max_by("id", F.struct("total", -F.col("id"))).alias("id"))

@@ -22,3 +22,13 @@ def test_totals_follow_signed_changes(spark, tmp_path):
     assert totals.commit("3", revised(count(first[:1]), count([(1, "c", "en", "one two", None)])))
     assert read() == {("a", "en"): (1, 0), (None, "de"): (1, 0), ("c", "en"): (1, 2)}
     assert totals.commit("4", inserted(count([]))) and len(read()) == 3
+
+
+def test_estimates_give_way_to_counts(spark, tmp_path):
+    from tripmart.llm.queries import token_totals
+
+    rows = [(1, "a", "en", "one two three", 13), (2, "a", "en", None, None), (3, None, "en", "one", 3), (4, "a", "en", "one " * 50, 200)]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, n_chars int").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {(r.source, r.docs, r.tokens) for r in token_totals(spark, str(tmp_path)).collect()}
+    plain = count_tokens(spark.read.parquet(str(tmp_path / "documents.parquet")), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "v")
+    assert found == {(r.source, r.docs, r.tokens) for r in plain.groupBy("source").agg({"*": "count", "tokens": "sum"}).toDF("source", "docs", "tokens").collect()}

@@ -62,7 +62,15 @@ def test_pages_round_trip(spark, tmp_path):
     holder = {1: 2, 3: 4}
     assert found == {i: (len((t or "").encode()), digest(t), "revisit" if i in holder else "response", holder.get(i))
                      for i, _, t, _ in pages if i}
-    path = packages.where("records > 0").first().path
+    path = packages.where("records > 0").first().path.removeprefix("file:")
     with zipfile.ZipFile(path) as package:
         assert gzip.decompress(package.read(ARCHIVE)).startswith(b"WARC/1.1\r\n")
     assert archived_pages(spark, df.where("page_id > 99")).count() == 0
+
+
+def test_large_ids_stay_exact(spark):
+    top = 2 ** 63 - 1
+    df = spark.createDataFrame([(top - i, "u", "same" if i < 3 else f"page {i}", None) for i in range(6)], SCHEMA)
+    found = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in archived_pages(spark, df).collect()}
+    assert found == {top: ("response", None, 4), top - 1: ("revisit", top, 4), top - 2: ("revisit", top, 4),
+                     **{top - i: ("response", None, 6) for i in range(3, 6)}}

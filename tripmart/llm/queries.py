@@ -17,7 +17,7 @@ from tripmart.llm.ngram_join import ngram_links
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import quality_verdicts
 from tripmart.llm.secret_scan import find_secrets
-from tripmart.llm.token_counts import TokenTotals, count_tokens, inserted
+from tripmart.llm.token_counts import TokenTotals, count_tokens, inserted, revised
 from tripmart.llm.vector_codes import compress_vectors
 from tripmart.llm.warc import archived_pages
 from tripmart.session import new_run_dir
@@ -97,14 +97,20 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, after committing all documents.
+    """Documents and tokens by source, language and tokenizer version.
 
-    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    Documents count at once with a token for every four characters. A second batch takes these estimates back and
+    adds the tokenizer's counts; it is sent twice, as after a lost answer, and counts once. ``tokenizers`` is the
+    folder of tokenizer files, by default the one that TOKENIZER_DIR names.
     """
     name = "byte_bpe_50k"
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], f"{name}.json")
+    docs = _read(spark, folder, "documents")
+    estimated = docs.select("source", "lang", F.lit(name).alias("tokenizer"), F.expr("n_chars div 4").alias("tokens"))
     totals = TokenTotals(spark, new_run_dir(spark, "token-totals"))
-    totals.commit("documents", inserted(count_tokens(_read(spark, folder, "documents"), path, name)))
+    totals.commit("arrived", inserted(estimated))
+    for _ in range(2):
+        totals.commit("tokenized", revised(estimated, count_tokens(docs, path, name)))
     return totals.totals()
 
 

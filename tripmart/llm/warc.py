@@ -28,6 +28,8 @@ from tripmart.session import new_run_dir
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Neighbouring records are read together up to about this many bytes.
 _RANGE_BYTES = 4_000_000
+#: A task reads ranges of about this many bytes at most, where there are more than the cluster has cores.
+_TASK_BYTES = 128_000_000
 _END, _END64, _LOCATOR64, _ENTRY, _LOCAL = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02", b"PK\x03\x04"
 
 
@@ -107,7 +109,7 @@ def package_members(file, size: int) -> dict[str, tuple[int, int]]:
     return found
 
 
-def _record(page_id: int, url: str, kind: str, digest: str, refers_to: int | None, payload: bytes) -> bytes:
+def _record(page_id: int, url: str, kind: str, digest: str, refers_to: str | None, payload: bytes) -> bytes:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     block = http if kind == "revisit" else http + payload
     head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": "1970-01-01T00:00:00Z",
@@ -137,12 +139,17 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     Every attempt of a task writes a file of its own name, and only those of successful attempts are
     returned, so a lost executor leaves at most a file that nobody reads.
     """
+    spark = pages.sparkSession
     pages = pages.where("page_id IS NOT NULL").select(
         F.col("page_id").cast("long"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha1("payload"))
     equal = (pages.where(F.length("payload") >= least_bytes).groupBy(F.col("digest").alias("of"))
              .agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint())
-    marked = pages.join(bounded_broadcast(equal), F.col("digest") == F.col("of"), "left").drop("of")
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
+    marked = pages.join(bounded_broadcast(equal), F.col("digest") == F.col("of"), "left").withColumn(
+        "refers_to", F.when(F.col("holder") != F.col("page_id"), F.col("holder").cast("string")))
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
     def write(frames):
         out, at, index = None, 0, []
@@ -150,11 +157,9 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         def records():
             nonlocal at
             for frame in frames:
-                for page_id, url, payload, digest, holder in frame.itertuples(index=False):
-                    revisit = not pd.isna(holder) and int(holder) != page_id
+                for page_id, url, payload, digest, refers_to in frame.itertuples(index=False):
                     name = base64.b32encode(bytes.fromhex(digest)).decode()
-                    data = _record(page_id, url, "revisit" if revisit else "response", name,
-                                   int(holder) if revisit else None, payload)
+                    data = _record(page_id, url, "response" if refers_to is None else "revisit", name, refers_to, payload)
                     index.append(json.dumps({"url": url, "page_id": page_id, "offset": at, "length": len(data)}))
                     at += len(data)
                     yield data
@@ -168,59 +173,66 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         out.close()
         yield pd.DataFrame({"path": [path], "records": [at and len(index)]})
 
-    return marked.select("page_id", "url", "payload", "digest", "holder").mapInPandas(write, "path string, records long").checkpoint()
+    return marked.select("page_id", "url", "payload", "digest", "refers_to").mapInPandas(write, "path string, records long").checkpoint()
 
 
 def _ranges(frames):
-    """Ranges of neighbouring records of each package, from its index."""
+    """Ranges of neighbouring records of each package, with the records' lengths, from its index."""
     for frame in frames:
         rows = []
         for path in frame.path:
             store, inner = open_store(path)
             with store.open_input_file(inner) as file:
                 members = package_members(file, file.size())
-                start, _ = members[ARCHIVE]
                 at, size = members[INDEX]
-                begin = length = 0
+                begin, held, lengths = members[ARCHIVE][0], 0, []
                 for line in file.read_at(size, at).splitlines():
-                    entry = json.loads(line)
-                    if length + entry["length"] > _RANGE_BYTES and length:
-                        rows.append((path, start + begin, length))
-                        begin, length = entry["offset"], 0
-                    length += entry["length"]
-                if length:
-                    rows.append((path, start + begin, length))
-        yield pd.DataFrame(rows, columns=["path", "start", "length"])
+                    length = json.loads(line)["length"]
+                    if lengths and held + length > _RANGE_BYTES:
+                        rows.append((path, begin, lengths))
+                        begin, held, lengths = begin + held, 0, []
+                    lengths.append(length)
+                    held += length
+                if lengths:
+                    rows.append((path, begin, lengths))
+        yield pd.DataFrame(rows, columns=["path", "start", "lengths"])
+
+
+def _page_id(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name][len("<urn:page:"):-1]) if name in fields else None
 
 
 def _read_records(frames):
     for frame in frames:
-        for path, start, length in frame.itertuples(index=False):
+        for path, start, lengths in frame.itertuples(index=False):
             store, inner = open_store(path)
             with store.open_input_file(inner) as file:
-                data = file.read_at(length, start)
-            rows = []
-            while data:
-                unpacked = zlib.decompressobj(31)
-                fields, payload = parse_record(unpacked.decompress(data))
-                data = unpacked.unused_data
-                number = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
-                revisit = fields["WARC-Type"] == "revisit"
-                rows.append((number("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"],
-                             fields["WARC-Payload-Digest"].removeprefix("sha1:"), number("WARC-Refers-To"), None if revisit else payload))
-                if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != rows[-1][3]:
-                    raise ValueError(f"{path}: the payload of page {rows[-1][0]} doesn't match its digest")
-            found = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "payload_digest", "refers_to", "payload"])
-            yield found.astype({"refers_to": "Int64"})
+                data = memoryview(file.read_at(int(sum(lengths)), start))
+            rows, at = [], 0
+            for length in lengths:
+                fields, payload = parse_record(zlib.decompress(data[at:at + length], 31))
+                at += length
+                digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
+                page_id = _page_id(fields, "WARC-Record-ID")
+                if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+                    raise ValueError(f"{path}: the payload of page {page_id} doesn't match its digest")
+                rows.append((page_id, fields["WARC-Target-URI"], fields["WARC-Type"], digest,
+                             _page_id(fields, "WARC-Refers-To"), None if revisit else payload))
+            columns = dict(zip(["page_id", "url", "record_type", "payload_digest", "refers_to", "payload"], map(list, zip(*rows))))
+            yield pd.DataFrame(columns | {"refers_to": pd.array(columns["refers_to"], "Int64")})
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
     """All records of packages (``path``): ``page_id``, ``url``, ``record_type``, ``payload_digest``, ``refers_to``, ``payload``.
 
-    The payload of a record that refers to another is null. Packages without records give no rows.
+    The payload of a record that refers to another is null. Packages without records give no rows. Ranges are
+    dealt evenly over as many tasks as the cluster runs at once, and over more where these would read too much.
     """
-    ranges = packages.select("path").mapInPandas(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInPandas(
+    context = packages.sparkSession.sparkContext
+    ranges = packages.select("path").mapInPandas(_ranges, "path string, start long, lengths array<long>").checkpoint()
+    count = ranges.count()
+    tasks = max(1, min(count, max(context.defaultParallelism, count * _RANGE_BYTES // _TASK_BYTES)))
+    return ranges.repartition(tasks).mapInPandas(
         _read_records, "page_id long, url string, record_type string, payload_digest string, refers_to long, payload binary")
 
 

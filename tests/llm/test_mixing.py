@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tripmart.llm.mixing import mix_documents, mixing_rates
@@ -61,3 +62,25 @@ def test_reachable_targets_are_met_when_steps_overshoot(spark):
         odds = [rng.random() ** 3 + 0.02 for _ in range(3)]
         rows.append((rng.randrange(5, 2000), [x / sum(odds) for x in odds]))
     assert mixed_shares(spark, rows, [0.9, 0.05, 0.05]) == pytest.approx([0.9, 0.05, 0.05], abs=1e-4)
+
+
+@pytest.mark.filterwarnings("ignore:no rates meet")
+@pytest.mark.parametrize("shares", [[0.5, 0.3, 0.2], [0.7, 0.28, 0.02], [0.05, 0.05, 0.9]])
+def test_totals_come_as_near_as_by_plain_gradient_descent(spark, shares):
+    rng = np.random.default_rng(4)
+    tokens, parts = rng.integers(0, 900, 200), rng.dirichlet([2, 2, 1], 200)
+    rows = list(zip(tokens.tolist(), parts.tolist()))
+    found = mixing_rates(spark.createDataFrame(rows, "tokens long, posteriors array<double>"), shares).collect()
+    held = (parts * tokens[:, None]).T
+    main = int(np.argmax(shares))
+    wanted = np.array(shares) * held[main].sum() / shares[main]
+    plain = np.ones(200)
+    for _ in range(20_000):
+        plain = np.maximum(0, plain - parts @ (held @ plain - wanted) / np.linalg.eigvalsh(held @ parts)[-1])
+
+    def distance(rates):
+        return np.linalg.norm(held @ rates - wanted) / wanted.sum()
+
+    mixed = {(r.tokens, tuple(r.posteriors)): r.rate for r in found}
+    rates = np.array([mixed[t, tuple(p)] for t, p in rows])
+    assert rates.min() >= 0 and distance(rates) <= 1.01 * distance(plain) + 1e-4

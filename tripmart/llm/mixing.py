@@ -1,10 +1,8 @@
 """Mixing documents to target weights of domains they belong to in part.
 
 A classifier fitted on a labelled table predicts how likely each document belongs to each domain.
-Least squares then finds a nonnegative rate for every document such that the expected tokens of each
-domain meet its target. A document's rate depends on one weight for each domain alone, so an iteration is
-one aggregation and no rates are stored between them. Texts and documents are
-handled by built-in functions only.
+Least squares by projected gradients then finds a nonnegative rate for every document such that the
+expected tokens of each domain meet its target. Texts and documents are handled by built-in functions only.
 """
 
 from __future__ import annotations
@@ -92,63 +90,57 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         "e", F.lit(0.0), lambda a, b: a + b)).alias("posteriors"))
 
 
-def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-6, ridge: float = 1e-8) -> DataFrame:
+def mixing_rates(members: DataFrame, shares: list[float], tolerance: float = 1e-5) -> DataFrame:
     """Add ``rate``, how often to use each document so that domains hold the ``shares`` of all tokens.
 
     ``members`` has ``tokens`` and ``posteriors``. The domain with the largest share keeps its tokens and
-    sets the size of the mix; documents of one that has less than its share get rates above 1. Of all rates
-    that meet the targets, those closest to 1 are taken: 1 plus a weight for each domain times the
-    document's part in it, or 0 if that is negative. Newton steps find the weights; one that raises the
-    loss is halved, and they end when the gradient is near zero. If no rates meet the targets, the result
-    is close to the nearest totals and a warning names the shares. ``ridge`` keeps weights finite then.
+    sets the size of the mix; documents of one that has less than its share get rates above 1. Rates start at 1 and
+    take projected gradient steps towards the least squared distance of the domains' expected tokens from the wanted
+    ones: every document moves by its part in each domain's gap, and a rate below 0 becomes 0. The gap is scaled by
+    the domains' overlap among documents that can still move; where that doesn't help, the plain gradient is taken.
+    If no rates meet the targets, the result is close to the nearest totals and a warning names the shares.
+
+    A step is one aggregation. Rates are stored after every eighth, so plans stay short.
     """
     k = len(shares)
-    p = [F.coalesce(F.get("posteriors", F.lit(i)), F.lit(0.0)) for i in range(k)]
-    parts = members.select("tokens", *[a.alias(f"p{i}") for i, a in enumerate(p)])
-
-    def rated(weights: np.ndarray, of: list[Column]) -> Column:
-        return F.greatest(F.lit(0.0), sum((F.lit(float(w)) * a for w, a in zip(weights, of)), F.lit(1.0)))
-
-    def totals(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Tokens of each domain, their slopes by weight, and half the sum of squared rates by tokens."""
-        own = [F.col(f"p{i}") for i in range(k)]
-        used = parts.withColumn("rate", rated(weights, own)).where("rate > 0")
-        sums = used.agg(*[F.sum(F.col("tokens") * F.col("rate") * a) for a in own],
-                        *[F.sum(F.col("tokens") * a * b) for a in own for b in own],
-                        F.sum(F.col("tokens") * F.col("rate") * F.col("rate")) / 2).first()
+    parts = [F.coalesce(F.get("posteriors", F.lit(i)), F.lit(0.0)) for i in range(k)]
+
+    def moved(rated: DataFrame, step: np.ndarray) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """Documents after a step, each domain's tokens, and the overlap of domains in documents that can still move."""
+        move = sum((F.lit(float(x)) * p for x, p in zip(step, parts)), F.lit(0.0))
+        after = rated.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - move))
+        free = F.when((F.col("rate") > 0) | (move < 0), F.col("tokens")).otherwise(0)
+        sums = after.agg(*[F.sum(F.col("tokens") * F.col("rate") * p) for p in parts],
+                         *[F.sum(free * p * q) for p in parts for q in parts]).first()
         sums = np.array([x or 0.0 for x in sums])
-        return sums[:k], sums[k:-1].reshape(k, k), float(sums[-1])
+        return after, sums[:k], sums[k:].reshape(k, k)
 
-    share, weights = np.array(shares, dtype=float) / sum(shares), np.zeros(k)
-    now, slopes, half = totals(weights)
+    share = np.array(shares, dtype=float) / sum(shares)
+    rated, now, overlap = moved(members.withColumn("rate", F.lit(1.0)), np.zeros(k))
     if not now.sum():
-        return members.withColumn("rate", F.lit(1.0))
+        return rated
     main = int(share.argmax())
     wanted = share * (now[main] / share[main] if now[main] else now.sum())
-    scale = np.sqrt(np.maximum(np.diag(slopes), 1e-9 * np.trace(slopes)))
-
-    def loss(half: float, weights: np.ndarray) -> float:
-        return half - float(wanted @ weights) + ridge / 2 * float(((scale * weights) ** 2).sum())
-
-    best, part = loss(half, weights), 1.0
-    while part > 1e-9:
-        gradient = now - wanted + ridge * scale**2 * weights
-        if np.abs(gradient).max() <= tolerance * wanted.sum():
-            break
-        step = np.linalg.solve(slopes / np.outer(scale, scale) + ridge * np.eye(k), gradient / scale) / scale
-        part = 1.0
-        while part > 1e-9:
-            tried = weights - part * step
-            found = totals(tried)
-            lower = loss(found[2], tried)
-            if lower < best and lower <= best - 1e-4 * part * float(gradient @ step):
-                weights, best, (now, slopes, half) = tried, lower, found
+    taken, better = 0, True
+    while better and np.abs(now - wanted).max() > tolerance * wanted.sum():
+        gap = now - wanted
+        loss, scaled = float(gap @ gap), np.linalg.pinv(overlap, rcond=1e-9, hermitian=True) @ gap
+        tried = []
+        for step in (scaled, scaled / 8, gap / np.linalg.eigvalsh(overlap)[-1]):
+            found = moved(rated, step)
+            tried.append((float(((found[1] - wanted) ** 2).sum()), len(tried), found))
+            if tried[-1][0] < 0.98 * loss:
                 break
-            part /= 2
+        left, _, found = min(tried)
+        better = left < (1 - 1e-4) * loss
+        if left < loss:
+            rated, now, overlap = found
+            taken += 1
+            rated = rated if taken % 8 else rated.checkpoint()
     if np.abs(now - wanted).max() > 1e-4 * wanted.sum():
         warnings.warn(f"no rates meet the target shares {share.round(4).tolist()}; "
                       f"the mix holds {(now / max(now.sum(), 1e-300)).round(4).tolist()}", stacklevel=2)
-    return members.withColumn("rate", rated(weights, p))
+    return rated
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

@@ -58,3 +58,42 @@ def test_whole_passages_go_however_their_lines_are_cut(spark):
             assert r.text.split("\n") == own[r.doc_id] and r.removed_chunks == 1
         else:
             assert r.text == given[r.doc_id] and r.removed_chunks == 0
+
+
+def without_repeats(texts, least_words=50):
+    """What is left of each text's lines if every run that an earlier text holds too is taken out, told by comparing all runs."""
+    seen, left = set(), {}
+    for doc_id in sorted(texts):
+        rows = texts[doc_id]
+        runs = [(i, j) for i in range(len(rows)) for j in range(i + 1, len(rows) + 1)
+                if sum(len(r.split()) for r in rows[i:j]) >= least_words]
+        gone = {k for i, j in runs if tuple(rows[i:j]) in seen for k in range(i, j)}
+        left[doc_id] = [r for k, r in enumerate(rows) if k not in gone]
+        seen |= {tuple(rows[i:j]) for i, j in runs}
+    return left
+
+
+def test_equals_a_comparison_of_all_runs_of_lines(spark):
+    rng = random.Random(4)
+    pool = [lines(rng, 1, rng.choice([1, 3, 8, 17, 24, 25, 26, 49, 50, 70]))[0] for _ in range(60)]
+    texts = {}
+    for doc_id in range(150):
+        texts[doc_id] = []
+        while len(texts[doc_id]) < 14:
+            at = rng.randrange(len(pool))
+            texts[doc_id] += pool[at:at + rng.randrange(1, 7)] if rng.random() < 0.5 else lines(rng, 1, rng.randrange(1, 40))
+    rows = [(i, "\n".join(t), 0, "x") for i, t in texts.items()]
+    found = {r.doc_id: r for r in drop_repeated_chunks(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    expected = without_repeats(texts)
+    assert {i: r.text for i, r in found.items()} == {i: "\n".join(t) for i, t in expected.items()}
+    assert sum(r.removed_chunks > 0 for r in found.values()) > 50
+
+
+def test_clashing_columns_and_a_very_long_text(spark):
+    rng = random.Random(5)
+    long = lines(rng, 20_000, 9)
+    rows = [(1, "\n".join(long[5_000:5_100]), 1, 2, 3), (2, "\n".join(long), 4, 5, 6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lines int, `of` int, removed_chunks int")
+    found = {r.doc_id: r for r in drop_repeated_chunks(df).collect()}
+    assert found[2].text.split("\n") == long[:5_000] + long[5_100:]
+    assert (found[2].lines, found[2].of, found[2].removed_chunks) == (4, 5, 1) and found[1].text == rows[0][1]

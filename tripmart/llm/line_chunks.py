@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.session import new_run_dir
+from tripmart.session import shared_dir
 
 
 def _lines(text: Column) -> Column:
@@ -69,7 +69,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     Returns ``doc_id``, ``of`` (hash of the text), ``start`` and ``end`` (lines, from 0), and ``same``, the earlier
     document's lines, to compare.
     """
-    store = new_run_dir(docs.sparkSession, "passages")
+    shared_dir(docs.sparkSession)
     hashed = docs.select("doc_id", F.xxhash64("text").alias("of"), F.monotonically_increasing_id().alias("row"), F.transform(
         _lines(F.col("text")), lambda x: F.struct(F.xxhash64(_bare(x)).alias("h"), F.regexp_count(x, F.lit(r"\S+")).alias("words"))
     ).alias("lines")).checkpoint()
@@ -85,17 +85,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     match = ["doc_id", "of", "first", "first_of", "shift"]
     along = Window.partitionBy(*match).orderBy("start", "end")
     before = along.rowsBetween(Window.unboundedPreceding, -1)
-    (found.withColumn("new", F.when(F.col("start") <= F.max("end").over(before) + 1, 0).otherwise(1))
-     .withColumn("place", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-     .groupBy(*match, "place").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-     .select("doc_id", "of", "start", "end", "first", "first_of", (F.col("start") + F.col("shift")).alias("first_start"),
-             (F.col("end") + F.col("shift")).alias("first_end")).write.parquet(f"{store}/matches"))
-    matches = docs.sparkSession.read.parquet(f"{store}/matches")
-
-    # Stored, so that Spark knows their size when it chooses how to join them with all texts.
-    (matches.groupBy("first", "first_of").agg(F.collect_set(F.struct("first_start", "first_end")).alias("spans"))
-     .write.parquet(f"{store}/firsts"))
-    firsts = docs.sparkSession.read.parquet(f"{store}/firsts")
+    matches = (found.withColumn("new", F.when(F.col("start") <= F.max("end").over(before) + 1, 0).otherwise(1))
+               .withColumn("place", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy(*match, "place").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+               .select("doc_id", "of", "start", "end", "first", "first_of", (F.col("start") + F.col("shift")).alias("first_start"),
+                       (F.col("end") + F.col("shift")).alias("first_end")).checkpoint())
+
+    firsts = matches.groupBy("first", "first_of").agg(F.collect_set(F.struct("first_start", "first_end")).alias("spans"))
     texts = (docs.select("doc_id", "text").join(firsts, (F.col("doc_id") == F.col("first")) & (F.xxhash64("text") == F.col("first_of")))
              .select("first", "first_of", _lines(F.col("text")).alias("lines"), "spans")
              .select("first", "first_of", "lines", F.explode("spans").alias("span"))

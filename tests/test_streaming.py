@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from tests.helpers import assert_same, rows
-from tripmart.plans import layer_jobs, reports, stream_jobs
+from tripmart.plans import layer_jobs, reports, stream_jobs, stream_loads
+from tripmart.plans.inputs import ZONES_FILE, TripInputs
+from tripmart.plans.refresh import create_layers
+from tripmart.plans.stream_loads import stream_into_bronze
+from tripmart.plans.warehouse import Warehouse
+from tripmart.schemas import BRONZE_TRIPS, GOLD_DAILY_MART, GOLD_DAILY_SUMS, SILVER_ISSUES, SILVER_TRIPS
+from tripmart.streaming import trips as streams
 
 
 def test_stream_bronze_equals_batch_load(spark, sf_small):
@@ -41,14 +51,42 @@ def test_stream_hourly_windows_count_every_trip(spark, sf_small):
 
 
 def test_stream_refuses_file_without_declared_column(spark, sf_small, tmp_path):
-    import os
-
-    import pytest
-
-    from tripmart.streaming import trips as streams
-
     landing = str(tmp_path / "landing")
     spark.read.parquet(os.path.join(sf_small, "legacy_trips.parquet")).write.parquet(landing)
-    query = streams.bronze_ingest(spark, landing, str(tmp_path / "bronze"), str(tmp_path / "cp"))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    create_layers(wh)
+    query = stream_into_bronze(wh, landing, "trips", str(tmp_path / "cp"))
     with pytest.raises(Exception, match="Airport_fee"):
         query.awaitTermination()
+    assert wh.table(BRONZE_TRIPS).count() == 0
+
+
+def test_streamed_layers_equal_a_refresh_and_merge_their_sums(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_loads, "MERGE_EVERY", 2)
+    src = TripInputs(spark, sf_small)
+    landing = str(tmp_path / "landing")
+    src.raw_trips.repartition(3).write.parquet(landing)
+    wh = stream_jobs.warehouse_with_zones(spark, src.path(ZONES_FILE), str(tmp_path))
+    for _ in range(2):  # a second start finds nothing new
+        stream_loads.stream_into_layers(wh, landing, "trips", str(tmp_path / "cp"), max_files_per_trigger=1).awaitTermination()
+    assert_same(rows(wh.table(GOLD_DAILY_MART)), rows(src.daily))
+    assert_same(rows(wh.table(SILVER_TRIPS).drop("trip_id")), rows(src.clean.drop("trip_id")))
+    assert wh.table(SILVER_TRIPS).select("trip_id").distinct().count() == src.clean.count()
+    assert wh.table(SILVER_ISSUES).count() == src.issues.count()
+    sums = wh.table(GOLD_DAILY_SUMS)  # merged after the second batch, then one more
+    assert sums.groupBy("pickup_date").count().agg({"count": "max"}).first()[0] <= 2
+    stream_loads.load_increment(wh, spark.read.parquet(landing), "trips-0")  # a batch merged before isn't added again
+    assert_same(rows(wh.table(GOLD_DAILY_MART)), rows(src.daily))
+
+
+def test_upsert_log_starts_new_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCHES_PER_GENERATION", 3)
+    sink, schema, expected = str(tmp_path / "log"), "k string, n bigint", {}
+    for batch_id in range(8):
+        new = {f"k{batch_id % 5}": batch_id, "often": batch_id}
+        for _ in range(2 if batch_id == 3 else 1):  # the first batch of a generation runs again
+            streams.write_upserts(spark.createDataFrame(list(new.items()), schema), sink, batch_id, ["k"], schema)
+        expected |= new
+        found = streams.read_upserts(spark, sink, ["k"], schema)
+        assert dict(rows(found)) == expected
+    assert all("/generation=2/" in f for f in found.inputFiles())

@@ -9,7 +9,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.plans.inputs import TRIPS_FILE, TripInputs
+from tripmart.operators import silver
+from tripmart.plans import refresh, stream_loads
+from tripmart.plans.inputs import TRIPS_FILE, ZONES_FILE, TripInputs
+from tripmart.plans.warehouse import Warehouse
+from tripmart.schemas import BRONZE_TRIPS, BRONZE_ZONES, GOLD_DAILY_VIEW, SILVER_ZONES
 from tripmart.session import new_run_dir
 from tripmart.streaming import trips as streams
 
@@ -20,12 +24,22 @@ def _setup(spark: SparkSession, data_dir: str, purpose: str) -> tuple[TripInputs
     return src, streams.single_file_glob(src.path(TRIPS_FILE)), run_dir
 
 
+def warehouse_with_zones(spark: SparkSession, zones_file: str, run_dir: str) -> Warehouse:
+    """A new warehouse whose tables are empty but for the zones, ready for a stream of trips."""
+    wh = Warehouse(spark, os.path.join(run_dir, "warehouse"))
+    refresh.create_layers(wh)
+    refresh.load_bronze_zones(wh, zones_file)
+    wh.replace_table(SILVER_ZONES, silver.dedupe_zones(wh.table(BRONZE_ZONES)))
+    return wh
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw trip files into the bronze sink; returns the sink's rows."""
+    """Stream raw trip files into the bronze trip table; returns the table's rows."""
     _, source, run_dir = _setup(spark, data_dir, "stream-bronze")
-    sink = os.path.join(run_dir, "bronze")
-    streams.bronze_ingest(spark, source, sink, os.path.join(run_dir, "checkpoint")).awaitTermination()
-    return streams.read_sink(spark, sink)
+    wh = Warehouse(spark, os.path.join(run_dir, "warehouse"))
+    refresh.create_layers(wh)
+    stream_loads.stream_into_bronze(wh, source, "trips", os.path.join(run_dir, "checkpoint")).awaitTermination()
+    return wh.table(BRONZE_TRIPS)
 
 
 def stream_clean_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +57,11 @@ def stream_clean_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily mart current from the trip stream; returns the final mart."""
+    """Keep the published layers current from the trip stream; returns the final daily mart."""
     src, source, run_dir = _setup(spark, data_dir, "stream-daily")
-    sink = os.path.join(run_dir, "daily")
-    streams.daily_summary(spark, source, src.bronze_zones, sink,
-                          os.path.join(run_dir, "checkpoint")).awaitTermination()
-    return streams.read_daily_summary(spark, sink)
+    wh = warehouse_with_zones(spark, src.path(ZONES_FILE), run_dir)
+    stream_loads.stream_into_layers(wh, source, "trips", os.path.join(run_dir, "checkpoint")).awaitTermination()
+    return wh.table(GOLD_DAILY_VIEW)
 
 
 def stream_hourly_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming versions of the bronze load, the clean/quarantine split and the marts.
+"""Streams of trip files: the clean/quarantine split and running totals in sinks of their own.
 
 Sources are Parquet trip files read with the declared raw schema. Sinks are written with
 ``foreachBatch`` into ``batch_id=<n>`` folders, overwriting only that folder, so a batch that is
@@ -7,8 +7,10 @@ checkpoint records which files each batch took.
 
 Aggregating sinks are upsert logs: each batch writes the new totals of the keys it touched
 (update output mode, no watermark, so late rows still update their key), and a reader keeps the
-row of the latest batch per key. Their state is one row per date, zone-hour or label, which is
-bounded by the calendar and the zone lookup rather than by the trip count.
+row of the latest batch per key. Every ``BATCHES_PER_GENERATION`` batches a new generation of the log
+begins with the latest row of every key, so a reader never scans more batches than that. The state is
+one row per zone, zone-hour or label, which is bounded by the calendar and the zone lookup rather
+than by the trip count.
 """
 
 from __future__ import annotations
@@ -22,11 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.nulls import nans_to_nulls
-from tripmart.operators import gold, silver
+from tripmart.operators import silver
 from tripmart.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 from tripmart.sources.conform import MissingColumnsError, diff_columns
 
 BATCH_COL = "batch_id"
+GENERATION_COL = "generation"
+BATCHES_PER_GENERATION = 50
 
 
 def single_file_glob(path: str) -> str:
@@ -61,9 +65,24 @@ def read_sink(spark: SparkSession, sink: str, schema: str | None = None) -> Data
     return reader.parquet(sink).drop(BATCH_COL)
 
 
+def write_upserts(df: DataFrame, sink: str, batch_id: int, keys: list[str], schema: str) -> None:
+    """Add one batch to an upsert log; the first batch of a generation takes over the keys that it doesn't touch."""
+    generation = batch_id // BATCHES_PER_GENERATION
+    if generation and batch_id % BATCHES_PER_GENERATION == 0:
+        earlier = _generation(df.sparkSession, sink, generation - 1, keys, schema)
+        df = df.unionByName(earlier.join(df.select(*keys), keys, "left_anti"))
+    write_batch(df, os.path.join(sink, f"{GENERATION_COL}={generation}"), batch_id)
+
+
 def read_upserts(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
     """The current state of an upsert log: per key, the row written by the latest batch."""
-    log = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(sink)
+    files = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(sink).inputFiles()
+    newest = max((int(n) for f in files for n in re.findall(rf"/{GENERATION_COL}=(\d+)/", f)), default=0)
+    return _generation(spark, sink, newest, keys, schema)
+
+
+def _generation(spark: SparkSession, sink: str, generation: int, keys: list[str], schema: str) -> DataFrame:
+    log = spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(os.path.join(sink, f"{GENERATION_COL}={generation}"))
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -94,21 +113,6 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint
     return writer.start()
 
 
-# --- bronze ingest ------------------------------------------------------------------------------
-
-def bronze_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                  **kw) -> StreamingQuery:
-    """Append every arriving raw trip row once to the bronze sink (NaN as NULL)."""
-    checked: set[str] = set()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        check_batch_files(batch, checked)
-        write_batch(nans_to_nulls(batch.select(*RAW_TRIP_COLUMNS)), sink, batch_id)
-
-    return run(read_trip_stream(spark, source, kw.pop("max_files_per_trigger", None)), handle,
-               checkpoint, **kw)
-
-
 # --- clean and quarantine split -----------------------------------------------------------------
 
 def classified_stream(spark: SparkSession, source: str, raw_zones: DataFrame,
@@ -145,9 +149,9 @@ def clean_and_quarantine(spark: SparkSession, source: str, raw_zones: DataFrame,
 
 # --- streaming aggregates (upsert logs) ---------------------------------------------------------
 
-def _upsert_handler(sink: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+def _upsert_handler(sink: str, keys: list[str], schema: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(finish(batch) if finish else batch, sink, batch_id)
+        write_upserts(batch, sink, batch_id, keys, schema)
     return handle
 
 
@@ -157,23 +161,7 @@ def _clean_stream(spark: SparkSession, source: str, raw_zones: DataFrame,
     return silver.clean_columns(classified.where(F.col("error_type").isNull()))
 
 
-DAILY_SUMS_SCHEMA = ("pickup_date date, total_trip bigint, sum_revenue bigint, "
-                     "sum_fare bigint, sum_distance bigint, sum_duration bigint")
-
-
-def daily_summary(spark: SparkSession, source: str, raw_zones: DataFrame, sink: str,
-                  checkpoint: str, **kw) -> StreamingQuery:
-    """Keep exact per-date sums current; every touched date is upserted each batch."""
-    clean = _clean_stream(spark, source, raw_zones, kw.pop("max_files_per_trigger", None))
-    return run(gold.daily_sums(clean), _upsert_handler(sink), checkpoint, output_mode="update", **kw)
-
-
-def read_daily_summary(spark: SparkSession, sink: str) -> DataFrame:
-    """The daily mart from the streamed sums (same rounding as the batch mart)."""
-    sums = read_upserts(spark, sink, ["pickup_date"], DAILY_SUMS_SCHEMA)
-    return gold.round_daily(sums).orderBy("pickup_date")
-
-
+HOURLY_KEYS = ["pickup_location_id", "window_start"]
 HOURLY_SCHEMA = ("pickup_location_id int, window_start timestamp_ntz, window_end timestamp_ntz, "
                  "trips bigint, revenue double")
 
@@ -186,11 +174,11 @@ def hourly_zone_windows(spark: SparkSession, source: str, raw_zones: DataFrame,
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
     flat = agg.select("pickup_location_id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "trips", "revenue")
-    return run(flat, _upsert_handler(sink), checkpoint, output_mode="update", **kw)
+    return run(flat, _upsert_handler(sink, HOURLY_KEYS, HOURLY_SCHEMA), checkpoint, output_mode="update", **kw)
 
 
 def read_hourly_zone_windows(spark: SparkSession, sink: str) -> DataFrame:
-    return read_upserts(spark, sink, ["pickup_location_id", "window_start"], HOURLY_SCHEMA) \
+    return read_upserts(spark, sink, HOURLY_KEYS, HOURLY_SCHEMA) \
         .select("pickup_location_id", "window_start", "window_end", "trips", "revenue")
 
 
@@ -203,7 +191,7 @@ def issue_counts(spark: SparkSession, source: str, raw_zones: DataFrame, sink: s
     classified = classified_stream(spark, source, raw_zones, kw.pop("max_files_per_trigger", None))
     agg = (classified.where(F.col("error_type").isNotNull()).groupBy("error_type")
            .agg(F.count(F.lit(1)).alias("issue_count")))
-    return run(agg, _upsert_handler(sink), checkpoint, output_mode="update", **kw)
+    return run(agg, _upsert_handler(sink, ["error_type"], ISSUE_SCHEMA), checkpoint, output_mode="update", **kw)
 
 
 def read_issue_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -231,7 +219,7 @@ def zone_performance(spark: SparkSession, source: str, raw_zones: DataFrame, sin
         F.sum(F.when(pu, F.col("fare_amount"))).alias("fare_sum"),
         F.sum(F.when(pu, F.col("tip_amount"))).alias("tip_sum"),
     )
-    return run(agg, _upsert_handler(sink), checkpoint, output_mode="update", **kw)
+    return run(agg, _upsert_handler(sink, ["location_id"], ZONE_SCHEMA), checkpoint, output_mode="update", **kw)
 
 
 def read_zone_performance(spark: SparkSession, sink: str, zones: DataFrame) -> DataFrame:

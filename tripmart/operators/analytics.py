@@ -367,3 +367,13 @@ def pickup_share_pareto(zone_perf: DataFrame, core_share: float = 0.8) -> DataFr
     return shares.select("location_id", "total_pickup_trip", "pickup_order",
                          (F.col("_cum") / F.col("_total")).alias("cumulative_share"),
                          (before.cast("decimal(20,0)") < threshold).alias("in_core"))
+
+
+def borough_pair_durations(enriched: DataFrame) -> DataFrame:
+    """Trips and exact median duration (nearest rank) for each pair of pickup and dropoff boroughs.
+
+    Spark counts equal durations before the shuffle, so a task keeps a pair's distinct durations, not its trips.
+    """
+    return enriched.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration_minutes)").alias("median_minutes"))

@@ -1,4 +1,4 @@
-"""How many trips are under way at once, and so how many vehicles they need."""
+"""How many vehicles trips need: those under way at once, and those that must stand ready in a zone."""
 
 from __future__ import annotations
 
@@ -34,3 +34,23 @@ def peak_concurrent_trips(clean: DataFrame) -> DataFrame:
              .select("at", (F.col("open") + F.sum("change").over(within)).alias("trips")))
     return (total.where("trips > 0").groupBy(F.to_date("at").alias("trip_date"))
             .agg(F.max("trips").alias("peak_trips"), F.min_by("at", F.struct(-F.col("trips"), F.col("at"))).alias("peak_start")))
+
+
+def vehicle_shortfall(clean: DataFrame) -> DataFrame:
+    """For each zone and date, how many vehicles must stand there at midnight so that every pickup finds one.
+
+    A trip takes a vehicle from its pickup zone and leaves it in its dropoff zone. ``vehicles_needed`` is the most by
+    which a date's pickups so far exceed its dropoffs so far, and ``needed_at`` the first moment when they do.
+
+    Moves are added up for each moment before the shuffle, so one zone's date sorts its distinct moments only.
+    """
+    moves = (clean.selectExpr("stack(2, pickup_location_id, pickup_datetime, 1L, 0L, dropoff_location_id, dropoff_datetime, 0L, 1L)"
+                              " AS (location_id, at, pickups, dropoffs)")
+             .groupBy("location_id", "at").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+             .withColumn("service_date", F.to_date("at")))
+    so_far = Window.partitionBy("location_id", "service_date").orderBy("at")
+    gaps = moves.withColumn("gap", F.sum(F.col("pickups") - F.col("dropoffs")).over(so_far))
+    return gaps.groupBy("location_id", "service_date").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"),
+        F.greatest(F.max("gap"), F.lit(0)).alias("vehicles_needed"),
+        F.min_by(F.when(F.col("gap") > 0, F.col("at")), F.struct(-F.col("gap"), F.col("at"))).alias("needed_at"))

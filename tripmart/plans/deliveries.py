@@ -3,7 +3,8 @@
 Every load writes its clean trips, its rejects and what it adds to each date of the daily mart as slices of
 their own, marked with its id. One row in the ledger of loads then makes them visible together. The published
 tables are views of the slices whose load is the latest of its file, so nothing is rewritten or removed when a
-file comes again, and a load that stopped on its way is never seen.
+file comes again, and a load that stopped on its way is never seen. A load is withdrawn in the same way, by a row
+in a list of withdrawn slices.
 """
 
 from __future__ import annotations
@@ -14,20 +15,19 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripmart.functions.dims import bounded_broadcast
 from tripmart.functions.money import round_sum
-from tripmart.functions.nulls import nans_to_nulls
 from tripmart.operators import gold, silver
 from tripmart.plans.refresh import GOLD_VIEWS, check_zone_lengths
 from tripmart.plans.warehouse import FAILED, SUCCESS, Warehouse
 from tripmart.schemas import (
-    CLEAN_TRIP_COLUMNS, GOLD_DAILY_MART, RAW_TRIP_FIELDS, SILVER_ISSUES, SILVER_TRIPS, SILVER_ZONES,
+    CLEAN_TRIP_COLUMNS, GOLD_DAILY_MART, SILVER_ISSUES, SILVER_TRIPS, SILVER_ZONES,
 )
-from tripmart.sources.conform import conform
+from tripmart.sources.trips import conform_delivered_trips
 
 _LEDGER = "load_id long, file_name string, arrived_at timestamp_ntz, attempt string, valid_trips long, last_id long"
+_WITHDRAWN = "load_id long, attempt string"
 _SLICE = ("attempt", "load_id")
 _ISSUE_COLUMNS = ("issue_id", "source_table", "error_type", "invalid_record_data", "created_at")
 
@@ -36,12 +36,16 @@ def _folder(wh: Warehouse, part: str) -> str:
     return f"{wh.root}/deliveries/{part}"
 
 
-def ledger(wh: Warehouse) -> DataFrame:
-    """One row for each finished load."""
+def _records(wh: Warehouse, part: str, schema: str) -> DataFrame:
     try:
-        return wh.spark.read.schema(_LEDGER).parquet(_folder(wh, "loads"))
-    except AnalysisException:  # nothing has been loaded yet
-        return wh.spark.createDataFrame([], _LEDGER)
+        return wh.spark.read.schema(schema).parquet(_folder(wh, part))
+    except AnalysisException:  # nothing has been written there yet
+        return wh.spark.createDataFrame([], schema)
+
+
+def ledger(wh: Warehouse) -> DataFrame:
+    """One row for each finished load that has not been withdrawn."""
+    return _records(wh, "loads", _LEDGER).join(_records(wh, "withdrawn", _WITHDRAWN), list(_SLICE), "left_anti")
 
 
 def load_deliveries(wh: Warehouse, files: DataFrame, trips: DataFrame, raw_zones: DataFrame) -> None:
@@ -50,7 +54,8 @@ def load_deliveries(wh: Warehouse, files: DataFrame, trips: DataFrame, raw_zones
     ``files`` has a row for each delivery: ``load_id``, ``file_name`` and ``arrived_at``. ``trips`` has the raw
     trip columns and ``load_id``; trips of deliveries that ``files`` lacks are left for later. The latest delivery
     of a file by arrival, then id, is the one that counts, in whatever order they are loaded. A delivery loaded
-    before changes nothing, and after a failure the same call loads what is missing. Each load gets an audit row.
+    before changes nothing, unless it was withdrawn since: then it is loaded again. After a failure the same call
+    loads what is missing. Each load gets an audit row.
 
     All waiting deliveries are loaded by one pass over their trips, however many they are.
     """
@@ -70,8 +75,8 @@ def load_deliveries(wh: Warehouse, files: DataFrame, trips: DataFrame, raw_zones
 
 def _load(wh: Warehouse, waiting: DataFrame, known: DataFrame, trips: DataFrame, raw_zones: DataFrame) -> None:
     spark, attempt = wh.spark, uuid.uuid4().hex
-    first_id = known.select(F.max("last_id")).first()[0] or 0
-    raw = nans_to_nulls(conform(trips, [("load_id", T.LongType()), *RAW_TRIP_FIELDS], "delivered trips"))
+    first_id = _records(wh, "loads", _LEDGER).select(F.max("last_id")).first()[0] or 0
+    raw = conform_delivered_trips(trips)
     raw = raw.join(bounded_broadcast(waiting.select("load_id")), "load_id", "left_semi").withColumn("attempt", F.lit(attempt))
     classified = silver.classify_issues(raw, raw_zones, keep=_SLICE)
 
@@ -93,17 +98,48 @@ def _load(wh: Warehouse, waiting: DataFrame, known: DataFrame, trips: DataFrame,
         F.lit(SILVER_TRIPS).alias("target_table"), F.lit(SUCCESS).alias("status"), F.col("valid_trips").alias("rows_processed")))
 
 
+def withdraw_deliveries(wh: Warehouse, load_ids: DataFrame) -> None:
+    """Take loads back, so that all tables are as if these had never arrived.
+
+    For each file, the latest delivery that remains counts again. Only marks are written: no trip is read or moved.
+    Withdrawing a load again changes nothing, and passing it to :func:`load_deliveries` brings it back. The audit
+    row tells how many valid trips the withdrawn loads had brought.
+    """
+    gone = ledger(wh).join(load_ids.select("load_id"), "load_id", "left_semi")
+    loads, trips = gone.agg(F.count(F.lit(1)), F.sum("valid_trips")).first()
+    try:
+        if loads:
+            gone.select("load_id", "attempt").coalesce(1).write.mode("append").parquet(_folder(wh, "withdrawn"))
+        publish_deliveries(wh)
+    except Exception:
+        wh.log_audit(SILVER_TRIPS, FAILED, 0)
+        raise
+    if loads:
+        wh.log_audit(SILVER_TRIPS, SUCCESS, trips)
+
+
+def mart_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Trips and revenue of every date in two states of the daily mart; 0 where a state lacks the date."""
+    def side(mart: DataFrame, name: str) -> DataFrame:
+        return mart.select("pickup_date", F.col("total_trip").alias(f"trips_{name}"), F.col("total_revenue").alias(f"revenue_{name}"))
+
+    return side(before, "before").join(side(after, "after"), "pickup_date", "full").select(
+        "pickup_date", "trips_before", "trips_after", "revenue_before", "revenue_after").fillna(0)
+
+
 def publish_deliveries(wh: Warehouse) -> None:
     """Publish the current slices as the silver tables and the daily mart, and the gold views over them."""
+    if _records(wh, "loads", _LEDGER).isEmpty():
+        return
+    withdrawn = "" if _records(wh, "withdrawn", _WITHDRAWN).isEmpty() else (
+        f"LEFT ANTI JOIN parquet.`{_folder(wh, 'withdrawn')}` USING (load_id, attempt)")
     current = f"""(SELECT latest.load_id, latest.attempt FROM (
         SELECT max_by(struct(load_id, attempt), struct(arrived_at, load_id, attempt)) AS latest
-        FROM parquet.`{_folder(wh, "loads")}` GROUP BY file_name))"""
+        FROM parquet.`{_folder(wh, "loads")}` {withdrawn} GROUP BY file_name))"""
 
     def slices(part: str, columns) -> str:
         return f"SELECT {', '.join(columns)} FROM parquet.`{_folder(wh, part)}` JOIN {current} USING (load_id, attempt)"
 
-    if ledger(wh).isEmpty():
-        return
     wh.create_view(SILVER_TRIPS, slices("trips", CLEAN_TRIP_COLUMNS))
     wh.create_view(SILVER_ISSUES, slices("rejects", _ISSUE_COLUMNS))
     totals = ", ".join(f"sum({c}) AS {c}" for c in gold.DAILY_SUMS)

@@ -83,3 +83,12 @@ class TripInputs:
     @cached_property
     def audit(self) -> DataFrame:
         return self.spark.read.parquet(self.path(AUDIT_FILE))
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """One row for each delivered trip file."""
+        return self.spark.read.parquet(self.path(DELIVERIES_FILE))
+
+    @cached_property
+    def delivered_trips(self) -> DataFrame:
+        return self.spark.read.parquet(self.path(DELIVERED_TRIPS_FILE))

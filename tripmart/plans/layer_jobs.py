@@ -3,6 +3,7 @@ under the session's shared folder and returns what it reads back from the publis
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import constraints, gold, questions, silver
 from tripmart.plans import deliveries, refresh
-from tripmart.plans.inputs import DELIVERED_TRIPS_FILE, DELIVERIES_FILE, LEGACY_TRIPS_FILE, TRIPS_FILE, ZONES_FILE, TripInputs
+from tripmart.plans.inputs import LEGACY_TRIPS_FILE, TRIPS_FILE, ZONES_FILE, TripInputs
 from tripmart.plans.warehouse import Warehouse
 from tripmart.schemas import (
     BRONZE_TRIPS, BRONZE_ZONES, GOLD_DAILY_MART, GOLD_DAILY_VIEW, GOLD_ENRICHED,
@@ -236,8 +237,7 @@ def backfill_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def _delivered(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
     wh = new_warehouse(spark, purpose)
     src = TripInputs(spark, data_dir)
-    deliveries.load_deliveries(wh, spark.read.parquet(src.path(DELIVERIES_FILE)),
-                               spark.read.parquet(src.path(DELIVERED_TRIPS_FILE)), src.bronze_zones)
+    deliveries.load_deliveries(wh, src.deliveries, src.delivered_trips, src.bronze_zones)
     return wh
 
 
@@ -249,3 +249,14 @@ def load_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each delivered trip file changed the daily mart: trips and revenue of its dates before and after."""
     return deliveries.mart_restatements(_delivered(spark, data_dir, "restatements"))
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2026, 1, 12),
+                        end: dt.datetime = dt.datetime(2026, 1, 19)) -> DataFrame:
+    """Load all deliveries, withdraw those that arrived from ``start`` until before ``end``; the mart before and after."""
+    wh = _delivered(spark, data_dir, "withdrawal")
+    before = wh.table(GOLD_DAILY_MART)
+    arrived = F.col("arrived_at")
+    period = (arrived >= F.lit(start).cast("timestamp_ntz")) & (arrived < F.lit(end).cast("timestamp_ntz"))
+    deliveries.withdraw_deliveries(wh, deliveries.ledger(wh).where(period))
+    return deliveries.mart_difference(before, wh.table(GOLD_DAILY_MART))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import analytics, fleet, gold, graph, models, quality, questions, sketches
+from tripmart.operators import analytics, arrivals, fleet, gold, graph, models, quality, questions, sketches
 from tripmart.operators import audit as audit_reports
 from tripmart.plans.inputs import TripInputs
 from tripmart.schemas import RAW_TRIP_COLUMNS
@@ -329,3 +329,25 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the largest number of trips under way at once, and when."""
     return fleet.peak_concurrent_trips(TripInputs(spark, data_dir).clean)
+
+
+def zone_vehicle_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and date, the vehicles that must stand ready at midnight so that every pickup finds one."""
+    return fleet.vehicle_shortfall(TripInputs(spark, data_dir).clean)
+
+
+def zone_pair_duration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median trip duration for every pair of pickup and dropoff boroughs."""
+    return analytics.borough_pair_durations(TripInputs(spark, data_dir).enriched)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, the trips that arrived two days or more after their pickup."""
+    src = TripInputs(spark, data_dir)
+    return arrivals.late_arrivals(src.deliveries, src.delivered_trips)
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip records that each redelivered file removed and added."""
+    src = TripInputs(spark, data_dir)
+    return arrivals.redelivery_changes(src.deliveries, src.delivered_trips)

@@ -231,6 +231,8 @@ class Warehouse:
         return self._next_audit_id - count
 
     def audit_rows(self, audit_ids: list[int]) -> DataFrame:
+        if not audit_ids:  # there may be no audit table to read
+            return self.spark.createDataFrame([], AUDIT_SCHEMA)
         return (self.spark.read.parquet(self.audit_path).where(F.col("audit_id").isin(audit_ids))
                 .orderBy("audit_id"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tripmart.functions.nulls import nans_to_nulls, tokens_to_nulls
 from tripmart.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_FIELDS
@@ -41,6 +42,11 @@ def conform_trips(raw: DataFrame, source: str = "trip file") -> DataFrame:
     return nans_to_nulls(conform(raw, RAW_TRIP_FIELDS, source))
 
 
+def conform_delivered_trips(raw: DataFrame) -> DataFrame:
+    """Trips of many deliveries: ``load_id``, then the columns of bronze trip rows."""
+    return nans_to_nulls(conform(raw, [("load_id", T.LongType()), *RAW_TRIP_FIELDS], "delivered trips"))
+
+
 def load_trips(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read and conform a raw trip file (the bronze trip table's rows).
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +13,9 @@ from tripmart.functions.dims import bounded_broadcast
 from tripmart.functions.labels import payment_label, round_half_even_int
 from tripmart.functions.sqltext import ident, literal
 from tripmart.schemas import (
-    INVALID_DATETIME_ORDER, INVALID_PASSENGERS, NEGATIVE_DISTANCE, NEGATIVE_FARE, NEGATIVE_TIP,
+    INVALID_DATETIME_ORDER, INVALID_PASSENGERS, MONEY_COLUMNS, NEGATIVE_DISTANCE, NEGATIVE_FARE, NEGATIVE_TIP,
     NEGATIVE_TOTAL, NULL_DATETIME, NULL_LOCATION, NULL_METRIC, ORPHAN_LOCATION, QUARANTINE_SOURCE,
-    RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA,
+    RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, REVERSED_CHARGE,
 )
 
 _PU_KNOWN = "_pu_known"
@@ -77,6 +80,28 @@ def classify_issues(bronze_trips: DataFrame, raw_zones: DataFrame, keep: tuple[s
                               f"{error_type_sql()} AS error_type", *map(ident, keep))
 
 
+def cancel_reversed(classified: DataFrame) -> DataFrame:
+    """Label valid trips whose charges were reversed, so that they are rejected like other issues.
+
+    A reversal repeats a trip with all amounts negated, fare and total below 0; NULL matches NULL. It cancels one
+    trip. Of equal trips, as many are labelled as there are reversals for them; other reversals cancel nothing.
+
+    Only trips that have a reversal are grouped; equal ones are counted, then written out again.
+    """
+    negated = [f"-{ident(c)} AS {ident(c)}" if c in MONEY_COLUMNS else ident(c) for c in RAW_TRIP_COLUMNS]
+    reversals = (classified.where("fare_amount < 0 AND total_amount < 0").selectExpr(*negated)
+                 .groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_reversals")))
+    lookup = bounded_broadcast(reversals.toDF(*[f"_r_{c}" for c in RAW_TRIP_COLUMNS], "_reversals"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in RAW_TRIP_COLUMNS], F.col("error_type").isNull())
+    found = classified.join(lookup, same, "left").select(*classified.columns, "_reversals")
+    counted = found.where("_reversals IS NOT NULL").groupBy(*RAW_TRIP_COLUMNS, "_reversals").agg(F.count(F.lit(1)).alias("_trips"))
+    shares = counted.selectExpr(*map(ident, RAW_TRIP_COLUMNS), f"""stack(2,
+        {literal(REVERSED_CHARGE)}, least(_trips, _reversals), NULL, _trips - least(_trips, _reversals)) AS (error_type, _copies)""")
+    again = shares.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    return found.where("_reversals IS NULL").select(*RAW_TRIP_COLUMNS, "error_type").unionByName(
+        again.select(*RAW_TRIP_COLUMNS, "error_type"))
+
+
 def clean_columns(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, labelled and calendar columns of valid bronze trips (no trip_id), and the columns of ``keep``."""
     pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"

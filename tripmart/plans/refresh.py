@@ -19,7 +19,7 @@ from tripmart.operators import constraints, gold, silver
 from tripmart.plans.warehouse import FAILED, SUCCESS, Warehouse
 from tripmart.schemas import (
     BRONZE_TRIPS, BRONZE_ZONES, GOLD_DAILY_MART, GOLD_DAILY_SUMS, GOLD_DAILY_VIEW, GOLD_ENRICHED,
-    GOLD_ZONE_PERFORMANCE, PUBLISHED_RELATIONS, RAW_TRIP_SCHEMA, RAW_ZONE_FIELDS, SILVER_BOROUGH_MAX, SILVER_ISSUES,
+    GOLD_ZONE_PERFORMANCE, PUBLISHED_RELATIONS, RAW_TRIP_SCHEMA, RAW_ZONE_FIELDS, REVERSED_CHARGE, SILVER_BOROUGH_MAX, SILVER_ISSUES,
     SILVER_SERVICE_ZONE_MAX,
     SILVER_TRIPS, SILVER_ZONES,
 )
@@ -139,9 +139,11 @@ def check_zone_lengths(zones: DataFrame) -> None:
 
 
 def silver_transform(wh: Warehouse, log: RunLog | None = None,
-                     loaded_at: dt.datetime | None = None) -> dict[str, int]:
+                     loaded_at: dt.datetime | None = None, net_reversals: bool = False) -> dict[str, int]:
     """Build silver zones, clean trips and quarantine from the bronze tables.
 
+    With ``net_reversals``, trips whose charges were reversed later go to the quarantine.
+
     All three are written as new versions, checked for keys, references, not-null and
     non-negative rules, and only then published together.
     """
@@ -156,6 +158,8 @@ def silver_transform(wh: Warehouse, log: RunLog | None = None,
         zones = silver.dedupe_zones(bronze_zones)
         check_zone_lengths(zones)
         classified = silver.classify_issues(bronze_trips, bronze_zones)
+        if net_reversals:
+            classified = silver.cancel_reversed(classified)
         z_loc, counts[SILVER_ZONES] = wh.write_version(SILVER_ZONES, zones)
         t_loc, counts[SILVER_TRIPS] = wh.write_version(SILVER_TRIPS, silver.clean_trips(classified))
         i_loc, counts[SILVER_ISSUES] = wh.write_version(
@@ -305,6 +309,20 @@ def replay_quarantine(wh: Warehouse, zones: DataFrame | str) -> DataFrame:
     return recovered.drop("trip_id")
 
 
+def net_daily_revenue(wh: Warehouse, trips: DataFrame, zones: DataFrame | str) -> DataFrame:
+    """Refresh all layers without trips whose charges were reversed; what each date kept and what was cancelled."""
+    load_bronze_trips(wh, trips)
+    load_bronze_zones(wh, zones)
+    require_non_empty(wh)
+    silver_transform(wh, net_reversals=True)
+    gold_mart_build(wh)
+    records = silver.stored_records(wh.table(SILVER_ISSUES).where(F.col("error_type") == REVERSED_CHARGE))
+    cancelled = gold.round_daily(gold.daily_sums(silver.clean_columns(records))).select(
+        "pickup_date", F.col("total_trip").alias("cancelled_trips"), F.col("total_revenue").alias("cancelled_revenue"))
+    return (wh.table(GOLD_DAILY_MART).select("pickup_date", "total_trip", "total_revenue")
+            .join(cancelled, "pickup_date", "full").fillna(0))
+
+
 def create_layers(wh: Warehouse) -> None:
     """Create every table that the warehouse lacks, empty but with its columns and types, and the views.
 

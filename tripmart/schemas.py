@@ -77,6 +77,13 @@ ERROR_TYPES: tuple[str, ...] = (
     INVALID_PASSENGERS, NEGATIVE_FARE, NEGATIVE_DISTANCE, NEGATIVE_TOTAL, NEGATIVE_TIP,
 )
 
+# Valid trips whose charges were reversed later, where reversals are netted.
+REVERSED_CHARGE = "Reversed Charge"
+MONEY_COLUMNS: tuple[str, ...] = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "Airport_fee", "cbd_congestion_fee",
+)
+
 # Time-of-day buckets by pickup hour: [start, end) -> label; other hours are "Night".
 TIME_PERIODS: tuple[tuple[int, int, str], ...] = (
     (5, 12, "Morning"),

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.helpers import assert_same, duck, rows
-from tripmart.operators import quality_sql
+from tripmart.operators import quality, quality_sql
 from tripmart.operators.layers_sql import with_layers
 from tripmart.plans import layer_jobs, reports
 from tripmart.schemas import CLEAN_TRIP_COLUMNS, RAW_TRIP_COLUMNS
@@ -26,6 +26,15 @@ def test_raw_column_profile(spark, request, folder):
     assert_same(rows(reports.raw_column_profile(spark, d)), duck(quality_sql.RAW_COLUMN_PROFILE_SQL, d))
 
 
+def test_only_rows_with_an_equal_hash_are_compared_in_full(spark, capsys):
+    """Made-up rows; hashes pass over NULL, so the first two have the same one."""
+    made = spark.sql("SELECT * FROM VALUES (1, NULL), (NULL, 1), (2, 3), (2, 3), (4, 4), (NULL, NULL), (NULL, NULL) AS t(a, b)")
+    copies = quality.duplicate_raw_trips(made, ["a", "b"])
+    assert_same(rows(copies), [(2, 3, 2), (None, None, 2)])
+    copies.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
 def test_clean_trips_without_ids(spark, request, folder):
     d = request.getfixturevalue(folder)

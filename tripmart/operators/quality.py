@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions.dims import bounded_broadcast
 from tripmart.functions.nulls import nans_to_nulls
+from tripmart.functions.sqltext import ident
 from tripmart.operators.silver import known_zone_ids
 
 
@@ -28,10 +29,14 @@ def orphan_location_ids(bronze_trips: DataFrame, raw_zones: DataFrame) -> DataFr
 def duplicate_raw_trips(raw_trips: DataFrame, columns: list[str]) -> DataFrame:
     """Groups of identical raw rows (NULL = NULL, NaN = NaN) with more than one member.
 
-    Grouping runs on the raw values, so NaN and NULL stay different keys; NaN is shown as NULL
+    Most trips occur once, so hashes of the rows are counted first, and only rows whose hash occurs again are
+    compared in full. Grouping runs on the raw values, so NaN and NULL stay different keys; NaN is shown as NULL
     only in the output. Map-side partial counts keep a heavily repeated row from piling up.
     """
-    groups = (raw_trips.groupBy(*[F.col(f"`{c}`") for c in columns])
+    keys = [F.col(ident(c)) for c in columns]
+    hashed = raw_trips.select(*keys, F.xxhash64(*keys).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")
+    groups = (hashed.join(bounded_broadcast(again), "_hash", "left_semi").groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
     return nans_to_nulls(groups)
 

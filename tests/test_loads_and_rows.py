@@ -26,6 +26,17 @@ def test_raw_column_profile(spark, request, folder):
     assert_same(rows(reports.raw_column_profile(spark, d)), duck(quality_sql.RAW_COLUMN_PROFILE_SQL, d))
 
 
+def test_column_profile_copies_no_row_for_each_column(spark, capsys):
+    """Made-up rows with both zeros, NaN, and text that looks like NaN; then none at all."""
+    made = spark.sql("""SELECT * FROM VALUES (0D, 'NaN', 1), (-0D, 'NaN', 1), (double('NaN'), NULL, 2),
+                        (double('NaN'), '', NULL), (NULL, 'a', 3) AS t(x, s, i)""")
+    profile = quality.raw_column_profile(made)
+    assert sorted(rows(profile)) == [("i", 5, 1, 0, 3), ("s", 5, 1, 0, 3), ("x", 5, 1, 2, 2)]
+    assert sorted(rows(quality.raw_column_profile(made.limit(0)))) == [(c, 0, 0, 0, 0) for c in "isx"]
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_only_rows_with_an_equal_hash_are_compared_in_full(spark, capsys):
     """Made-up rows; hashes pass over NULL, so the first two have the same one."""
     made = spark.sql("SELECT * FROM VALUES (1, NULL), (NULL, 1), (2, 3), (2, 3), (4, 4), (NULL, NULL), (NULL, NULL) AS t(a, b)")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,30 +46,55 @@ def duplicate_raw_trips(raw_trips: DataFrame, columns: list[str]) -> DataFrame:
     return nans_to_nulls(groups)
 
 
+#: Each input partition's values are counted in so many partitions, since nearly every trip has times of its own.
+_PARTS = 8
+
+
+def _value_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each column (by its place) holds each value in a batch of rows.
+
+    ``number`` and ``text`` tell the values of one column apart: numbers by their bits, NaN as text.
+    """
+    for batch in batches:
+        found = []
+        for place, column in enumerate(batch.columns):
+            values, counts = column.value_counts().flatten()
+            number, text = pa.nulls(len(values), pa.int64()), pa.nulls(len(values), pa.string())
+            if pa.types.is_floating(values.type):
+                exact = values.cast(pa.float64()).fill_null(0).to_numpy(zero_copy_only=False) + 0.0  # makes -0.0 0.0
+                nan = np.isnan(exact)
+                number = pa.array(exact.view(np.int64), mask=nan | values.is_null().to_numpy(zero_copy_only=False))
+                text = pc.if_else(pa.array(nan), "NaN", text)
+            elif pa.types.is_integer(values.type) or pa.types.is_timestamp(values.type):
+                number = values.cast(pa.int64())
+            else:
+                text = values.cast(pa.string())
+            found.append(pa.table([pa.array(np.full(len(values), place, np.int32)), number, text, counts],
+                                  ["place", "number", "text", "n"]))
+        yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+
 def raw_column_profile(raw_trips: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, NaNs and distinct non-NULL values (all NaN as one).
 
-    One aggregation pass computes all counters; the single result row is unpivoted with
-    ``stack`` into one row per column.
+    Values are counted in each batch of rows before the shuffle, so frequent ones don't pile up, then once for
+    each column and value. A column of an empty table has counts of 0.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    entries = []
-    for i, f in enumerate(raw_trips.schema.fields):
-        c = F.col(f"`{f.name}`")
-        is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        nan = F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("long")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), nan.alias(f"x{i}"),
-                 F.count_distinct(c).alias(f"d{i}")]
-        entries.append((f.name, i))
-    row = raw_trips.agg(*aggs)
-    stack_args = ", ".join(f"'{name.replace(chr(39), chr(39) * 2)}', n{i}, x{i}, d{i}"
-                           for name, i in entries)
-    return row.selectExpr(
-        f"stack({len(entries)}, {stack_args}) AS (column_name, null_count, nan_count, distinct_values)",
-        "_rows AS rows",
-    ).select("column_name", F.col("rows").cast("long").alias("rows"),
-             F.col("null_count").cast("long"), F.col("nan_count").cast("long"),
-             F.col("distinct_values").cast("long"))
+    fields = raw_trips.schema.fields
+    parts = _PARTS * raw_trips.rdd.getNumPartitions()
+    key = ["place", "number", "text"]
+    values = (raw_trips.mapInArrow(_value_counts, "place int, number bigint, text string, n bigint")
+              .repartition(max(parts, 1), *key).groupBy(*key).agg(F.sum("n").alias("n")))
+    none = raw_trips.sparkSession.range(0, len(fields), 1, 1).selectExpr(
+        "CAST(id AS int) AS place", "CAST(NULL AS bigint) AS number", "CAST(NULL AS string) AS text", "0L AS n")
+    name = F.get(F.array(*[F.lit(f.name) for f in fields]), F.col("place"))
+    floating = [i for i, f in enumerate(fields) if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    missing = F.col("number").isNull() & F.col("text").isNull()
+    nan = F.col("place").isin(floating) & F.col("text").isNotNull()
+    return (values.unionByName(none).groupBy("place").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(nan, F.col("n")).otherwise(0)).alias("nan_count"), F.count_if(~missing).alias("distinct_values"))
+        .select(name.alias("column_name"), "rows", "null_count", "nan_count", "distinct_values"))
 
 
 def issue_counts_by_day(classified: DataFrame) -> DataFrame:

@@ -33,6 +33,18 @@ def test_stream_split_counts_equal_batch(spark, sf_small):
     assert got == expected
 
 
+def test_stream_split_keeps_no_copy_of_a_batch(spark, sf_small, monkeypatch):
+    kept, quarantine_rows = [], streams.silver.quarantine_rows
+
+    def watched(batch):
+        kept.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk)
+        return quarantine_rows(batch)
+
+    monkeypatch.setattr(streams.silver, "quarantine_rows", watched)
+    stream_jobs.stream_clean_and_quarantine(spark, sf_small)
+    assert kept == [False]
+
+
 def test_stream_issue_counts(spark, sf_small):
     assert_same(rows(stream_jobs.stream_issue_counts(spark, sf_small)),
                 rows(reports.issue_counts(spark, sf_small)))

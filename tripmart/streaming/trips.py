@@ -130,19 +130,18 @@ def _batch_ids(batch_id: int, id_col: str) -> Column:
 def clean_and_quarantine(spark: SparkSession, source: str, raw_zones: DataFrame,
                          clean_sink: str, quarantine_sink: str, checkpoint: str,
                          **kw) -> StreamingQuery:
-    """Route each streamed row to exactly one sink: clean trips or the quarantine."""
+    """Route each streamed row to exactly one sink: clean trips or the quarantine.
+
+    Each sink reads the batch's files itself, which takes less than keeping every classified row for both.
+    """
     stream = classified_stream(spark, source, raw_zones, kw.pop("max_files_per_trigger", None))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            clean = silver.clean_trips(batch).withColumn("trip_id", _batch_ids(batch_id, "trip_id"))
-            issues = (silver.quarantine_rows(batch)
-                      .withColumn("issue_id", _batch_ids(batch_id, "issue_id")))
-            write_batch(clean, clean_sink, batch_id)
-            write_batch(issues, quarantine_sink, batch_id)
-        finally:
-            batch.unpersist()
+        clean = silver.clean_trips(batch).withColumn("trip_id", _batch_ids(batch_id, "trip_id"))
+        issues = (silver.quarantine_rows(batch)
+                  .withColumn("issue_id", _batch_ids(batch_id, "issue_id")))
+        write_batch(clean, clean_sink, batch_id)
+        write_batch(issues, quarantine_sink, batch_id)
 
     return run(stream, handle, checkpoint, **kw)
 
